@@ -220,7 +220,7 @@ docs AS (
   QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) = 1
 ), tok AS (
   SELECT review_id, hotel_id, rating, list_filter(string_split(regexp_replace(regexp_replace(
-      lower(review), '[\\t\\r\\n]', ' ', 'g'), '[^a-z0-9 ]', '', 'g'), ' '), x -> x <> '') AS tokens
+      lower(review), '[\\t\\r\\n]', ' ', 'g'), '[^a-z0-9 ]', '', 'g'), ' '), lambda x: x <> '') AS tokens
   FROM docs
 ), counts AS (
   SELECT review_id, word, count(*) AS n, any_value(len(tokens)) AS n_tokens,
@@ -304,7 +304,7 @@ WITH docs AS (
   QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) = 1
 ), occ AS (
   SELECT {g} AS g, unnest(list_filter(string_split(regexp_replace(regexp_replace(
-      lower(review), '[\\t\\r\\n]', ' ', 'g'), '[^a-z0-9 ]', '', 'g'), ' '), x -> x <> '')) AS word
+      lower(review), '[\\t\\r\\n]', ' ', 'g'), '[^a-z0-9 ]', '', 'g'), ' '), lambda x: x <> '')) AS word
   FROM docs {where}
 ), counts AS (SELECT g, word, count(*) AS n FROM occ GROUP BY g, word),
 tot AS (SELECT g, sum(n) AS total FROM counts GROUP BY g),
@@ -324,7 +324,7 @@ RATING_TOP_TERMS_SQL = _GROUP_TOP.format(g="rating", where="WHERE rating IS NOT
 DOCUMENT_TFIDF_SQL = """
 WITH tok AS (
   SELECT doc_id, list_filter(string_split(regexp_replace(regexp_replace(
-      lower(text), '[\\t\\r\\n]', ' ', 'g'), '[^a-z0-9 ]', '', 'g'), ' '), x -> x <> '') AS tokens
+      lower(text), '[\\t\\r\\n]', ' ', 'g'), '[^a-z0-9 ]', '', 'g'), ' '), lambda x: x <> '') AS tokens
   FROM documents
 ), counts AS (
   SELECT doc_id, word, count(*) AS n, any_value(len(tokens)) AS n_tokens

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Timestamps written and read back with microseconds and an explicit offset, so an
@@ -28,16 +29,27 @@ LOSSLESS_CSV = {
 }
 
 
+# The CSV reader maps both an unquoted empty field and a quoted "" to NULL.  Reading a
+# quoted "" as this marker first, then turning the marker back into "", keeps NULL and
+# the empty string apart.  The marker contains NUL characters, which text fields do not.
+_EMPTY_MARKER = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = True,
              **options) -> DataFrame:
-    """CSV with a header line and inferred column types.
+    """CSV with a header line and inferred column types; NULL and "" stay distinct.
 
     Inference reads the data once more before the query runs; pass a schema to
     :func:`read_delimited` to avoid that on very large inputs.
     """
-    opts = dict(LOSSLESS_CSV, multiLine=str(multi_line).lower(), sep=sep)
+    opts = dict(LOSSLESS_CSV, multiLine=str(multi_line).lower(), sep=sep,
+                emptyValue=_EMPTY_MARKER)
     opts.update(options)
-    return spark.read.options(**opts).csv(path, header=True, inferSchema=True)
+    df = spark.read.options(**opts).csv(path, header=True, inferSchema=True)
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in df.schema.fields])
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists",
