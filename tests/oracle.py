@@ -32,6 +32,17 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _plain(v):
+    """Comparable form of a cell: lists element-wise, every kind of missing value as None."""
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return [_plain(x) for x in v]
+    if v is None or v is pd.NA or (isinstance(v, float) and math.isnan(v)):
+        return None
+    return v
+
+
 def _is_float(s: pd.Series) -> bool:
     return pd.api.types.is_float_dtype(s)
 
@@ -51,8 +62,7 @@ def assert_same_rows(got: pd.DataFrame, exp: pd.DataFrame, rel: float = 1e-9,
     def key(df):
         k = df.copy()
         for c in exact:
-            k[c] = k[c].map(lambda v: "\x00NULL" if v is None or (isinstance(v, float)
-                                                                  and math.isnan(v)) else repr(v))
+            k[c] = k[c].map(lambda v: repr(_plain(v)))
         for c in floats:
             k[c] = k[c].astype("float64").round(6).fillna(-1e300)
         return k.sort_values(exact + floats, kind="mergesort").index
@@ -60,10 +70,8 @@ def assert_same_rows(got: pd.DataFrame, exp: pd.DataFrame, rel: float = 1e-9,
     g = got.loc[key(got)].reset_index(drop=True)
     e = exp.loc[key(exp)].reset_index(drop=True)
     for c in exact:
-        gv = [None if (v is None or (isinstance(v, float) and math.isnan(v))) else v for v in g[c]]
-        ev = [None if (v is None or (isinstance(v, float) and math.isnan(v))) else v for v in e[c]]
-        gv = [v.tolist() if hasattr(v, "tolist") else v for v in gv]
-        ev = [v.tolist() if hasattr(v, "tolist") else v for v in ev]
+        gv = [_plain(v) for v in g[c]]
+        ev = [_plain(v) for v in e[c]]
         bad = [i for i, (a, b) in enumerate(zip(gv, ev)) if a != b and str(a) != str(b)]
         assert not bad, f"column {c} differs at {len(bad)} rows, e.g. {gv[bad[0]]!r} vs {ev[bad[0]]!r}"
     for c in floats:
