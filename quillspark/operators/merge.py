@@ -13,7 +13,7 @@ from quillspark.sources.catalog import create_table
 
 
 class BucketedMergeTable:
-    """A table keyed by ``key`` whose rows are the latest ``version`` per key.
+    """A table keyed by ``key`` (one or more columns) holding the latest ``version`` per key.
 
     Rows are partitioned into ``buckets`` folders by a hash of the key.  A merge reads only
     the buckets its batch touches, resolves versions there, stages the result on shared
@@ -22,32 +22,39 @@ class BucketedMergeTable:
     nothing, so merging the same rows again -- or in other batches -- gives the same table.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str, key: str,
+    def __init__(self, spark: SparkSession, name: str, location: str, key,
                  version: str, buckets: int):
         self.spark, self.name, self.location = spark, name, location
-        self.key, self.version, self.buckets = key, version, buckets
+        self.keys = [key] if isinstance(key, str) else list(key)
+        self.version, self.buckets = version, buckets
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, schema: T.StructType, location: str,
-               key: str, version: str, buckets: int = 64) -> "BucketedMergeTable":
+               key, version: str, buckets: int = 64) -> "BucketedMergeTable":
         full = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
         create_table(spark, name, full, location, replace=True, partition_by=["bucket"])
         return cls(spark, name, location, key, version, buckets)
 
     def _bucket(self):
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def merge(self, batch: DataFrame) -> None:
-        cols = [c for c in self.spark.table(self.name).columns if c != "bucket"]
-        fresh = latest_per_key(batch.select(*cols), self.key, self.version)
+        schema = self.spark.table(self.name).schema
+        cols = [c for c in schema.names if c != "bucket"]
+        fresh = latest_per_key(batch.select(*cols), self.keys, self.version)
         fresh = fresh.withColumn("bucket", self._bucket())
         touched = fresh.select("bucket").distinct()  # at most `buckets` rows
         current = self.spark.table(self.name).join(F.broadcast(touched), "bucket", "left_semi")
-        merged = latest_per_key(current.unionByName(fresh), self.key, self.version)
+        merged = latest_per_key(current.unionByName(fresh), self.keys, self.version)
         staging = f"{self.location.rstrip('/')}-staging-{uuid.uuid4().hex[:12]}"
         merged.write.partitionBy("bucket").parquet(staging)
-        (self.spark.read.parquet(staging).select(*cols, "bucket").write
-         .option("partitionOverwriteMode", "dynamic").insertInto(self.name, overwrite=True))
+        # Dynamic partition overwrite: only the bucket folders present in the staged rows
+        # are replaced; an empty batch replaces nothing.
+        (self.spark.read.schema(schema).parquet(staging).select(*cols, "bucket").write
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(self.location))
+        # Register bucket folders written for the first time with the catalog.
+        self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(self.name)
 
     def read(self) -> DataFrame:
