@@ -145,10 +145,12 @@ def pivot_terms(scores: DataFrame, id_col: str, terms: Sequence[str], prefix: st
     discover them.  Only documents with at least one listed term get a row.
     """
     terms = list(terms)
+    names = [prefix + t for t in terms]
     wide = (scores.where(F.col(word_col).isin(terms))
-            .groupBy(id_col).pivot(word_col, terms).agg(F.max(value_col)))
-    return wide.select(id_col, *[F.coalesce(F.col(f"`{t}`"), F.lit(0.0)).alias(prefix + t)
-                                 for t in terms])
+            .withColumn("_col", F.concat(F.lit(prefix), F.col(word_col)))
+            .groupBy(id_col).pivot("_col", names).agg(F.max(value_col)))
+    return wide.select(id_col, *[F.coalesce(F.col(f"`{n}`"), F.lit(0.0)).alias(n)
+                                 for n in names])
 
 
 def group_top_terms(docs: DataFrame, group_col: str, text_col: str, k: int) -> DataFrame:
