@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillspark.functions.tags import normalized_tag_set, split_tags, trim_blanks
+from quillspark.operators.text import explode_words
 
 
 def explode_tags(df: DataFrame, col: str, keep=(), sep: str = ";", trim: bool = False,
@@ -20,10 +21,10 @@ def explode_tags(df: DataFrame, col: str, keep=(), sep: str = ";", trim: bool =
     ``pos`` (1-based) counts every piece of the split, empty ones included.  With
     ``trim`` the pieces lose surrounding white space before empty ones are dropped.
     """
-    exploded = df.select(*keep, F.posexplode(split_tags(col, sep)).alias("_pos", "tag"))
+    exploded = df.select(*keep, F.posexplode_outer(split_tags(col, sep)).alias("_pos", "tag"))
     if trim:
         exploded = exploded.withColumn("tag", trim_blanks("tag"))
-    out = exploded.where(F.col("tag") != "")
+    out = exploded.where(F.col("tag").isNotNull() & (F.col("tag") != ""))
     cols = list(keep) + ([(F.col("_pos") + 1).cast("int").alias("pos")] if with_pos else [])
     return out.select(*cols, "tag")
 
@@ -67,7 +68,8 @@ def normalized_tags(df: DataFrame, col: str, key: str, keep=(), sep: str = ";")
     (item, tag) pair appears once; the tag set itself is de-duplicated inside the row.
     """
     items = df.select(key, *keep, col).dropDuplicates([key])
-    return items.select(key, *keep, F.explode(normalized_tag_set(col, sep)).alias("tag"))
+    return explode_words(items.select(key, *keep, normalized_tag_set(col, sep).alias("tags")),
+                         "tags", "tag")
 
 
 def tag_item_counts(df: DataFrame, col: str, key: str, score: str, sep: str = ";"
@@ -88,7 +90,8 @@ def approx_tag_item_counts(df: DataFrame, col: str, key: str, sep: str = ";",
     so tags with fewer items are counted exactly; beyond that the relative standard error
     is about ``2**(-lg_entries/2)`` (1.6% at the default).
     """
-    tagged = df.select(key, F.explode(normalized_tag_set(col, sep)).alias("tag"))
+    tagged = explode_words(df.select(key, normalized_tag_set(col, sep).alias("tags")),
+                           "tags", "tag")
     return tagged.groupBy("tag").agg(
         F.round(F.theta_sketch_estimate(F.theta_sketch_agg(key, lg_entries))).cast("long")
         .alias("n_items"))

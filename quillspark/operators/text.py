@@ -39,11 +39,25 @@ def tokenized(docs: DataFrame, id_col: str, text_col: str, coded: bool = False,
 
 def explode_tokens(tok: DataFrame, id_col: str, keep: Sequence[str] = (),
                    with_pos: bool = False) -> DataFrame:
-    """One row per token occurrence; ``pos`` is the 1-based position when requested."""
+    """One row per token occurrence; ``pos`` is the 1-based position when requested.
+
+    Uses the outer explode and drops its NULL row (tokens are never NULL): for a plain
+    explode Spark infers ``size(tokens) > 0`` and pushes it below the projection that
+    computes the tokens, which would tokenise every document twice.
+    """
     if with_pos:
-        return (tok.select(id_col, *keep, F.posexplode("tokens").alias("pos0", "token"))
+        return (tok.select(id_col, *keep, F.posexplode_outer("tokens").alias("pos0", "token"))
+                .where(F.col("token").isNotNull())
                 .select(id_col, *keep, (F.col("pos0") + 1).cast("int").alias("pos"), "token"))
-    return tok.select(id_col, *keep, F.explode("tokens").alias("word"))
+    return explode_words(tok.select(id_col, *keep, "tokens"), "tokens")
+
+
+def explode_words(df: DataFrame, tokens: str = "tokens", alias: str = "word") -> DataFrame:
+    """Replace the ``tokens`` array column by one row per element (``alias``), without the
+    inferred size filter that would recompute the array (see :func:`explode_tokens`)."""
+    others = [c for c in df.columns if c != tokens]
+    return (df.select(*others, F.explode_outer(tokens).alias(alias))
+            .where(F.col(alias).isNotNull()))
 
 
 def term_counts(tok: DataFrame, id_col: str, keep: Sequence[str] = ("n_tokens", "n_terms")
@@ -164,7 +178,7 @@ def group_top_terms(docs: DataFrame, group_col: str, text_col: str, k: int) -> D
     including groups without tokens.
     """
     tok = docs.select(group_col, word_tokens(text_col).alias("tokens"))
-    counts = (tok.select(group_col, F.explode("tokens").alias("word"))
+    counts = (explode_words(tok)
               .groupBy(group_col, "word").agg(F.count(F.lit(1)).alias("n")))
     df_ = document_frequency(counts)
     n_groups = docs.select(group_col).distinct().agg(F.count(F.lit(1))).scalar()

@@ -187,7 +187,7 @@ def document_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated vocabulary size: one HyperLogLog++ sketch (0.5% standard error)."""
     docs = current_reviews(spark, data_dir)
-    words = docs.select(F.explode(word_tokens("review")).alias("word"))
+    words = tx.explode_words(docs.select(word_tokens("review").alias("tokens")))
     return words.agg(F.approx_count_distinct("word", 0.005).cast("long").alias("n_terms"))
 
 
@@ -198,7 +198,7 @@ def approx_top_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     and one partially aggregated count per term follows: no (document, term) shuffle.
     """
     docs = current_reviews(spark, data_dir)
-    terms = docs.select(F.explode(F.array_distinct(word_tokens("review"))).alias("word"))
+    terms = tx.explode_words(docs.select(F.array_distinct(word_tokens("review")).alias("tokens")))
     df_ = terms.groupBy("word").agg(F.count(F.lit(1)).alias("num_docs"))
     return tx.top_terms(df_, VOCAB_SIZE).select("word", "num_docs")
 

@@ -21,6 +21,7 @@ from quillspark.functions.text import word_tokens
 from quillspark.ml import linear as lin
 from quillspark.ml.store import LinearModelSpec
 from quillspark.operators.merge import BucketedMergeTable
+from quillspark.operators.text import explode_words
 from quillspark.sources.artist_lines import ARTIST_COLUMNS, validate_lines
 
 # Rows whose key is NULL are heartbeats: they carry only event time, move watermarks
@@ -137,8 +138,8 @@ def daily_term_counts(feed: DataFrame, table: BucketedMergeTable, checkpoint: st
     rows = (feed.where(F.col("review_id").isNotNull())
             .withWatermark("ingested_at", max_lag)
             .dropDuplicates(["review_id", "ingested_at"]))
-    words = rows.select(F.to_date("posted_at").alias("day"),
-                        F.explode(word_tokens("review")).alias("word"))
+    words = explode_words(rows.select(F.to_date("posted_at").alias("day"),
+                                      word_tokens("review").alias("tokens")))
     counts = words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -186,7 +187,7 @@ def artist_tag_counts(lines: DataFrame, table: BucketedMergeTable, checkpoint: s
                       processing_time: str | None = None) -> StreamingQuery:
     """Running counts of exact tags over the loaded lines of arriving catalogue files."""
     checked = validate_lines(lines, keep=("line_id",)).where("status = 'loaded'")
-    tags = checked.select(F.explode(split_tags("tags_lastfm")).alias("tag")) \
+    tags = explode_words(checked.select(split_tags("tags_lastfm").alias("tags")), "tags", "tag") \
         .where(F.col("tag") != "")
     counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("cnt"))
 
