@@ -57,6 +57,19 @@ def column_ranges(df: DataFrame, cols: Sequence[str], names: Mapping[str, str] |
     return df.agg(*aggs)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    CPU-heavy per-row work (tokenising long texts) right after a scan of a few large
+    files would otherwise run in a handful of tasks.  Inputs made of many files already
+    have enough partitions and are returned unchanged, so no shuffle is added at scale.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
+
+
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` rows (a scan stops as soon as it has them)."""
     return df.limit(n)

@@ -29,12 +29,18 @@ from quillspark.functions.text import (
 
 
 def tokenized(docs: DataFrame, id_col: str, text_col: str, coded: bool = False,
-              keep: Sequence[str] = ()) -> DataFrame:
-    """``(id, *keep, tokens, n_tokens, n_terms)``: one row per document, NULL text -> 0."""
+              keep: Sequence[str] = (), distinct_terms: bool = False) -> DataFrame:
+    """``(id, *keep, tokens, n_tokens[, n_terms])``: one row per document, NULL text -> 0.
+
+    ``n_terms`` (distinct tokens) is only computed when asked for: de-duplicating long
+    string arrays costs about as much as tokenising them.
+    """
     toks = coded_tokens(text_col) if coded else word_tokens(text_col)
-    return (docs.select(id_col, *keep, toks.alias("tokens"))
-            .withColumn("n_tokens", token_count("tokens"))
-            .withColumn("n_terms", distinct_term_count("tokens")))
+    out = (docs.select(id_col, *keep, toks.alias("tokens"))
+           .withColumn("n_tokens", token_count("tokens")))
+    if distinct_terms:
+        out = out.withColumn("n_terms", distinct_term_count("tokens"))
+    return out
 
 
 def explode_tokens(tok: DataFrame, id_col: str, keep: Sequence[str] = (),
@@ -60,13 +66,15 @@ def explode_words(df: DataFrame, tokens: str = "tokens", alias: str = "word") ->
             .where(F.col(alias).isNotNull()))
 
 
-def term_counts(tok: DataFrame, id_col: str, keep: Sequence[str] = ("n_tokens", "n_terms")
-                ) -> DataFrame:
+def term_counts(tok: DataFrame, id_col: str, keep: Sequence[str] | None = None) -> DataFrame:
     """``(id, word, n, *keep)``: occurrences of each term per document.
 
-    ``keep`` are per-document columns (functionally dependent on ``id``) carried along as
-    grouping keys, so the lengths need no second aggregation or join.
+    ``keep`` are per-document columns (functionally dependent on ``id``; by default the
+    length columns present) carried along as grouping keys, so the lengths need no second
+    aggregation or join.
     """
+    if keep is None:
+        keep = [c for c in ("n_tokens", "n_terms") if c in tok.columns]
     keep = list(keep)
     return (explode_tokens(tok, id_col, keep=keep)
             .groupBy(id_col, *keep, "word").agg(F.count(F.lit(1)).alias("n"))
@@ -129,7 +137,7 @@ def tfidf(docs: DataFrame, id_col: str, text_col: str, vocab_size: int | None =
     the ``vocab_size`` terms in most documents.  ``coded=True, norm="distinct",
     vocab_size=None`` reproduces the notebook's numbers.
     """
-    tok = tokenized(docs, id_col, text_col, coded=coded)
+    tok = tokenized(docs, id_col, text_col, coded=coded, distinct_terms=(norm == "distinct"))
     counts = term_counts(tok, id_col)
     df_ = document_frequency(counts)
     if vocab_size is not None:
@@ -145,6 +153,26 @@ def tfidf(docs: DataFrame, id_col: str, text_col: str, vocab_size: int | None =
         tfidf_weight(term_frequency(scored, norm), F.col("num_docs"), n_docs).alias("tf_idf"))
 
 
+def fetch_vocabulary(counts: DataFrame, k: int) -> list[tuple[str, int]]:
+    """The top-``k`` terms with their document frequencies, fetched to the driver.
+
+    Bounded by ``k`` rows.  Needed when the terms become column names (a wide matrix);
+    the returned rows then feed :func:`score_with_vocabulary`, so the corpus is not
+    counted a second time to recompute them.
+    """
+    return [(r.word, int(r.num_docs)) for r in top_terms(document_frequency(counts), k).collect()]
+
+
+def score_with_vocabulary(counts: DataFrame, id_col: str, vocab: list[tuple[str, int]],
+                          n_docs: Column, norm: str = "tokens") -> DataFrame:
+    """``(id, word, tf_idf)`` over a fetched vocabulary (a broadcast of at most k rows)."""
+    spark = counts.sparkSession
+    table = spark.createDataFrame(vocab, "word string, num_docs long")
+    scored = counts.join(F.broadcast(table), "word")
+    return scored.select(id_col, "word", tfidf_weight(
+        term_frequency(scored, norm), F.col("num_docs"), n_docs).alias("tf_idf"))
+
+
 def tfidf_as_coded(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The notebook's TF-IDF: strip first, keep empty tokens, tf over distinct terms, all terms."""
     return tfidf(docs, id_col, text_col, vocab_size=None, coded=True, norm="distinct")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quillspark.functions.text import word_tokens
 from quillspark.operators import text as tx
 from quillspark.operators.ids import with_file_row_ids
+from quillspark.operators.relational import spread
 from quillspark.operators.versions import drop_redeliveries, latest_per_key, merge_latest
 from quillspark.session import new_work_dir, read_table, table_path
 from quillspark.sources.files import read_csv, write_csv
@@ -55,11 +56,14 @@ def top_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_tfidf_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide review-by-term TF-IDF table over the top 100 terms, absent cells 0.0.
 
-    The vocabulary becomes column names, so it is fetched first: at most 100 words.
+    The vocabulary becomes column names, so it is fetched first (at most 100 rows with
+    their document frequencies); the scoring pass then reuses those numbers.
     """
-    scores = review_tfidf(spark, data_dir)
-    terms = [r.word for r in top_review_terms(spark, data_dir).orderBy("rank").collect()]
-    return tx.pivot_terms(scores, "review_id", terms)
+    docs = current_reviews(spark, data_dir)
+    counts = tx.term_counts(tx.tokenized(docs, "review_id", "review"), "review_id")
+    vocab = tx.fetch_vocabulary(counts, VOCAB_SIZE)
+    scores = tx.score_with_vocabulary(counts, "review_id", vocab, tx.corpus_size(docs))
+    return tx.pivot_terms(scores, "review_id", [w for w, _ in vocab])
 
 
 def review_term_pivot(spark: SparkSession, data_dir: str, terms=tuple(PIVOT_TERMS)
@@ -87,13 +91,16 @@ def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and distinct-term count of every current review (0 when text is NULL)."""
-    tok = tx.tokenized(current_reviews(spark, data_dir), "review_id", "review")
+    tok = tx.tokenized(current_reviews(spark, data_dir), "review_id", "review",
+                       distinct_terms=True)
     return tx.doc_lengths(tok, "review_id")
 
 
 def review_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Term frequency under both normalisations: per token and per distinct term."""
-    c = _counts(spark, data_dir)
+    tok = tx.tokenized(current_reviews(spark, data_dir), "review_id", "review",
+                       distinct_terms=True)
+    c = tx.term_counts(tok, "review_id")
     return c.select("review_id", "word", tx.term_frequency(c, "tokens").alias("tf_tokens"),
                     tx.term_frequency(c, "distinct").alias("tf_terms"))
 
@@ -180,7 +187,7 @@ def rating_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The specified TF-IDF over the multilingual ``documents`` table (one row per doc_id)."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return tx.tfidf(docs, "doc_id", "text", VOCAB_SIZE)
 
 
