@@ -124,8 +124,9 @@ def _wide_moments(df: DataFrame, xs: list[Column], y: Column, w: Column | None)
     for r in sums:
         acc[r.k] = r.v
     acc = acc.reshape(d + 2, d + 2)
-    n = float(np.sum(df.select(F.sum(w if w is not None else F.lit(1.0))).first()[0] or 0.0))
-    return Moments(acc[:d + 1, :d + 1].copy(), acc[:d + 1, d + 1].copy(), n, float(acc[d + 1, d + 1]))
+    # The intercept-by-intercept entry is the sum of the weights: n comes for free.
+    return Moments(acc[:d + 1, :d + 1].copy(), acc[:d + 1, d + 1].copy(), float(acc[d, d]),
+                   float(acc[d + 1, d + 1]))
 
 
 def moments(df: DataFrame, xs: Sequence, y, weight=None) -> Moments:

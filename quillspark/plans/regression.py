@@ -548,3 +548,41 @@ def _embedding_sql(iters: int = 20) -> str:
 
 # Built by a rule: one column per embedding dimension.
 EMBEDDING_GD_FIT_SQL = _embedding_sql()
+
+
+def apply_entry(spark: SparkSession, quotes_path: str, models_path: str, model_id: str,
+                out_path: str) -> None:
+    """Apply entry point: score a Parquet table of quotes with one stored model (scaled by
+    the model's own training ranges) and write ``quote_id,prediction`` CSV with a header."""
+    spec = load_model_row(spark.read.parquet(models_path), model_id)
+    write_predictions(score_quotes(spark.read.parquet(quotes_path), spec), out_path)
+
+
+def main(argv=None) -> None:
+    """``python -m quillspark.plans.regression train|apply ...``"""
+    import argparse
+
+    from quillspark.session import default_session
+
+    parser = argparse.ArgumentParser(prog="quillspark.plans.regression")
+    sub = parser.add_subparsers(dest="command", required=True)
+    train = sub.add_parser("train", help="train the charges model from a labelled CSV file")
+    train.add_argument("--input", required=True)
+    train.add_argument("--model-dir", required=True)
+    apply = sub.add_parser("apply", help="score quotes with a stored model")
+    apply.add_argument("--quotes", required=True)
+    apply.add_argument("--models", required=True)
+    apply.add_argument("--model-id", default=CHARGES_MODEL)
+    apply.add_argument("--out", required=True)
+    args = parser.parse_args(argv)
+    spark = default_session("quillspark-regression")
+    if args.command == "train":
+        fit, _, history = train_entry(spark, args.input, args.model_dir)
+        for line in history_lines(history):
+            print(line)
+    else:
+        apply_entry(spark, args.quotes, args.models, args.model_id, args.out)
+
+
+if __name__ == "__main__":
+    main()
