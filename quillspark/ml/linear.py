@@ -211,6 +211,22 @@ def fit_batch(df: DataFrame, xs: Sequence, y, lr: float, iters: int,
     return Fit(theta[:-1], float(theta[-1]))
 
 
+def fit_linear(df: DataFrame, xs: Sequence, y, lr: float = 0.1, iters: int = 1000,
+               solver: str = "auto", theta0: np.ndarray | None = None, weight=None) -> Fit:
+    """Full-batch descent from zeros (or ``theta0``) with a fixed step, no regularisation.
+
+    ``solver="moments"`` runs every update from one pass of moments; ``"batch"`` runs one
+    distributed gradient per update (unweighted rows only); ``"auto"`` picks moments.
+    """
+    if solver not in ("auto", "moments", "batch"):
+        raise ValueError(f"unknown solver {solver!r}")
+    if solver == "batch":
+        if weight is not None:
+            raise ValueError("the batch solver takes unweighted rows")
+        return fit_batch(df, xs, y, lr, iters, theta0)
+    return descend(moments(df, xs, y, weight), lr, iters, theta0)
+
+
 # ---------------------------------------------------------------------------------------
 # Scoring
 

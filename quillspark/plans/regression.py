@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quillspark.functions.hashing import md5_prefix_key
 from quillspark.ml import linear as lin
+from quillspark.ml.features import features_and_label
 from quillspark.ml.estimator import ArrayToVector, GDRegressionModel, GDRegressor
 from quillspark.ml.scaling import fit_ranges, min_max_scale, scaled
 from quillspark.ml.split import expand_split, ordered_split
@@ -166,8 +167,7 @@ def insurance_shuffled_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def insurance_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features ``[age, sex, bmi, children, smoker]`` and the charges label per row."""
     df = read_table(spark, data_dir, "insurance")
-    return df.select("policy_id", F.array(*[F.col(c).cast("double") for c in FEATURES])
-                     .alias("features"), F.col(LABEL).alias("label"))
+    return features_and_label(df, label=LABEL, key=["policy_id"], features=FEATURES)
 
 
 # ---------------------------------------------------------------------------------------

@@ -169,8 +169,12 @@ def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed as CSV with a header and read it back with inferred types."""
     path = new_work_dir(spark, "reviews-csv")
-    write_csv(read_table(spark, data_dir, "reviews").select(*REVIEW_COLUMNS), path)
-    return read_csv(spark, path).select(*REVIEW_COLUMNS)
+    source = read_table(spark, data_dir, "reviews").select(*REVIEW_COLUMNS)
+    write_csv(source, path)
+    back = read_csv(spark, path)
+    # Inference sees only the text: a column that is entirely NULL comes back as string.
+    # Reconcile with the schema that was written.
+    return back.select(*[F.col(f.name).cast(f.dataType) for f in source.schema.fields])
 
 
 def hotel_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -211,3 +211,27 @@ def test_rating_model_is_least_squares_on_training_rows(spark, sf001):
     assert preds.count() == math.floor(0.2 * n)
     cut = sorted(r.review_id for r in rated.collect())[math.floor(0.2 * n) - 1]
     assert preds.agg(F.max("review_id")).first()[0] == cut
+
+
+def test_solvers_agree(spark):
+    from quillspark.ml.linear import array_features, fit_linear
+    data = linear_dataset(spark, 500, [1.5, 0.3, -0.7], vector=False)
+    xs = array_features("features", 3)
+    a = fit_linear(data, xs, "targets", 0.1, 15, solver="moments")
+    b = fit_linear(data, xs, "targets", 0.1, 15, solver="batch")
+    assert a.theta.tolist() == pytest.approx(b.theta.tolist(), abs=1e-12)
+    with pytest.raises(ValueError):
+        fit_linear(data, xs, "targets", solver="newton")
+
+
+def test_features_and_label_and_assemble(spark):
+    from pyspark.ml.functions import array_to_vector
+    from quillspark.ml.features import assemble, features_and_label
+    df = spark.createDataFrame([(1, 2.0, None, 5.0), (2, 1.0, 3.0, 6.0)],
+                               "id long, a double, b double, y double")
+    rows = features_and_label(df, key=["id"]).orderBy("id").collect()
+    assert [(r.features, r.label) for r in rows] == [([2.0, None], 5.0), ([1.0, 3.0], 6.0)]
+    v = df.withColumn("v", array_to_vector(F.array(F.lit(0.5), F.lit(0.25))))
+    out, dim = assemble(v, ["v", "a", "y"])
+    assert dim == 4
+    assert out.orderBy("id").first().features == [0.5, 0.25, 2.0, 5.0]
