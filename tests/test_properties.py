@@ -235,3 +235,12 @@ def test_features_and_label_and_assemble(spark):
     out, dim = assemble(v, ["v", "a", "y"])
     assert dim == 4
     assert out.orderBy("id").first().features == [0.5, 0.25, 2.0, 5.0]
+
+
+def test_rating_model_quality_on_a_large_corpus(spark, data_root):
+    sf01 = f"{data_root}/sf0.1"
+    y = reviews.current_reviews(spark, sf01, cols=("review_id", "rating")).where("rating IS NOT NULL")
+    assert y.count() >= 10_000
+    preds = regression.review_rating_regression(spark, sf01)
+    r2 = lin.r2_score(preds.join(y, "review_id"), "rating", "prediction").first().r2
+    assert r2 >= 0.3
