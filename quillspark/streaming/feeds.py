@@ -228,3 +228,10 @@ def descend_per_batch(feed: DataFrame, dim: int, history: str, checkpoint: str,
             .coalesce(1).write.mode("overwrite").parquet(f"{history}/batch={batch_id}")
 
     return _start(feed.writeStream.foreachBatch(update), checkpoint, processing_time)
+
+
+def maintain_tfidf(feed: DataFrame, state, checkpoint: str,
+                   processing_time: str | None = None) -> StreamingQuery:
+    """Keep an :class:`~quillspark.streaming.tfidf.IncrementalTfidf` current: each
+    micro-batch tokenises only the documents it changes."""
+    return _start(feed.writeStream.foreachBatch(state.apply), checkpoint, processing_time)
