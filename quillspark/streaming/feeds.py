@@ -118,26 +118,37 @@ def daily_hotel_counts(feed: DataFrame, sink: str, checkpoint: str,
         .otherwise(F.col("ingested_at") <= F.col("close_at"))
     on_time = rows.where(keep)
     deduped = on_time.dropDuplicates(["review_id", "ingested_at", "close_at"])
-    counts = (deduped.groupBy("hotel_id", F.to_date("posted_at").alias("day"), "close_at")
-              .agg(F.count(F.lit(1)).alias("n_rows"),
-                   F.size(F.collect_set("review_id")).cast("long").alias("n_reviews"),
-                   F.avg("rating").alias("avg_rating"))
+    # Two chained aggregations instead of a set of ids per (hotel, day): state is spread
+    # over (hotel, day, review) keys, so a hotel holding a large share of rows never
+    # becomes one huge state value.  Both emit when the watermark passes the day's close.
+    per_review = (deduped.groupBy("hotel_id", F.to_date("posted_at").alias("day"), "close_at",
+                                  "review_id")
+                  .agg(F.count(F.lit(1)).alias("rows"), F.sum("rating").alias("rating_sum"),
+                       F.count("rating").alias("rating_cnt")))
+    counts = (per_review.groupBy("hotel_id", "day", "close_at")
+              .agg(F.sum("rows").cast("long").alias("n_rows"),
+                   F.count(F.lit(1)).alias("n_reviews"),
+                   (F.sum("rating_sum") / F.sum("rating_cnt")).alias("avg_rating"))
               .drop("close_at"))
     return _start(counts.writeStream.format("parquet").option("path", sink)
                   .outputMode("append"), checkpoint, processing_time)
 
 
 def daily_term_counts(feed: DataFrame, table: BucketedMergeTable, checkpoint: str,
-                      processing_time: str | None = None, max_lag: str = "1 day"
+                      processing_time: str | None = None, max_lag: str | None = None
                       ) -> StreamingQuery:
     """Running word counts per posting day; late rows count too.
 
     Counts are kept per (day, word) in state and each updated count is merged into a
-    keyed table (the batch id orders the versions, so replays are harmless).
+    keyed table (the batch id orders the versions, so replays are harmless).  Without
+    ``max_lag`` the re-delivery check remembers every ``(review_id, ingested_at)`` seen,
+    which is exact for any arrival order; with it, keys older than the lag behind the
+    newest ``ingested_at`` are forgotten (use when copies are known to arrive within it).
     """
-    rows = (feed.where(F.col("review_id").isNotNull())
-            .withWatermark("ingested_at", max_lag)
-            .dropDuplicates(["review_id", "ingested_at"]))
+    rows = feed.where(F.col("review_id").isNotNull())
+    if max_lag:
+        rows = rows.withWatermark("ingested_at", max_lag)
+    rows = rows.dropDuplicates(["review_id", "ingested_at"])
     words = explode_words(rows.select(F.to_date("posted_at").alias("day"),
                                       word_tokens("review").alias("tokens")))
     counts = words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
