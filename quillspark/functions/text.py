@@ -6,7 +6,7 @@ Two tokenisers exist because the project computes TF-IDF in two ways:
   spaces, delete every character other than ``a-z``, ``0-9`` and space, split at single
   spaces and drop empty strings.  Accented and non-Latin letters vanish, so ``café``
   gives ``caf``.
-* :func:`coded_tokens` -- the notebook's order: delete characters other than ``a-z``,
+* :func:`coded_tokens` -- the strip-first order: delete characters other than ``a-z``,
   ``0-9`` and space *first* (so capitals vanish and ``Good`` gives ``ood``), lower-case,
   then split at single spaces keeping empty strings (``""`` is a term).
 
@@ -55,7 +55,7 @@ def word_tokens(text) -> Column:
 
 
 def coded_tokens(text) -> Column:
-    """Token array in the notebook's order (strip, then lower-case, keep empties)."""
+    """Token array in the strip-first order (strip, then lower-case, keep empties)."""
     return tokenize(lowercase(strip_special(text)), keep_empty=True)
 
 

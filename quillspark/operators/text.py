@@ -135,7 +135,7 @@ def tfidf(docs: DataFrame, id_col: str, text_col: str, vocab_size: int | None =
     ``docs`` holds one row per document (N counts all of them, token-less ones too).
     The defaults are the specified job: normalised tokens, tf over the token count and
     the ``vocab_size`` terms in most documents.  ``coded=True, norm="distinct",
-    vocab_size=None`` reproduces the notebook's numbers.
+    vocab_size=None`` gives the strip-first variant.
     """
     tok = tokenized(docs, id_col, text_col, coded=coded, distinct_terms=(norm == "distinct"))
     counts = term_counts(tok, id_col)
@@ -174,7 +174,7 @@ def score_with_vocabulary(counts: DataFrame, id_col: str, vocab: list[tuple[str,
 
 
 def tfidf_as_coded(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The notebook's TF-IDF: strip first, keep empty tokens, tf over distinct terms, all terms."""
+    """Strip-first TF-IDF: strip before lower-casing, keep empty tokens, tf over distinct terms, all terms."""
     return tfidf(docs, id_col, text_col, vocab_size=None, coded=True, norm="distinct")
 
 

@@ -179,7 +179,7 @@ def csv_file_tail_lines(spark: SparkSession, data_dir: str, n: int = 5) -> DataF
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above.
+# Expected results of the jobs above, as SQL for DuckDB.
 
 _PIECES = "(SELECT *, unnest(string_split(tags_lastfm, ';')) AS piece FROM artists)"
 _NORM = """(SELECT DISTINCT mbid, tag FROM (

@@ -379,7 +379,7 @@ def review_rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above.
+# Expected results of the jobs above, as SQL for DuckDB.
 
 _COMPLETE = ("age IS NOT NULL AND sex IS NOT NULL AND bmi IS NOT NULL AND children IS NOT NULL"
              " AND smoker IS NOT NULL AND charges IS NOT NULL")

@@ -43,7 +43,7 @@ def review_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_tfidf_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notebook's TF-IDF numbers: strip first, keep '' tokens, tf over distinct terms."""
+    """Strip-first TF-IDF: strip before lower-casing, keep '' tokens, tf over distinct terms."""
     return tx.tfidf_as_coded(current_reviews(spark, data_dir), "review_id", "review")
 
 
@@ -223,7 +223,7 @@ def approx_hotel_review_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs above.
+# Expected results of the jobs above, as SQL for DuckDB.
 
 _CURRENT = """
 docs AS (

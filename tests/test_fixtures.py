@@ -118,8 +118,8 @@ def test_pivot_prefixes_columns_and_fills_zero(spark):
     assert sorted(tuple(r) for r in wide.collect()) == [(1, 0.5, 0.0), (2, 0.0, 0.25)]
 
 
-# The six rows of the shipped insurance file that hold all four range extremes, scored by
-# its recorded model with ranges refitted on the file (age 18-64, bmi 17.29-53.13).
+# Six applicant rows holding all four range extremes, with the predictions of a known
+# model whose age and bmi ranges are refitted on these rows (age 18-64, bmi 17.29-53.13).
 GOLDEN = [(37, 1, 22.705, 3, 0, 5853.444961), (25, 0, 42.13, 1, 0, 8504.992975),
           (52, 1, 41.8, 2, 1, 39373.802822), (64, 1, 36.96, 2, 1, 40770.806935),
           (28, 0, 17.29, 0, 0, 469.657392), (18, 1, 53.13, 0, 0, 9594.550356)]

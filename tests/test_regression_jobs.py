@@ -1,4 +1,4 @@
-"""Linear-model jobs against reference SQL (row-by-row descent in DuckDB) and brute force."""
+"""Linear-model jobs against SQL stating their results (row-by-row descent in DuckDB)."""
 
 import math
 
@@ -32,6 +32,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql,tol", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, name, sql, tol):
+def test_matches_expected_sql(spark, data_root, folder, name, sql, tol):
     data_dir = f"{data_root}/{folder}"
     assert_matches_sql(getattr(g, name)(spark, data_dir), sql, data_dir, rel=tol, abs_=tol)

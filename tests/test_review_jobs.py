@@ -1,4 +1,4 @@
-"""Review jobs against their reference SQL on the sf0.01 tables and on a small copy with NULLs and repeats."""
+"""Review jobs against the SQL that states their results, on the sf0.01 tables and on a small copy with NULLs and repeats."""
 
 import pytest
 
@@ -28,6 +28,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, name, sql):
+def test_matches_expected_sql(spark, data_root, folder, name, sql):
     data_dir = f"{data_root}/{folder}"
     assert_matches_sql(getattr(r, name)(spark, data_dir), sql, data_dir)
