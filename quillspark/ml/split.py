@@ -57,23 +57,24 @@ def ordered_split(df: DataFrame, order_by: Sequence[str], val_size: float = 0.2,
     bucket = (F.size(F.filter(bound_arr, lambda b: b < F.col(primary).cast("double")))
               if bounds else F.lit(0))
     keyed = keys.withColumn("_bucket", bucket.cast("int"))
-    totals = sorted((r._bucket, r.rows) for r in
-                    keyed.groupBy("_bucket").agg(F.sum("cnt").alias("rows")).collect())
-    n_rows = sum(t for _, t in totals)
+    totals = dict((r._bucket, r.rows) for r in
+                  keyed.groupBy("_bucket").agg(F.sum("cnt").alias("rows")).collect())
+    n_rows = sum(totals.values())
     k = math.floor(val_size * n_rows)
+    # Rows in all earlier buckets, per bucket: a literal array of at most n_buckets values.
     offsets, acc = [], 0
-    for b, t in totals:
-        offsets.append((b, acc))
-        acc += t
-    offs = df.sparkSession.createDataFrame(offsets, "_bucket int, _offset long")
+    for b in range(len(bounds) + 1):
+        offsets.append(acc)
+        acc += totals.get(b, 0)
+    offset = F.element_at(F.array(*[F.lit(int(o)).cast("long") for o in offsets]),
+                          F.col("_bucket") + 1)
     w = (Window.partitionBy("_bucket").orderBy(*order_by)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    start = F.col("_offset") + F.sum("cnt").over(w) - F.col("cnt")
+    start = offset + F.sum("cnt").over(w) - F.col("cnt")
     n_val = F.least(F.greatest(F.lit(k) - start, F.lit(0)), F.col("cnt"))
-    out = (keyed.join(F.broadcast(offs), "_bucket")
-           .withColumn("n_val", n_val.cast("long"))
+    out = (keyed.withColumn("n_val", n_val.cast("long"))
            .withColumn("n_train", (F.col("cnt") - F.col("n_val")).cast("long"))
-           .drop("_bucket", "_offset"))
+           .drop("_bucket"))
     return out
 
 

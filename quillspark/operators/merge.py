@@ -41,8 +41,10 @@ class BucketedMergeTable:
     def merge(self, batch: DataFrame) -> None:
         schema = self.spark.table(self.name).schema
         cols = [c for c in schema.names if c != "bucket"]
+        # The resolved batch feeds both the touched-bucket list and the merge: keep it
+        # (batch-sized; lost blocks are recomputed from the batch).
         fresh = latest_per_key(batch.select(*cols), self.keys, self.version)
-        fresh = fresh.withColumn("bucket", self._bucket())
+        fresh = fresh.withColumn("bucket", self._bucket()).persist()
         touched = fresh.select("bucket").distinct()  # at most `buckets` rows
         current = self.spark.table(self.name).join(F.broadcast(touched), "bucket", "left_semi")
         merged = latest_per_key(current.unionByName(fresh), self.keys, self.version)
@@ -56,6 +58,7 @@ class BucketedMergeTable:
         # Register bucket folders written for the first time with the catalog.
         self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
         self.spark.catalog.refreshTable(self.name)
+        fresh.unpersist()
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).drop("bucket")
