@@ -21,7 +21,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Distinct keys per bucket; one bucket's running sum is one task.
@@ -37,30 +37,31 @@ def key_counts(df: DataFrame, order_by: Sequence[str], carry: Sequence[str] = ()
                                      F.count(F.lit(1)).alias("cnt"))
 
 
-def ordered_split(df: DataFrame, order_by: Sequence[str], val_size: float = 0.2,
-                  carry: Sequence[str] = ()) -> DataFrame:
-    """Per distinct key: ``(*order_by, *carry, cnt, n_val, n_train)``.
+def key_positions(df: DataFrame, order_by: Sequence[str], carry: Sequence[str] = ()
+                  ) -> tuple[DataFrame, int]:
+    """Per distinct key: ``(*order_by, *carry, cnt, start)`` and the total row count.
 
-    ``n_val`` copies of the key are in the first ``floor(val_size * n)`` rows of the order.
+    ``start`` is the number of rows before the key's first copy in the sort order (exact).
+    The first ``order_by`` column must be numeric or a timestamp: the key range is cut
+    into buckets at its approximate quantiles.
     """
     order_by = list(order_by)
     keys = key_counts(df, order_by, carry).persist()
     n_keys = keys.count()
     primary = order_by[0]
     n_buckets = max(1, math.ceil(n_keys / KEYS_PER_BUCKET))
+    prim = F.col(primary).cast("double")
     if n_buckets > 1:
         probs = [i / n_buckets for i in range(1, n_buckets)]
-        bounds = sorted(set(keys.approxQuantile(primary, probs, 1.0 / (10 * n_buckets))))
+        with_prim = keys.select(prim.alias("_p"))
+        bounds = sorted(set(with_prim.approxQuantile("_p", probs, 1.0 / (10 * n_buckets))))
     else:
         bounds = []
     bound_arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else None
-    bucket = (F.size(F.filter(bound_arr, lambda b: b < F.col(primary).cast("double")))
-              if bounds else F.lit(0))
+    bucket = F.size(F.filter(bound_arr, lambda b: b < prim)) if bounds else F.lit(0)
     keyed = keys.withColumn("_bucket", bucket.cast("int"))
     totals = dict((r._bucket, r.rows) for r in
                   keyed.groupBy("_bucket").agg(F.sum("cnt").alias("rows")).collect())
-    n_rows = sum(totals.values())
-    k = math.floor(val_size * n_rows)
     # Rows in all earlier buckets, per bucket: a literal array of at most n_buckets values.
     offsets, acc = [], 0
     for b in range(len(bounds) + 1):
@@ -71,11 +72,25 @@ def ordered_split(df: DataFrame, order_by: Sequence[str], val_size: float = 0.2,
     w = (Window.partitionBy("_bucket").orderBy(*order_by)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     start = offset + F.sum("cnt").over(w) - F.col("cnt")
-    n_val = F.least(F.greatest(F.lit(k) - start, F.lit(0)), F.col("cnt"))
-    out = (keyed.withColumn("n_val", n_val.cast("long"))
-           .withColumn("n_train", (F.col("cnt") - F.col("n_val")).cast("long"))
-           .drop("_bucket"))
-    return out
+    return keyed.withColumn("start", start.cast("long")).drop("_bucket"), int(acc)
+
+
+def ordered_split(df: DataFrame, order_by: Sequence[str], val_size: float = 0.2,
+                  carry: Sequence[str] = ()) -> DataFrame:
+    """Per distinct key: ``(*order_by, *carry, cnt, n_val, n_train)``.
+
+    ``n_val`` copies of the key are in the first ``floor(val_size * n)`` rows of the order.
+    """
+    positions, n_rows = key_positions(df, order_by, carry)
+    k = math.floor(val_size * n_rows)
+    n_val = F.least(F.greatest(F.lit(k) - F.col("start"), F.lit(0)), F.col("cnt"))
+    return (positions.withColumn("n_val", n_val.cast("long"))
+            .withColumn("n_train", (F.col("cnt") - F.col("n_val")).cast("long"))
+            .drop("start"))
+
+
+def _chunks(m: Column) -> Column:
+    return F.sequence(F.lit(0), ((m - 1) / CHUNK).cast("long"))
 
 
 def expand_split(split: DataFrame, cols: Sequence[str], label: str = "split",
@@ -91,10 +106,29 @@ def expand_split(split: DataFrame, cols: Sequence[str], label: str = "split",
     parts = (split.select(*cols, F.explode(sides).alias("side"))
              .select(*cols, F.col("side.s").alias(label), F.col("side.m").alias("m"))
              .where(F.col("m") > 0))
-    chunks = parts.select(*cols, label, "m", F.explode(F.sequence(
-        F.lit(0), ((F.col("m") - 1) / CHUNK).cast("long"))).alias("chunk"))
+    chunks = parts.select(*cols, label, "m", F.explode(_chunks(F.col("m"))).alias("chunk"))
     # Round-robin: spreads the chunks of one hot key over tasks.
     chunks = chunks.repartition(int(split.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     size = F.least(F.lit(CHUNK), F.col("m") - F.col("chunk") * CHUNK)
     return chunks.select(*cols, label, F.explode(F.sequence(F.lit(1), size)).alias("_i")) \
         .drop("_i")
+
+
+def ordered_row_ids(df: DataFrame, order_by: Sequence[str], id_col: str = "row_id"
+                    ) -> DataFrame:
+    """Every row of ``df`` with its 1-based position in the ``order_by`` order.
+
+    Ties are broken by the remaining columns; identical rows get consecutive positions.
+    Exact on any partitioning, without a single-partition window: positions come from
+    :func:`key_positions` over distinct rows, and copies are expanded in chunks spread
+    over tasks.
+    """
+    cols = list(order_by) + [c for c in df.columns if c not in order_by]
+    positions, _ = key_positions(df, cols)
+    chunks = positions.select(*cols, "cnt", "start",
+                              F.explode(_chunks(F.col("cnt"))).alias("chunk"))
+    chunks = chunks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    first = F.col("start") + F.col("chunk") * CHUNK + 1
+    size = F.least(F.lit(CHUNK), F.col("cnt") - F.col("chunk") * CHUNK)
+    return chunks.select(*cols, F.explode(F.sequence(first, first + size - 1)).alias(id_col)) \
+        .select(id_col, *df.columns)

@@ -244,3 +244,17 @@ def test_rating_model_quality_on_a_large_corpus(spark, data_root):
     preds = regression.review_rating_regression(spark, sf01)
     r2 = lin.r2_score(preds.join(y, "review_id"), "rating", "prediction").first().r2
     assert r2 >= 0.3
+
+
+@pytest.mark.parametrize("parts", [1, 4])
+def test_ordered_row_ids_number_rows_exactly(spark, monkeypatch, parts):
+    from quillspark.ml import split as sp
+    from quillspark.ml.split import ordered_row_ids
+    monkeypatch.setattr(sp, "KEYS_PER_BUCKET", 5)
+    # Key 7 holds a third of the rows; two rows share key 3 but differ in their text.
+    rows = [(k, f"r{k}") for k in range(30)] + [(7, "r7")] * 15 + [(3, "other")]
+    df = spark.createDataFrame(rows, "k long, t string").repartition(parts)
+    got = ordered_row_ids(df, ["k"]).collect()
+    assert sorted(r.row_id for r in got) == list(range(1, len(rows) + 1))
+    ordered = [(r.k, r.t) for r in sorted(got, key=lambda r: r.row_id)]
+    assert ordered == sorted(rows)
