@@ -258,3 +258,11 @@ def test_ordered_row_ids_number_rows_exactly(spark, monkeypatch, parts):
     assert sorted(r.row_id for r in got) == list(range(1, len(rows) + 1))
     ordered = [(r.k, r.t) for r in sorted(got, key=lambda r: r.row_id)]
     assert ordered == sorted(rows)
+
+
+def test_row_ids_fall_back_to_a_checkpoint_for_many_files(spark, sf001, monkeypatch):
+    from quillspark.operators import ids
+    monkeypatch.setattr(ids, "MAX_BROADCAST_FILES", 0)
+    df = ids.with_file_row_ids(spark.read.parquet(f"{sf001}/reviews.parquet"))
+    assert df.count() == df.select("row_id").distinct().count()
+    assert df.join(df.select("row_id"), "row_id").count() == df.count()
