@@ -4,7 +4,7 @@ Each job takes the landing folder, a sink and a checkpoint location, runs until
 available now is processed (``availableNow``) or continuously (``processing_time``), and
 can be stopped and started again: progress lives in the checkpoint, and every sink is
 either Spark's exactly-once file sink or an idempotent merge keyed per micro-batch.
-Days are UTC dates: run with ``spark.sql.session.timeZone=UTC``.
+Days are UTC dates whatever the session time zone is.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from quillspark.functions.dates import utc_date, utc_day_start
 from quillspark.functions.tags import split_tags
 from quillspark.functions.text import word_tokens
 from quillspark.ml import linear as lin
@@ -96,7 +97,7 @@ def upsert_reviews(feed: DataFrame, table: BucketedMergeTable, checkpoint: str,
 
 def day_close(posted_at) -> F.Column:
     """End of the UTC day of ``posted_at`` plus 7 days: on-time rows arrive before it."""
-    return F.date_trunc("day", F.col(posted_at)) + F.expr("INTERVAL 8 DAYS")
+    return utc_day_start(posted_at, plus_days=8)
 
 
 def daily_hotel_counts(feed: DataFrame, sink: str, checkpoint: str,
@@ -121,7 +122,7 @@ def daily_hotel_counts(feed: DataFrame, sink: str, checkpoint: str,
     # Two chained aggregations instead of a set of ids per (hotel, day): state is spread
     # over (hotel, day, review) keys, so a hotel holding a large share of rows never
     # becomes one huge state value.  Both emit when the watermark passes the day's close.
-    per_review = (deduped.groupBy("hotel_id", F.to_date("posted_at").alias("day"), "close_at",
+    per_review = (deduped.groupBy("hotel_id", utc_date("posted_at").alias("day"), "close_at",
                                   "review_id")
                   .agg(F.count(F.lit(1)).alias("rows"), F.sum("rating").alias("rating_sum"),
                        F.count("rating").alias("rating_cnt")))
@@ -149,7 +150,7 @@ def daily_term_counts(feed: DataFrame, table: BucketedMergeTable, checkpoint: st
     if max_lag:
         rows = rows.withWatermark("ingested_at", max_lag)
     rows = rows.dropDuplicates(["review_id", "ingested_at"])
-    words = explode_words(rows.select(F.to_date("posted_at").alias("day"),
+    words = explode_words(rows.select(utc_date("posted_at").alias("day"),
                                       word_tokens("review").alias("tokens")))
     counts = words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
 

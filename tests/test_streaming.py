@@ -78,3 +78,17 @@ def test_quote_scoring_is_exactly_once(spark):
             [], schema).schema), spec, sink, ckpt))
     got = dict(tuple(r) for r in spark.read.parquet(sink).collect())
     assert got == {1: 2.0, 2: None, 3: 5.0}
+
+
+def test_utc_days_do_not_depend_on_the_session_time_zone(spark):
+    from quillspark.functions.dates import utc_date, utc_day_start
+    df = spark.createDataFrame([(dt.datetime(2025, 1, 1, 23, 30),)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        r = df.select(utc_date("ts").alias("d"), utc_day_start("ts", 8).alias("c")).first()
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        r2 = df.select(utc_date("ts").alias("d"), utc_day_start("ts", 8).alias("c")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert r.d == r2.d and r.c == r2.c
