@@ -50,6 +50,13 @@ def default_session(app_name: str = "quillspark") -> SparkSession:
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of the Parquet table ``name`` inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -23,6 +23,7 @@ from quillspark.ml import linear as lin
 from quillspark.ml.store import LinearModelSpec
 from quillspark.operators.merge import BucketedMergeTable
 from quillspark.operators.text import explode_words
+from quillspark.session import path_exists
 from quillspark.sources.artist_lines import ARTIST_COLUMNS, validate_lines
 
 # Rows whose key is NULL are heartbeats: they carry only event time, move watermarks
@@ -30,13 +31,6 @@ from quillspark.sources.artist_lines import ARTIST_COLUMNS, validate_lines
 HEARTBEAT_NOTE = "heartbeat rows have a NULL key"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_feed(spark: SparkSession, folder: str, schema: T.StructType,
               max_files: int | None = None) -> DataFrame:
     """Stream of the Parquet files landing in ``folder``, oldest first."""

@@ -23,12 +23,7 @@ from pyspark.sql import types as T
 
 from quillspark.operators import text as tx
 from quillspark.operators.versions import latest_per_key
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from quillspark.session import path_exists
 
 
 class IncrementalTfidf:
@@ -63,7 +58,7 @@ class IncrementalTfidf:
 
     def _table(self, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], self._schema(name))
         return self.spark.read.schema(self._schema(name)).parquet(path)
 
@@ -107,7 +102,7 @@ class IncrementalTfidf:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the state up to date with one batch of rows (idempotent per batch id)."""
         path = f"{self.root}/deltas/batch_id={batch_id}"
-        if not _exists(self.spark, f"{path}/complete"):
+        if not path_exists(self.spark, f"{path}/complete"):
             self._write_delta(batch, path)
         docs = self.spark.read.parquet(f"{path}/docs")
         new_terms = self.spark.read.parquet(f"{path}/terms")
