@@ -41,13 +41,18 @@ class BucketedMergeTable:
     def merge(self, batch: DataFrame) -> None:
         schema = self.spark.table(self.name).schema
         cols = [c for c in schema.names if c != "bucket"]
-        # The resolved batch feeds both the touched-bucket list and the merge: keep it
-        # (batch-sized; lost blocks are recomputed from the batch).
-        fresh = latest_per_key(batch.select(*cols), self.keys, self.version)
-        fresh = fresh.withColumn("bucket", self._bucket()).persist()
+        # Resolve the batch first: the version window is cut to one row per key inside each
+        # task before its shuffle, so a key re-delivered many times stays cheap.  The result
+        # feeds both the touched-bucket list and the merge, so it is kept (batch-sized; lost
+        # blocks are recomputed from the batch).
+        fresh = latest_per_key(batch.select(*cols).withColumn("bucket", self._bucket()),
+                               ["bucket", *self.keys], self.version).persist()
         touched = fresh.select("bucket").distinct()  # at most `buckets` rows
         current = self.spark.table(self.name).join(F.broadcast(touched), "bucket", "left_semi")
-        merged = latest_per_key(current.unionByName(fresh), self.keys, self.version)
+        # Route the resolved rows by bucket; the final version check per (bucket, key) reuses
+        # that partitioning, and each bucket is written by one task (one file per bucket).
+        routed = current.unionByName(fresh).repartition(self.buckets, "bucket")
+        merged = latest_per_key(routed, ["bucket", *self.keys], self.version)
         staging = f"{self.location.rstrip('/')}-staging-{uuid.uuid4().hex[:12]}"
         merged.write.partitionBy("bucket").parquet(staging)
         # Dynamic partition overwrite: only the bucket folders present in the staged rows

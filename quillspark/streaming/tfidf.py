@@ -70,7 +70,8 @@ class IncrementalTfidf:
         exactly those bucket folders."""
         staging = f"{self.root}/_staging/{name}/batch={batch_id}"
         schema = self._schema(name)
-        rows.select(*schema.names).write.mode("overwrite").partitionBy("bucket").parquet(staging)
+        (rows.select(*schema.names).repartition(self.buckets, "bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(staging))
         (self.spark.read.schema(schema).parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
          .parquet(f"{self.root}/{name}"))
