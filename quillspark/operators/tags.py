@@ -101,12 +101,18 @@ def tag_pair_counts(df: DataFrame, col: str, key: str, min_items: int = 5, sep:
                     ) -> DataFrame:
     """``(tag_a, tag_b, n_items)`` for tag pairs carried together by ``min_items`` items.
 
-    Each item's own tag set (de-duplicated, sorted) yields its pairs inside the row; pairs
-    are counted with map-side combining and filtered.  No join pairs rows with each
-    other: the work is the sum of the squared tag-list lengths, not of any group size.
+    Tags on fewer than ``min_items`` items cannot be in a qualifying pair, so they are
+    dropped first (one partially aggregated count per tag, then a semi-join that adaptive
+    execution broadcasts when the frequent tags are few).  Each item's remaining tags are
+    regrouped from its own rows, sorted, and its pairs are formed inside that one row;
+    pairs are counted with map-side combining.  No join pairs rows with each other: the
+    work is the sum of the squared pruned list lengths, not of any group size.
     """
-    items = df.select(key, col).dropDuplicates([key])
-    tags = items.select(key, F.array_sort(normalized_tag_set(col, sep)).alias("tags"))
+    items = normalized_tags(df, col, key)
+    frequent = (items.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") >= min_items).select("tag"))
+    kept = items.join(frequent, "tag", "left_semi")
+    tags = kept.groupBy(key).agg(F.array_sort(F.collect_list("tag")).alias("tags"))
     pairs = tags.select(F.explode(F.flatten(F.transform(
         "tags",
         lambda a, i: F.transform(F.slice("tags", i + 2, F.size("tags")),
