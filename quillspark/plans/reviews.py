@@ -15,7 +15,7 @@ from quillspark.functions.text import word_tokens
 from quillspark.operators import text as tx
 from quillspark.operators.ids import with_file_row_ids
 from quillspark.operators.relational import spread
-from quillspark.operators.versions import drop_redeliveries, latest_per_key, merge_latest
+from quillspark.operators.versions import drop_redeliveries, latest_per_key
 from quillspark.session import new_work_dir, read_table, table_path
 from quillspark.sources.files import read_csv, write_csv
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from quillspark.plans import regression
 from quillspark.sources import catalog
-from quillspark.sources.artist_lines import ARTIST_SCHEMA, parse_lines, validate_lines
+from quillspark.sources.artist_lines import parse_lines, validate_lines
 from quillspark.sources.files import (
     read_csv,
     read_delimited,
