@@ -1,6 +1,5 @@
 """Linear-model jobs against SQL stating their results (row-by-row descent in DuckDB)."""
 
-import numpy as np
 import pytest
 
 from quillspark.plans import regression as g
