@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillspark.functions.dates import utc_date
 from quillspark.functions.text import word_tokens
 from quillspark.operators import text as tx
 from quillspark.operators.ids import with_file_row_ids
@@ -189,6 +190,20 @@ def rating_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.group_top_terms(docs.where(F.col("rating").isNotNull()), "rating", "review", 20)
 
 
+def hotel_monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hotel and UTC posting month: current reviews and their mean rating.
+
+    Each review counts once, in its current version (a correction replaces the rating it
+    corrects); ``avg_rating`` is over the non-NULL ratings and NULL when there are none.
+    One shuffle resolves versions; the monthly counts are partially aggregated, so a hotel
+    holding a large share of the feed is pre-counted inside every task.
+    """
+    docs = current_reviews(spark, data_dir, cols=("review_id", "hotel_id", "rating", "posted_at"))
+    month = F.trunc(utc_date("posted_at"), "month")
+    return (docs.groupBy("hotel_id", month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("rating").alias("avg_rating")))
+
+
 def document_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The specified TF-IDF over the multilingual ``documents`` table (one row per doc_id)."""
     docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -344,3 +359,11 @@ WITH tok AS (
 vocab AS (SELECT word, num_docs FROM dfreq ORDER BY num_docs DESC, word LIMIT 100)
 SELECT c.doc_id, c.word, c.n / c.n_tokens * ln((SELECT count(*) FROM documents) / v.num_docs) AS tf_idf
 FROM counts c JOIN vocab v USING (word)"""
+
+HOTEL_MONTHLY_RATING_TREND_SQL = """
+WITH cur AS (
+  SELECT review_id, hotel_id, rating, posted_at FROM reviews
+  QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) = 1)
+SELECT hotel_id, CAST(date_trunc('month', posted_at) AS DATE) AS month, count(*) AS n_reviews,
+       avg(rating) AS avg_rating
+FROM cur GROUP BY hotel_id, CAST(date_trunc('month', posted_at) AS DATE)"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import re
 
@@ -25,6 +26,10 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
         s = out[c]
+        first = next((v for v in s if v is not None and v is not pd.NaT), None)
+        if isinstance(first, datetime.date) and not isinstance(first, datetime.datetime):
+            out[c] = pd.to_datetime(s)
+            s = out[c]
         if isinstance(s.dtype, pd.DatetimeTZDtype):
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
         if pd.api.types.is_datetime64_any_dtype(out[c]):

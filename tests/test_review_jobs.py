@@ -23,6 +23,7 @@ CASES = [
     ("hotel_tfidf", r.HOTEL_TFIDF_SQL),
     ("rating_top_terms", r.RATING_TOP_TERMS_SQL),
     ("document_tfidf", r.DOCUMENT_TFIDF_SQL),
+    ("hotel_monthly_rating_trend", r.HOTEL_MONTHLY_RATING_TREND_SQL),
 ]
 
 
