@@ -240,6 +240,25 @@ def insurance_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
                    lin.r2_columns(LABEL, spec.predict(), "n_val").alias("r2"))
 
 
+def charges_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """R² of every stored charges model on the same held-out first fifth of the policies.
+
+    Each model scores with its own stored ranges (raw features where it has none).  The
+    model table is a small catalogue of coefficient rows; all models are scored in one
+    aggregate over the validation rows, one R² expression per model.
+    """
+    models = _models(spark, data_dir).where(F.col("label") == LABEL)
+    ids = sorted(r.model_id for r in models.select("model_id").collect())
+    specs = {m: load_model_row(models, m) for m in ids}
+    val = policy_split(complete_policies(read_table(spark, data_dir, "insurance"))) \
+        .where(F.col("n_val") > 0)
+    row = val.agg(F.sum("n_val").cast("long").alias("n_rows"),
+                  *[lin.r2_columns(LABEL, specs[m].predict(), "n_val").alias(f"r2_{i}")
+                    for i, m in enumerate(ids)]).first()
+    return spark.createDataFrame([(m, row.n_rows, row[f"r2_{i}"]) for i, m in enumerate(ids)],
+                                 "model_id string, n_rows long, r2 double")
+
+
 def approx_charge_quantiles(spark: SparkSession, data_dir: str,
                             probs=(0.1, 0.25, 0.5, 0.75, 0.9)) -> DataFrame:
     """Charges quantiles from one mergeable sketch (rank error at most n / 10,000)."""
@@ -586,3 +605,21 @@ def main(argv=None) -> None:
 
 if __name__ == "__main__":
     main()
+
+CHARGES_MODEL_COMPARISON_SQL = f"""
+WITH rows AS (SELECT *, row_number() OVER (ORDER BY policy_id) AS rn,
+                     floor(0.2 * count(*) OVER ()) AS k FROM insurance WHERE {_COMPLETE}),
+v AS (SELECT * FROM rows WHERE rn <= k),
+m AS (SELECT * FROM linear_models WHERE label = 'charges'),
+p AS (
+  SELECT m.model_id, v.charges AS y,
+    m.weights[1] * CASE WHEN m.scale_min[1] IS NULL THEN v.age
+                        ELSE (v.age - m.scale_min[1]) / (m.scale_max[1] - m.scale_min[1]) END
+    + m.weights[2] * v.sex
+    + m.weights[3] * CASE WHEN m.scale_min[3] IS NULL THEN v.bmi
+                          ELSE (v.bmi - m.scale_min[3]) / (m.scale_max[3] - m.scale_min[3]) END
+    + m.weights[4] * v.children + m.weights[5] * v.smoker + m.bias AS yhat
+  FROM v, m)
+SELECT model_id, count(*) AS n_rows,
+       CASE WHEN var_pop(y) > 0 THEN 1 - avg((y - yhat) * (y - yhat)) / var_pop(y) END AS r2
+FROM p GROUP BY model_id"""

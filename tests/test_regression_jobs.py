@@ -18,6 +18,7 @@ CASES = [
     ("model_csv_roundtrip", g.MODEL_CSV_ROUNDTRIP_SQL, 1e-12),
     ("insurance_r2_score", g.INSURANCE_R2_SCORE_SQL, 1e-9),
     ("insurance_validate_model", g.INSURANCE_VALIDATE_MODEL_SQL, 1e-9),
+    ("charges_model_comparison", g.CHARGES_MODEL_COMPARISON_SQL, 1e-9),
     ("points_mse_gradient", g.POINTS_MSE_GRADIENT_SQL, 1e-9),
     ("points_gradient_step", g.POINTS_GRADIENT_STEP_SQL, 1e-9),
     ("points_fit_linear", g.POINTS_FIT_LINEAR_SQL, 1e-9),
