@@ -53,7 +53,8 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 class Words(NamedTuple):
     """``hashes[k]``, ``starts[k]`` and ``ends[k]`` describe word k (byte positions in
-    ``data``); words of text t are ``bounds[t]:bounds[t + 1]``."""
+    ``data``); words of text t are ``bounds[t]:bounds[t + 1]``.  ``heads`` has one row of
+    hashes for each length of word beginning that was asked for."""
 
     hashes: np.ndarray
     starts: np.ndarray
@@ -61,6 +62,7 @@ class Words(NamedTuple):
     bounds: np.ndarray
     data: np.ndarray
     limits: np.ndarray
+    heads: np.ndarray
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,8 +91,8 @@ def _cut(data: np.ndarray, begin: int) -> int:
     return len(data)
 
 
-def words(texts: pa.Array, prefix: int | None = None) -> Words:
-    """Hash every word of every text; with ``prefix`` only its first so many bytes count."""
+def words(texts: pa.Array, heads: tuple[int, ...] = ()) -> Words:
+    """Hash every word of every text, and its first so many bytes for each of ``heads``."""
     data, limits = utf8(texts)
     hashes, starts, ends = [], [], []
     begin = 0
@@ -108,17 +110,18 @@ def words(texts: pa.Array, prefix: int | None = None) -> Words:
         power, inverse = _power_tables(len(piece))
         sums = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(_VALUES[piece] * power[:len(piece)], out=sums[1:])
-        stop = z if prefix is None else np.minimum(z, a + prefix)
-        hashes.append(mix((sums[stop] - sums[a]) * inverse[a]))
+        stops = [z, *(np.minimum(z, a + n) for n in heads)]
+        hashes.append(np.stack([mix((sums[stop] - sums[a]) * inverse[a]) for stop in stops]))
         starts.append(a + begin)
         ends.append(z + begin)
         begin = end
     if not hashes:
         none = np.zeros(0, np.int64)
-        return Words(none.astype(np.uint64), none, none, np.zeros(len(limits), np.int64), data, limits)
-    starts = np.concatenate(starts)
-    return Words(np.concatenate(hashes), starts, np.concatenate(ends),
-                 np.searchsorted(starts, limits), data, limits)
+        return Words(none.astype(np.uint64), none, none, np.zeros(len(limits), np.int64), data, limits,
+                     np.zeros((len(heads), 0), np.uint64))
+    starts, hashes = np.concatenate(starts), np.concatenate(hashes, axis=1)
+    return Words(hashes[0], starts, np.concatenate(ends), np.searchsorted(starts, limits), data, limits,
+                 hashes[1:])
 
 
 def word_hash(word: str) -> int:
