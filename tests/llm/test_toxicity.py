@@ -14,7 +14,7 @@ def document(rng, toxic):
     sentences = [" ".join(f"w{rng.randrange(300)}" for _ in range(8)) for _ in range(rng.randrange(1, 12))]
     if toxic:
         k = rng.randrange(len(sentences))
-        sentences[k] += f" {rng.choice(BAD)}{rng.choice(['', 'en', 'ly', '!'])} w1"
+        sentences[k] += f" {rng.choice(BAD)}{rng.choice(['', 'en', 'ly', '!'])}"
     return ". ".join(sentences) + "."
 
 
