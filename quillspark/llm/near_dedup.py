@@ -236,7 +236,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", size: int = 5, perc
     needed = members.select("node").distinct()
     sets = stored(texts.withColumnRenamed("doc_id", "node").join(needed, "node")
                   .select("node", _set(F.col("text"), size).alias("s")).select("node", "s.*")
-                  .where("length(members) > 0").withColumn("n", (F.length("members") / 8).cast("long")), "sets")
+                  .withColumn("n", (F.length("members") / 8).cast("long")), "sets").where("n > 0")
     hubs = members.where("hub != node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(_confirmed(hubs, sets, percent), "links")
     linked = stored(components(links), "components")
