@@ -14,6 +14,8 @@ import pyarrow as pa
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+# ASCII characters other than letters and digits, for words without punctuation.
+SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 # Bytes handled at once; a piece is longer only where a single word is.
 PIECE = 1 << 19
@@ -80,26 +82,27 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def _cut(data: np.ndarray, begin: int) -> int:
+def _cut(data: np.ndarray, begin: int, blank: np.ndarray) -> int:
     """End of the piece that begins at ``begin``: after white space, or at the very end."""
     end = begin + PIECE
     while end < len(data):
-        blanks = np.flatnonzero(SPACE[data[max(begin, end - 4096):end]])
+        blanks = np.flatnonzero(blank[data[max(begin, end - 4096):end]])
         if len(blanks):
             return max(begin, end - 4096) + int(blanks[-1]) + 1
         end += 4096
     return len(data)
 
 
-def words(texts: pa.Array, heads: tuple[int, ...] = ()) -> Words:
-    """Hash every word of every text, and its first so many bytes for each of ``heads``."""
+def words(texts: pa.Array, heads: tuple[int, ...] = (), blank: np.ndarray = SPACE) -> Words:
+    """Hash every word of every text, and its first so many bytes for each of ``heads``.
+    ``blank`` says which bytes separate words."""
     data, limits = utf8(texts)
     hashes, starts, ends = [], [], []
     begin = 0
     while begin < len(data):
-        end = _cut(data, begin)
+        end = _cut(data, begin, blank)
         piece = data[begin:end]
-        inside = ~SPACE[piece]
+        inside = ~blank[piece]
         first = inside.copy()
         first[1:] &= ~inside[:-1]
         own = limits[np.searchsorted(limits, begin):np.searchsorted(limits, end)] - begin
