@@ -53,8 +53,8 @@ class _GDParams(HasFeaturesCol, HasLabelCol, HasPredictionCol, HasMaxIter, HasSt
 class GDRegressor(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWritable):
     """Linear regression by full-batch gradient descent from a seeded start in [0, 1).
 
-    Rows with a NULL label or a NULL vector, or a vector whose size differs from the
-    first one's, are skipped; the fitted model reports their number as ``numSkipped``.
+    Rows with a NULL label or a NULL vector are skipped; the fitted model reports their
+    number as ``numSkipped``.  Vectors of different sizes fail the fit.
     """
 
     @keyword_only
@@ -93,10 +93,12 @@ class GDRegressor(Estimator, _GDParams, DefaultParamsReadable, DefaultParamsWrit
             raise TypeError(f"column {fcol} must be a vector, got {ftype.simpleString()}")
         arr = F.when(F.col(fcol).isNotNull(), vector_to_array(F.col(fcol)))
         base = dataset.select(arr.alias("_x"), F.col(lcol).cast("double").alias("_y"))
-        first = base.where(F.col("_x").isNotNull()).select(F.size("_x")).limit(1).collect()
-        if not first:
+        size = F.when(F.col("_x").isNotNull(), F.size("_x"))
+        dim, largest = base.agg(F.min(size), F.max(size)).first()
+        if dim is None:
             raise ValueError("no rows with a feature vector to fit on")
-        dim = int(first[0][0])
+        if dim != largest:
+            raise ValueError(f"feature vectors have {dim} to {largest} values")
         ok = valid_array("_x", dim) & F.col("_y").isNotNull() & ~F.isnan("_y")
         flagged = base.withColumn("_ok", ok)
         counts = flagged.agg(F.count(F.lit(1)).alias("n"),

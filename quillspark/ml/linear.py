@@ -18,6 +18,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -92,7 +94,7 @@ def _narrow_moments(df: DataFrame, xs: list[Column], y: Column, w: Column | None
     row = df.agg(*exprs).first()
     G, c = np.zeros((d + 1, d + 1)), np.zeros(d + 1)
     for (kind, i, j), v in zip(index, row[:-2]):
-        v = 0.0 if v is None else float(v)
+        v = 0.0 if v is None else float(v)  # no rows
         if kind == "G":
             G[i, j] = G[j, i] = v
         else:
@@ -130,10 +132,14 @@ def _wide_moments(df: DataFrame, xs: list[Column], y: Column, w: Column | None)
 
 
 def moments(df: DataFrame, xs: Sequence, y, weight=None) -> Moments:
-    """One distributed pass for ``G``, ``c``, ``n`` and ``sum y^2`` (intercept last)."""
+    """One distributed pass for ``G``, ``c``, ``n`` and ``sum y^2`` (intercept last).
+
+    A row with a NULL among its features, label or weight is left out as a whole.
+    """
     xs = [_c(x).cast("double") for x in xs]
     y = _c(y).cast("double")
     w = _c(weight).cast("double") if weight is not None else None
+    df = df.where(reduce(and_, [v.isNotNull() for v in (*xs, y, *([] if w is None else [w]))]))
     if len(xs) <= NARROW_LIMIT:
         return _narrow_moments(df, xs, y, w)
     return _wide_moments(df, xs, y, w)
@@ -231,19 +237,23 @@ def fit_linear(df: DataFrame, xs: Sequence, y, lr: float = 0.1, iters: int = 100
 # Scoring
 
 
-def r2_columns(y, yhat, weight=None) -> Column:
-    """Aggregate expression for ``1 - SSE / SST``, ``ybar`` the (weighted) mean of ``y``.
+def r2_scores(df: DataFrame, y, predictions: dict[object, Column], weight=None
+              ) -> tuple[int, dict[object, float | None]]:
+    """Number of rows and ``1 - SSE / SST`` of several predictions of the same label.
 
-    NULL when there are no rows or every label is equal.  Not a squared correlation, so it
-    can be negative.
+    None where there are no rows or every label is equal.  Not a squared correlation, so it
+    can be negative.  Labels are centred on their mean, which a first small aggregate finds:
+    the difference of two large sums would lose the spread of nearly equal labels.
     """
-    y, yhat = _c(y).cast("double"), _c(yhat).cast("double")
+    y = _c(y).cast("double")
     w = _c(weight).cast("double") if weight is not None else F.lit(1.0)
-    n = F.sum(w)
-    sse = F.sum(w * (y - yhat) * (y - yhat))
-    mean = F.sum(w * y) / n
-    sst = F.sum(w * y * y) - n * mean * mean
-    return F.when(sst > 0, 1.0 - sse / sst)
+    n, mean, low, high = df.agg(F.sum(w), F.sum(w * y) / F.sum(w), F.min(y), F.max(y)).first()
+    if not n or low == high:
+        return int(n or 0), dict.fromkeys(predictions)
+    off = y - F.lit(mean)
+    errors = [F.sum(w * (y - _c(p)) * (y - _c(p))) for p in predictions.values()]
+    sst, *sse = df.agg(F.sum(w * off * off), *errors).first()
+    return int(n), {k: None if e is None else 1.0 - e / sst for k, e in zip(predictions, sse)}
 
 
 def r2_score(df: DataFrame, y, yhat) -> DataFrame:
@@ -257,22 +267,5 @@ def r2_score(df: DataFrame, y, yhat) -> DataFrame:
 def r2_history(df: DataFrame, xs: Sequence, y, snapshots: dict[int, np.ndarray],
                weight=None) -> list[tuple[int, float | None]]:
     """R² of every snapshot, all scored in one aggregate over ``df``."""
-    xs = [_c(x).cast("double") for x in xs]
-    y = _c(y).cast("double")
-    w = _c(weight).cast("double") if weight is not None else F.lit(1.0)
-    n = F.sum(w)
-    mean = F.sum(w * y) / n
-    sst = F.sum(w * y * y) - n * mean * mean
-    epochs = sorted(snapshots)
-    exprs = [sst.alias("sst")]
-    for e in epochs:
-        th = snapshots[e]
-        err = y - dot(xs, th[:-1], th[-1])
-        exprs.append(F.sum(w * err * err).alias(f"sse_{e}"))
-    row = df.agg(*exprs).first()
-    sst_v = row["sst"]
-    out = []
-    for e in epochs:
-        sse = row[f"sse_{e}"]
-        out.append((e, None if not sst_v or sst_v <= 0 or sse is None else 1.0 - sse / sst_v))
-    return out
+    predictions = {e: dot(xs, snapshots[e][:-1], snapshots[e][-1]) for e in sorted(snapshots)}
+    return list(r2_scores(df, y, predictions, weight)[1].items())

@@ -1,19 +1,14 @@
-"""Exact, order-based train/validation splits without a single-partition window.
-
-The first ``floor(val_size * n)`` rows in a sort order validate, the rest train.  Rows
-sharing the whole sort key are copies (interchangeable), so the split is computed on the
-*distinct keys with their multiplicities*:
-
-1. count rows per distinct key (partially aggregated: a key repeated a billion times is
-   one row after the map side);
-2. cut the key range into buckets at approximate quantiles (the driver holds only the
-   bucket boundaries and one total per bucket);
-3. a running sum inside each bucket, plus the totals of earlier buckets, gives every
-   key's exact starting position;
-4. each key gets ``n_val = clamp(k - start, 0, count)`` validation copies.
-
-The result is identical under any partitioning.  Fitting jobs use the per-key counts as
-row weights; :func:`expand_split` turns them back into one row per input row.
+"""Exact, order-based train/validation splits without sorting the table.
+
+The first ``floor(val_size * n)`` rows in a sort order validate, the rest train.  Only the key
+at that position matters, so it is searched for: rows are counted in ranges of the key, the range
+that holds the position is counted again in finer ranges, and so on until few rows are left.
+Every row is then labelled by comparing its key with the one found.
+
+Rows sharing the whole sort key are copies (interchangeable) and are kept as one row with their
+number, so a key repeated a billion times stays small; only the copies of the key at the
+boundary are divided.  Fitting jobs use the numbers as row weights; :func:`expand_split` turns
+them back into one row per input row.  The result is identical under any partitioning.
 """
 
 from __future__ import annotations
@@ -21,11 +16,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Distinct keys per bucket; one bucket's running sum is one task.
-KEYS_PER_BUCKET = 2_000_000
+from quillspark.session import ensure_checkpoint_dir
+
+# Ranges counted at once, and rows left at which the search just looks at the keys.
+RANGES = 1000
+FEW = 10_000
 # Copies emitted per exploded chunk when expanding a split back to rows.
 CHUNK = 65_536
 
@@ -37,42 +35,35 @@ def key_counts(df: DataFrame, order_by: Sequence[str], carry: Sequence[str] = ()
                                      F.count(F.lit(1)).alias("cnt"))
 
 
-def key_positions(df: DataFrame, order_by: Sequence[str], carry: Sequence[str] = ()
-                  ) -> tuple[DataFrame, int]:
-    """Per distinct key: ``(*order_by, *carry, cnt, start)`` and the total row count.
+def key_at(df: DataFrame, order_by: Sequence[str], position: int) -> tuple[list, int]:
+    """The sort key of the row at ``position`` (from 0), and the position of its first copy.
 
-    ``start`` is the number of rows before the key's first copy in the sort order (exact).
-    The first ``order_by`` column must be numeric or a timestamp: the key range is cut
-    into buckets at its approximate quantiles.
+    The ``order_by`` columns must be numeric or timestamps; NULLs come first.
     """
-    order_by = list(order_by)
-    keys = key_counts(df, order_by, carry).persist()
-    n_keys = keys.count()
-    primary = order_by[0]
-    n_buckets = max(1, math.ceil(n_keys / KEYS_PER_BUCKET))
-    prim = F.col(primary).cast("double")
-    if n_buckets > 1:
-        probs = [i / n_buckets for i in range(1, n_buckets)]
-        with_prim = keys.select(prim.alias("_p"))
-        bounds = sorted(set(with_prim.approxQuantile("_p", probs, 1.0 / (10 * n_buckets))))
-    else:
-        bounds = []
-    bound_arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else None
-    bucket = F.size(F.filter(bound_arr, lambda b: b < prim)) if bounds else F.lit(0)
-    keyed = keys.withColumn("_bucket", bucket.cast("int"))
-    totals = dict((r._bucket, r.rows) for r in
-                  keyed.groupBy("_bucket").agg(F.sum("cnt").alias("rows")).collect())
-    # Rows in all earlier buckets, per bucket: a literal array of at most n_buckets values.
-    offsets, acc = [], 0
-    for b in range(len(bounds) + 1):
-        offsets.append(acc)
-        acc += totals.get(b, 0)
-    offset = F.element_at(F.array(*[F.lit(int(o)).cast("long") for o in offsets]),
-                          F.col("_bucket") + 1)
-    w = (Window.partitionBy("_bucket").orderBy(*order_by)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    start = offset + F.sum("cnt").over(w) - F.col("cnt")
-    return keyed.withColumn("start", start.cast("long")).drop("_bucket"), int(acc)
+    rows, before = df.select(*order_by), 0
+    for column in order_by:
+        value = F.col(column).cast("double")
+        missing, low, high, left = rows.agg(F.count(F.when(value.isNull(), 1)), F.min(value), F.max(value),
+                                            F.count(value)).first()
+        if position < before + missing:
+            rows = rows.where(value.isNull())
+            continue
+        rows, before = rows.where(value.isNotNull()), before + missing
+        while left > FEW and low < high:
+            part = F.floor((value - F.lit(low)) / F.lit(high - low) * RANGES)
+            for r in sorted(rows.groupBy(part.alias("part")).agg(
+                    F.count(F.lit(1)).alias("n"), F.min(value).alias("low"), F.max(value).alias("high")).collect()):
+                if position < before + r.n:
+                    break
+                before += r.n
+            rows, left, low, high = rows.where(part == r.part), r.n, r.low, r.high
+        if left <= FEW:
+            break
+    for r in rows.groupBy(*order_by).agg(F.count(F.lit(1)).alias("n")).orderBy(*order_by).toLocalIterator():
+        if position < before + r.n:
+            return [r[c] for c in order_by], before
+        before += r.n
+    raise IndexError(f"no row at position {position}")
 
 
 def ordered_split(df: DataFrame, order_by: Sequence[str], val_size: float = 0.2,
@@ -81,12 +72,17 @@ def ordered_split(df: DataFrame, order_by: Sequence[str], val_size: float = 0.2,
 
     ``n_val`` copies of the key are in the first ``floor(val_size * n)`` rows of the order.
     """
-    positions, n_rows = key_positions(df, order_by, carry)
-    k = math.floor(val_size * n_rows)
-    n_val = F.least(F.greatest(F.lit(k) - F.col("start"), F.lit(0)), F.col("cnt"))
-    return (positions.withColumn("n_val", n_val.cast("long"))
-            .withColumn("n_train", (F.col("cnt") - F.col("n_val")).cast("long"))
-            .drop("start"))
+    keys, total = key_counts(df, order_by, carry), df.count()
+    size = math.floor(val_size * total)
+    if size >= total:
+        n_val = F.col("cnt")
+    else:
+        values, start = key_at(df, order_by, size)
+        key = F.struct(*order_by)
+        boundary = F.struct(*[F.lit(v).cast(df.schema[c].dataType).alias(c) for c, v in zip(order_by, values)])
+        n_val = F.when(key < boundary, F.col("cnt")).when(key == boundary, size - start).otherwise(0)
+    return (keys.withColumn("n_val", n_val.cast("long"))
+            .withColumn("n_train", (F.col("cnt") - F.col("n_val")).cast("long")))
 
 
 def _chunks(m: Column) -> Column:
@@ -118,17 +114,18 @@ def ordered_row_ids(df: DataFrame, order_by: Sequence[str], id_col: str = "row_i
                     ) -> DataFrame:
     """Every row of ``df`` with its 1-based position in the ``order_by`` order.
 
-    Ties are broken by the remaining columns; identical rows get consecutive positions.
-    Exact on any partitioning, without a single-partition window: positions come from
-    :func:`key_positions` over distinct rows, and copies are expanded in chunks spread
-    over tasks.
+    Ties are broken by the remaining columns; identical rows get consecutive positions.  The
+    rows are sorted over all tasks and checkpointed, so that numbers stay as they are; each
+    sorted part then starts after the rows of the parts before it.
     """
-    cols = list(order_by) + [c for c in df.columns if c not in order_by]
-    positions, _ = key_positions(df, cols)
-    chunks = positions.select(*cols, "cnt", "start",
-                              F.explode(_chunks(F.col("cnt"))).alias("chunk"))
-    chunks = chunks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    first = F.col("start") + F.col("chunk") * CHUNK + 1
-    size = F.least(F.lit(CHUNK), F.col("cnt") - F.col("chunk") * CHUNK)
-    return chunks.select(*cols, F.explode(F.sequence(first, first + size - 1)).alias(id_col)) \
-        .select(id_col, *df.columns)
+    ensure_checkpoint_dir(df.sparkSession)
+    columns = [*order_by, *(c for c in df.columns if c not in order_by)]
+    placed = df.orderBy(*columns).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_at", 33)
+    starts, before = [], 0
+    for number, rows in sorted(map(tuple, placed.groupBy(part).count().collect())):
+        starts.append((number, before - (number << 33)))
+        before += rows
+    offsets = df.sparkSession.createDataFrame(starts, "_part long, _offset long")
+    return placed.withColumn("_part", part).join(F.broadcast(offsets), "_part").select(
+        (F.col("_at") + F.col("_offset") + 1).alias(id_col), *df.columns)

@@ -27,7 +27,7 @@ from quillspark.ml.store import (
 from quillspark.operators import relational as rel
 from quillspark.operators import text as tx
 from quillspark.session import ensure_checkpoint_dir, new_work_dir, read_table
-from quillspark.sources.files import read_numeric_csv, write_predictions
+from quillspark.sources.files import read_numeric_csv, write_csv, write_predictions
 
 FEATURES = ["age", "sex", "bmi", "children", "smoker"]
 SCALED = ["age", "bmi"]
@@ -117,9 +117,11 @@ def train_entry(spark: SparkSession, csv_path: str, model_dir: str):
 
 
 def insurance_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the charges model and save it; returns its weights and bias as six rows."""
-    fit, ranges, history = train_charges(read_table(spark, data_dir, "insurance"))
-    save_training(spark, fit, ranges, history, new_work_dir(spark, "charges-model"))
+    """Export the policies as a numeric file, train the charges model from it and save it;
+    returns its weights and bias as six rows."""
+    root = new_work_dir(spark, "charges-model")
+    write_csv(read_table(spark, data_dir, "insurance").select("policy_id", *FEATURES, LABEL), f"{root}/policies")
+    fit, _, _ = train_entry(spark, f"{root}/policies", f"{root}/model")
     return _coef_rows(spark, fit.weights, fit.bias, FEATURES, "value")
 
 
@@ -236,8 +238,8 @@ def insurance_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = load_model_row(_models(spark, data_dir), CHARGES_MODEL)
     val = policy_split(complete_policies(read_table(spark, data_dir, "insurance"))) \
         .where(F.col("n_val") > 0)
-    return val.agg(F.sum("n_val").cast("long").alias("n_rows"),
-                   lin.r2_columns(LABEL, spec.predict(), "n_val").alias("r2"))
+    n_rows, r2 = lin.r2_scores(val, LABEL, {CHARGES_MODEL: spec.predict()}, "n_val")
+    return spark.createDataFrame([(n_rows, r2[CHARGES_MODEL])], "n_rows long, r2 double")
 
 
 def charges_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,11 +254,8 @@ def charges_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = {m: load_model_row(models, m) for m in ids}
     val = policy_split(complete_policies(read_table(spark, data_dir, "insurance"))) \
         .where(F.col("n_val") > 0)
-    row = val.agg(F.sum("n_val").cast("long").alias("n_rows"),
-                  *[lin.r2_columns(LABEL, specs[m].predict(), "n_val").alias(f"r2_{i}")
-                    for i, m in enumerate(ids)]).first()
-    return spark.createDataFrame([(m, row.n_rows, row[f"r2_{i}"]) for i, m in enumerate(ids)],
-                                 "model_id string, n_rows long, r2 double")
+    n_rows, r2 = lin.r2_scores(val, LABEL, {m: spec.predict() for m, spec in specs.items()}, "n_val")
+    return spark.createDataFrame([(m, n_rows, r2[m]) for m in ids], "model_id string, n_rows long, r2 double")
 
 
 def approx_charge_quantiles(spark: SparkSession, data_dir: str,
@@ -346,12 +345,11 @@ def gd_model_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_chain_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save/load an unfitted and a fitted pipeline with the estimator, score with the last."""
     root = new_work_dir(spark, "gd-pipeline")
-    Pipeline(stages=[vectorizer(), regressor()]).save(root + "/unfitted")
-    pipeline = Pipeline.load(root + "/unfitted")
-    fitted = pipeline.fit(valid_points(_points(spark, data_dir)))
+    points = vectorizer().transform(_points(spark, data_dir))
+    Pipeline(stages=[regressor()]).save(root + "/unfitted")
+    fitted = Pipeline.load(root + "/unfitted").fit(points.where("fvec IS NOT NULL AND targets IS NOT NULL"))
     fitted.save(root + "/fitted")
-    reloaded = PipelineModel.load(root + "/fitted")
-    return reloaded.transform(_points(spark, data_dir)).select("point_id", "preds")
+    return PipelineModel.load(root + "/fitted").transform(points).select("point_id", "preds")
 
 
 def embedding_gd_fit(spark: SparkSession, data_dir: str, iters: int = 20) -> DataFrame:
