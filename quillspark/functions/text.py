@@ -61,9 +61,9 @@ def coded_tokens(text) -> Column:
 
 def token_count(tokens) -> Column:
     """Number of tokens, 0 for a NULL array."""
-    return F.coalesce(F.size(_col(tokens)), F.lit(0)).cast("long")
+    return F.when(_col(tokens).isNull(), 0).otherwise(F.size(_col(tokens))).cast("long")
 
 
 def distinct_term_count(tokens) -> Column:
     """Number of distinct tokens, 0 for a NULL array."""
-    return F.coalesce(F.size(F.array_distinct(_col(tokens))), F.lit(0)).cast("long")
+    return F.when(_col(tokens).isNull(), 0).otherwise(F.size(F.array_distinct(_col(tokens)))).cast("long")

@@ -9,11 +9,6 @@ from pyspark.sql import functions as F
 _ROW_BITS = 40
 
 
-# Largest number of input files numbered through a broadcast table (paths of this many
-# files stay well under a hundred megabytes); beyond it ids come from a checkpoint.
-MAX_BROADCAST_FILES = 100_000
-
-
 def _same_form(path_col: str):
     """One spelling for a file URI: the planner lists ``file:///x`` where rows report
     ``file:/x``; slashes after the scheme are collapsed on both sides of the join."""
@@ -27,28 +22,15 @@ def with_file_row_ids(scan: DataFrame, id_col: str = "row_id") -> DataFrame:
     file and ``file_number`` the file's rank among the input files.  The id depends only on
     the files, not on partitioning or task order, so recomputation and self-joins see the
     same ids without materialising the table.  The file list is the one Spark already
-    holds from planning the scan; it is broadcast only up to ``MAX_BROADCAST_FILES`` files.
-    Inputs made of more files get ids from :func:`with_checkpointed_ids` instead.
+    holds from planning the scan, joined like any other table.
     """
     files = sorted(scan.inputFiles())
-    if len(files) > MAX_BROADCAST_FILES:
-        return with_checkpointed_ids(scan, id_col)
     numbered = scan.sparkSession.createDataFrame(
         list(enumerate(files)), "_qs_file_no long, _qs_path string")
     numbered = numbered.select("_qs_file_no", _same_form("_qs_path").alias("_qs_file"))
     m = scan.select("*", _same_form("_metadata.file_path").alias("_qs_file"),
                     F.col("_metadata.row_index").alias("_qs_row"))
     ids = F.shiftleft(F.col("_qs_file_no"), _ROW_BITS) + F.col("_qs_row")
-    return (m.join(F.broadcast(numbered), "_qs_file")
+    return (m.join(numbered, "_qs_file")
             .withColumn(id_col, ids)
             .drop("_qs_file", "_qs_row", "_qs_file_no"))
-
-
-def with_checkpointed_ids(df: DataFrame, id_col: str = "row_id") -> DataFrame:
-    """Unique ids for any DataFrame: ``monotonically_increasing_id`` made stable by a
-    reliable checkpoint (written to the session's checkpoint folder), so later uses of the
-    result do not recompute -- and renumber -- the rows."""
-    from quillspark.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.withColumn(id_col, F.monotonically_increasing_id()).checkpoint(eager=True)

@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quillspark.operators.versions import latest_per_key
+from quillspark.session import remove
 from quillspark.sources.catalog import create_table
 
 
 class BucketedMergeTable:
     """A table keyed by ``key`` (one or more columns) holding the latest ``version`` per key.
 
-    Rows are partitioned into ``buckets`` folders by a hash of the key.  A merge reads only
-    the buckets its batch touches, resolves versions there, stages the result on shared
-    storage and replaces exactly those partitions (dynamic partition overwrite).  New keys
-    are inserted, newer versions replace older ones, older or repeated versions change
-    nothing, so merging the same rows again -- or in other batches -- gives the same table.
+    Rows are partitioned by a hash of the key.  A merge reads only the partitions its batch
+    touches, writes their new content to a new folder and then points the partitions there,
+    one catalog update each.  Nothing is lost if it stops half-way: every partition has its old
+    or its new content, and merging the batch again gives the same table, as newer versions
+    replace older ones and older or repeated ones change nothing.
+
+    Folders that a merge replaces stay for queries that still read them, until the next merge.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str, key,
@@ -27,43 +30,41 @@ class BucketedMergeTable:
         self.spark, self.name, self.location = spark, name, location
         self.keys = [key] if isinstance(key, str) else list(key)
         self.version, self.buckets = version, buckets
+        self._written: dict[int, str] = {}  # by this object
+        self._replaced: list[str] = []
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, schema: T.StructType, location: str,
                key, version: str, buckets: int = 64) -> "BucketedMergeTable":
         full = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
-        create_table(spark, name, full, location, replace=True, partition_by=["bucket"])
+        create_table(spark, name, full, location, partition_by=["bucket"])
         return cls(spark, name, location, key, version, buckets)
 
     def _bucket(self):
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def merge(self, batch: DataFrame) -> None:
-        schema = self.spark.table(self.name).schema
-        cols = [c for c in schema.names if c != "bucket"]
-        # Resolve the batch first: the version window is cut to one row per key inside each
-        # task before its shuffle, so a key re-delivered many times stays cheap.  The result
-        # feeds both the touched-bucket list and the merge, so it is kept (batch-sized; lost
-        # blocks are recomputed from the batch).
+        cols = [c for c in self.spark.table(self.name).columns if c != "bucket"]
+        # The version window is cut to one row per key inside each task before its shuffle, so
+        # a key re-delivered many times stays cheap.
         fresh = latest_per_key(batch.select(*cols).withColumn("bucket", self._bucket()),
                                ["bucket", *self.keys], self.version).persist()
-        touched = fresh.select("bucket").distinct()  # at most `buckets` rows
-        current = self.spark.table(self.name).join(F.broadcast(touched), "bucket", "left_semi")
-        # Route the resolved rows by bucket; the final version check per (bucket, key) reuses
-        # that partitioning, and each bucket is written by one task (one file per bucket).
+        touched = sorted(r.bucket for r in fresh.select("bucket").distinct().collect())
+        current = self.spark.table(self.name).where(F.col("bucket").isin(touched))
+        # Each bucket is written by one task, as one file.
         routed = current.unionByName(fresh).repartition(self.buckets, "bucket")
-        merged = latest_per_key(routed, ["bucket", *self.keys], self.version)
-        staging = f"{self.location.rstrip('/')}-staging-{uuid.uuid4().hex[:12]}"
-        merged.write.partitionBy("bucket").parquet(staging)
-        # Dynamic partition overwrite: only the bucket folders present in the staged rows
-        # are replaced; an empty batch replaces nothing.
-        (self.spark.read.schema(schema).parquet(staging).select(*cols, "bucket").write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.location))
-        # Register bucket folders written for the first time with the catalog.
-        self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
-        self.spark.catalog.refreshTable(self.name)
+        folder = f"{self.location.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
+        latest_per_key(routed, ["bucket", *self.keys], self.version).write.partitionBy("bucket").parquet(folder)
         fresh.unpersist()
+        for path in self._replaced:
+            remove(self.spark, path)
+        self._replaced = [self._written[b] for b in touched if b in self._written]
+        for b in touched:
+            self._written[b] = f"{folder}/bucket={b}"
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION (bucket={b}) "
+                           f"LOCATION '{self._written[b]}'")
+            self.spark.sql(f"ALTER TABLE {self.name} PARTITION (bucket={b}) SET LOCATION '{self._written[b]}'")
+        self.spark.catalog.refreshTable(self.name)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).drop("bucket")

@@ -8,34 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, cols: Sequence[str], rename: Mapping[str, str] | None = None
-            ) -> DataFrame:
-    """Select ``cols`` in order, renaming per ``rename``; unused columns are never read."""
-    rename = dict(rename or {})
-    return df.select(*[F.col(c).alias(rename.get(c, c)) for c in cols])
-
-
 def drop_empty_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows in which every column (of ``subset``) is NULL."""
     return df.na.drop(how="all", subset=list(subset) if subset else None)
 
 
-def filter_ids(df: DataFrame, col: str, ids: Sequence) -> DataFrame:
-    """Keep rows whose ``col`` is listed; the IN list is pushed into the Parquet scan."""
-    return df.where(F.col(col).isin(list(ids)))
-
-
-def filter_nonempty(df: DataFrame, col: str) -> DataFrame:
-    """Drop rows where ``col`` is NULL or ``""``."""
-    return df.where(F.col(col).isNotNull() & (F.col(col) != ""))
-
-
-def fill_missing(df: DataFrame, value: float = 0.0, subset: Sequence[str] | None = None
-                 ) -> DataFrame:
-    """Replace numeric NULL (and NaN) with ``value``."""
-    return df.na.fill(value, subset=list(subset) if subset else None)
-
-
 def rows_at_max(df: DataFrame, col: str) -> DataFrame:
     """Every row whose ``col`` equals its maximum (all ties, repeats included).
 
@@ -57,19 +34,6 @@ def column_ranges(df: DataFrame, cols: Sequence[str], names: Mapping[str, str] |
     return df.agg(*aggs)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions.
-
-    CPU-heavy per-row work (tokenising long texts) right after a scan of a few large
-    files would otherwise run in a handful of tasks.  Inputs made of many files already
-    have enough partitions and are returned unchanged, so no shuffle is added at scale.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
-
-
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` rows (a scan stops as soon as it has them)."""
     return df.limit(n)

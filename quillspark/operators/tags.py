@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quillspark.functions.tags import normalized_tag_set, split_tags, trim_blanks
 from quillspark.operators.text import explode_words
+from quillspark.session import ensure_checkpoint_dir
 
 
 def explode_tags(df: DataFrame, col: str, keep=(), sep: str = ";", trim: bool = False,
@@ -104,20 +105,20 @@ def tag_pair_counts(df: DataFrame, col: str, key: str, min_items: int = 5, sep:
     Tags on fewer than ``min_items`` items cannot be in a qualifying pair, so they are
     dropped first (one partially aggregated count per tag, then a semi-join that adaptive
     execution broadcasts when the frequent tags are few).  Each item's remaining tags are
-    regrouped from its own rows, sorted, and its pairs are formed inside that one row;
-    pairs are counted with map-side combining.  No join pairs rows with each other: the
+    regrouped from its own rows and sorted, and its pairs are emitted one by one; they
+    are counted with map-side combining.  No join pairs rows with each other: the
     work is the sum of the squared pruned list lengths, not of any group size.
     """
     items = normalized_tags(df, col, key)
     frequent = (items.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_items).select("tag"))
+    # Checkpointed, so that a join too large to broadcast can split a hot tag's rows.
+    ensure_checkpoint_dir(df.sparkSession)
+    frequent = frequent.checkpoint()
     kept = items.join(frequent, "tag", "left_semi")
     tags = kept.groupBy(key).agg(F.array_sort(F.collect_list("tag")).alias("tags"))
-    pairs = tags.select(F.explode(F.flatten(F.transform(
-        "tags",
-        lambda a, i: F.transform(F.slice("tags", i + 2, F.size("tags")),
-                                 lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")))
-    ))).alias("p"))
-    return (pairs.groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b"))
+    firsts = tags.select("tags", F.posexplode("tags").alias("at", "tag_a"))
+    pairs = firsts.select("tag_a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("tag_b"))
+    return (pairs.groupBy("tag_a", "tag_b")
             .agg(F.count(F.lit(1)).alias("n_items"))
             .where(F.col("n_items") >= min_items))

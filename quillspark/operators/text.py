@@ -26,6 +26,7 @@ from quillspark.functions.text import (
     token_count,
     word_tokens,
 )
+from quillspark.session import ensure_checkpoint_dir
 
 
 def tokenized(docs: DataFrame, id_col: str, text_col: str, coded: bool = False,
@@ -144,15 +145,20 @@ def tfidf(docs: DataFrame, id_col: str, text_col: str, vocab_size: int | None =
         df_ = top_terms(df_, vocab_size)
         scored = restrict_vocabulary(counts, df_)
     else:
-        # Whole vocabulary: a shuffle join on word; AQE broadcasts it when it is small at
-        # run time and splits hot words of the large side otherwise.
-        scored = counts.join(df_, "word")
+        # Whole vocabulary: a join on word.  Frequencies are checkpointed first, as Spark only
+        # splits a hot word's rows if neither side comes straight from an aggregation.
+        scored = counts.join(_settled(df_), "word")
     n_docs = corpus_size(docs)
     return scored.select(
         id_col, "word",
         tfidf_weight(term_frequency(scored, norm), F.col("num_docs"), n_docs).alias("tf_idf"))
 
 
+def _settled(table: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(table.sparkSession)
+    return table.checkpoint()
+
+
 def fetch_vocabulary(counts: DataFrame, k: int) -> list[tuple[str, int]]:
     """The top-``k`` terms with their document frequencies, fetched to the driver.
 
@@ -200,19 +206,16 @@ def group_top_terms(docs: DataFrame, group_col: str, text_col: str, k: int) -> D
 
     Returns ``(group, rank, word, tf_idf)``: each group's ``k`` highest-scoring terms, ties
     to the smaller term.  Term counts are aggregated per (group, word) with map-side
-    combining, so a group holding a large share of rows is pre-counted per task; the
-    per-group window then only sees that group's distinct terms, cut to ``k`` per task by
-    a partial window group limit before its shuffle.  N counts every group present,
-    including groups without tokens.
+    combining, and a group's total is counted apart from its words, so no step but the last
+    needs a group's rows together; that one gets ``k`` rows of each group from every task.
+    N counts every group present, including groups without tokens.
     """
     tok = docs.select(group_col, word_tokens(text_col).alias("tokens"))
-    counts = (explode_words(tok)
-              .groupBy(group_col, "word").agg(F.count(F.lit(1)).alias("n")))
-    df_ = document_frequency(counts)
+    counts = _settled(explode_words(tok).groupBy(group_col, "word").agg(F.count(F.lit(1)).alias("n")))
+    frequencies = _settled(document_frequency(counts))
+    totals = _settled(counts.groupBy(group_col).agg(F.sum("n").alias("total")))
     n_groups = docs.select(group_col).distinct().agg(F.count(F.lit(1))).scalar()
-    per_group = Window.partitionBy(group_col)
-    scored = (counts.join(df_, "word")
-              .withColumn("total", F.sum("n").over(per_group))
+    scored = (counts.join(totals, group_col).join(frequencies, "word")
               .withColumn("tf_idf", tfidf_weight(F.col("n") / F.col("total"),
                                                  F.col("num_docs"), n_groups)))
     order = Window.partitionBy(group_col).orderBy(F.col("tf_idf").desc(), F.col("word").asc())

@@ -30,13 +30,3 @@ def drop_redeliveries(df: DataFrame, key: str | Sequence[str], version: str) ->
     """Collapse re-delivered copies: one row per ``(key, version)``; corrections remain."""
     keys = [key] if isinstance(key, str) else list(key)
     return df.dropDuplicates(keys + [version])
-
-
-def merge_latest(current: DataFrame, batch: DataFrame, key: str, version: str) -> DataFrame:
-    """Upsert ``batch`` into ``current``: per key, the row with the greatest version wins.
-
-    An older version arriving late never replaces a newer one, and merging the same rows
-    again changes nothing, so the result does not depend on batch boundaries.
-    """
-    cols = current.columns
-    return latest_per_key(current.unionByName(batch.select(*cols)), key, version)

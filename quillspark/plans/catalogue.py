@@ -20,7 +20,7 @@ from quillspark.sources.artist_lines import (
     parse_lines,
     validate_lines,
 )
-from quillspark.sources.catalog import create_table, load_append, load_overwrite
+from quillspark.sources.catalog import create_table, load_append, load_overwrite, new_name
 
 TAGS = "tags_lastfm"
 LOAD_SCHEMA = T.StructType([T.StructField("line_id", T.LongType())] + list(ARTIST_SCHEMA))
@@ -39,11 +39,11 @@ def _lines(spark, data_dir) -> DataFrame:
 
 def artist_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse load of the raw files: declare the table, parse every line, append."""
-    table = create_table(spark, "artist_load", LOAD_SCHEMA, new_work_dir(spark, "artist-load"),
-                         replace=True)
-    load_append(parse_lines(_lines(spark, data_dir)), "artist_load")
-    spark.catalog.refreshTable("artist_load")
-    return table.sparkSession.table("artist_load")
+    name = new_name("artist_load")
+    table = create_table(spark, name, LOAD_SCHEMA, new_work_dir(spark, "artist-load"))
+    load_append(parse_lines(_lines(spark, data_dir)), name)
+    spark.catalog.refreshTable(name)
+    return table.sparkSession.table(name)
 
 
 def artist_csv_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,21 +57,20 @@ def artist_csv_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     staged_path = root + "/staged"
     checked.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    create_table(spark, "artist_catalogue_checked", LOAD_SCHEMA, root + "/catalogue",
-                 replace=True)
-    create_table(spark, "artist_quarantine", QUARANTINE_SCHEMA, root + "/quarantine",
-                 replace=True)
+    catalogue, quarantine = new_name("artist_catalogue"), new_name("artist_quarantine")
+    create_table(spark, catalogue, LOAD_SCHEMA, root + "/catalogue")
+    create_table(spark, quarantine, QUARANTINE_SCHEMA, root + "/quarantine")
     load_append(staged.where("status = 'loaded'").select("line_id", *ARTIST_COLUMNS),
-                "artist_catalogue_checked")
+                catalogue)
     load_append(staged.where("status = 'rejected'")
                 .select("line_id", "file_name", F.col("_line").alias("line"), "reason"),
-                "artist_quarantine")
-    for t in ("artist_catalogue_checked", "artist_quarantine"):
+                quarantine)
+    for t in (catalogue, quarantine):
         spark.catalog.refreshTable(t)
-    loaded = spark.table("artist_catalogue_checked").select(
+    loaded = spark.table(catalogue).select(
         "line_id", F.lit("loaded").alias("status"), F.lit(None).cast("string").alias("reason"),
         *ARTIST_COLUMNS)
-    rejected = spark.table("artist_quarantine").select(
+    rejected = spark.table(quarantine).select(
         "line_id", F.lit("rejected").alias("status"), "reason",
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in ARTIST_SCHEMA])
     return loaded.unionByName(rejected)
@@ -79,22 +78,24 @@ def artist_csv_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_catalogue_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the catalogue into a fresh table, then append the same batch again."""
-    create_table(spark, "artist_catalogue", ARTIST_SCHEMA,
-                 new_work_dir(spark, "artist-catalogue"), replace=True)
-    load_append(_artists(spark, data_dir), "artist_catalogue")
-    load_append(_artists(spark, data_dir), "artist_catalogue")
-    spark.catalog.refreshTable("artist_catalogue")
-    return spark.table("artist_catalogue")
+    name = new_name("artist_catalogue")
+    create_table(spark, name, ARTIST_SCHEMA,
+                 new_work_dir(spark, "artist-catalogue"))
+    load_append(_artists(spark, data_dir), name)
+    load_append(_artists(spark, data_dir), name)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 def artist_catalogue_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the catalogue from the raw files, then replace its content with ``artists``."""
-    create_table(spark, "artist_catalogue_replaced", ARTIST_SCHEMA,
-                 new_work_dir(spark, "artist-catalogue"), replace=True)
+    name = new_name("artist_catalogue")
+    create_table(spark, name, ARTIST_SCHEMA,
+                 new_work_dir(spark, "artist-catalogue"))
     load_append(parse_lines(_lines(spark, data_dir)).select(*ARTIST_COLUMNS),
-                "artist_catalogue_replaced")
-    load_overwrite(spark, _artists(spark, data_dir), "artist_catalogue_replaced")
-    return spark.table("artist_catalogue_replaced")
+                name)
+    load_overwrite(spark, _artists(spark, data_dir), name)
+    return spark.table(name)
 
 
 def catalogue_drop_empty_rows(spark: SparkSession, data_dir: str) -> DataFrame:

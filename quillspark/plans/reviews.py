@@ -15,9 +15,10 @@ from quillspark.functions.dates import utc_date
 from quillspark.functions.text import word_tokens
 from quillspark.operators import text as tx
 from quillspark.operators.ids import with_file_row_ids
-from quillspark.operators.relational import spread
+from quillspark.operators.merge import BucketedMergeTable
 from quillspark.operators.versions import drop_redeliveries, latest_per_key
 from quillspark.session import new_work_dir, read_table, table_path
+from quillspark.sources.catalog import new_name
 from quillspark.sources.files import read_csv, write_csv
 
 REVIEW_COLUMNS = ["review_id", "hotel_id", "rating", "review", "posted_at", "ingested_at"]
@@ -156,14 +157,19 @@ def review_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into a review table keyed by review_id, keeping the latest version."""
-    from quillspark.operators.merge import BucketedMergeTable
-
-    location = new_work_dir(spark, "review-table")
-    table = BucketedMergeTable.create(
-        spark, "reviews_current", read_table(spark, data_dir, "reviews").schema,
-        location, key="review_id", version="ingested_at")
-    table.merge(read_table(spark, data_dir, "reviews").select(*REVIEW_COLUMNS))
+    """Merge the feed into a review table keyed by review_id, keeping the latest version.
+
+    The feed comes in two deliveries, split at the middle of its arrival times: the second
+    inserts new reviews and updates those that the table holds by then.
+    """
+    feed = read_table(spark, data_dir, "reviews").select(*REVIEW_COLUMNS)
+    table = BucketedMergeTable.create(spark, new_name("reviews_current"), feed.schema,
+                                      new_work_dir(spark, "review-table"), key="review_id", version="ingested_at")
+    first, last = feed.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    if first is not None:
+        middle = F.lit(first + (last - first) / 2)
+        table.merge(feed.where(F.col("ingested_at") <= middle))
+        table.merge(feed.where(F.col("ingested_at") > middle))
     return table.read().select(*REVIEW_COLUMNS)
 
 
@@ -206,7 +212,7 @@ def hotel_monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The specified TF-IDF over the multilingual ``documents`` table (one row per doc_id)."""
-    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return tx.tfidf(docs, "doc_id", "text", VOCAB_SIZE)
 
 

@@ -13,18 +13,24 @@ from pyspark.sql import types as T
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType, location: str,
-                 fmt: str = "parquet", replace: bool = False,
+                 fmt: str = "parquet",
                  partition_by: list[str] | None = None) -> DataFrame:
-    """Declare a typed table at ``location``; returns it (empty if the folder is new)."""
-    if replace:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Declare a typed table at ``location``; returns it (empty if the folder is new).
+
+    An existing table of that name fails the call: it may be somebody else's.
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt}{parts} "
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt}{parts} "
               f"LOCATION '{location}'")
     return spark.table(name)
 
 
+def new_name(label: str) -> str:
+    """A table name that no other run uses."""
+    return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
 def list_tables(spark: SparkSession) -> list[str]:
     """Names of the tables in the current database."""
     return [t.name for t in spark.catalog.listTables()]
