@@ -26,15 +26,15 @@ from quillspark.operators.text import explode_words
 from quillspark.session import path_exists
 from quillspark.sources.artist_lines import ARTIST_COLUMNS, validate_lines
 
-# Rows whose key is NULL are heartbeats: they carry only event time, move watermarks
-# forward (closing windows when a feed goes quiet) and are dropped before any output.
-HEARTBEAT_NOTE = "heartbeat rows have a NULL key"
-
 
 def read_feed(spark: SparkSession, folder: str, schema: T.StructType,
               max_files: int | None = None) -> DataFrame:
-    """Stream of the Parquet files landing in ``folder``, oldest first."""
-    reader = spark.readStream.schema(schema)
+    """Stream of the Parquet files landing in ``folder``, oldest first.
+
+    No file is too old to be read: by default Spark skips files modified a week before the
+    newest one it has seen.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
@@ -59,17 +59,18 @@ def run(query: StreamingQuery, wait: bool = True) -> StreamingQuery:
 
 
 def dedup_reviews(feed: DataFrame, sink: str, checkpoint: str,
-                  processing_time: str | None = None, max_lag: str = "1 day") -> StreamingQuery:
+                  processing_time: str | None = None, max_lag: str | None = None) -> StreamingQuery:
     """Append each delivered review row once to a Parquet folder.
 
-    Re-deliveries repeat ``(review_id, ingested_at)``; in a feed ordered by arrival they
-    arrive within ``max_lag`` of each other, so the de-duplication state holds only that
-    window of keys.  The file sink and the checkpoint make the output exactly-once across
-    restarts.
+    Re-deliveries repeat ``(review_id, ingested_at)``.  All keys seen are remembered, which is
+    exact for any order of arrival; with ``max_lag`` those older than that behind the newest
+    row are forgotten and rows that late are dropped.  The file sink and the checkpoint make
+    the output exactly-once across restarts.
     """
-    out = (feed.where(F.col("review_id").isNotNull())
-           .withWatermark("ingested_at", max_lag)
-           .dropDuplicates(["review_id", "ingested_at"]))
+    rows = feed.where(F.col("review_id").isNotNull())
+    if max_lag:
+        rows = rows.withWatermark("ingested_at", max_lag)
+    out = rows.dropDuplicates(["review_id", "ingested_at"])
     return _start(out.writeStream.format("parquet").option("path", sink).outputMode("append"),
                   checkpoint, processing_time)
 
@@ -170,20 +171,26 @@ def score_quotes(feed: DataFrame, spec: LinearModelSpec, sink: str, checkpoint:
                   .outputMode("append"), checkpoint, processing_time)
 
 
+def batch_schema(schema: T.StructType) -> T.StructType:
+    """``schema`` with the batch that a row came in, by which stream tables are partitioned."""
+    return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+
+
 def load_artist_files(lines: DataFrame, catalogue: str, quarantine: str, checkpoint: str,
                       processing_time: str | None = None) -> StreamingQuery:
-    """Validate arriving catalogue lines; loaded rows and rejected lines go to two folders.
+    """Validate arriving catalogue lines and add them to two tables: loaded and rejected rows.
 
-    Each micro-batch is written under its own ``batch_id=`` folder with overwrite, so a
-    batch replayed after a failure replaces its own output instead of adding to it.
+    Both tables are partitioned by ``batch_id`` (:func:`batch_schema`).  A batch replayed after
+    a failure replaces its own partition instead of adding to it.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = validate_lines(batch, keep=("line_id", "file_name")).persist()
-        (checked.where("status = 'loaded'").select("line_id", *ARTIST_COLUMNS)
-         .write.mode("overwrite").parquet(f"{catalogue}/batch_id={batch_id}"))
-        (checked.where("status = 'rejected'")
-         .select("line_id", "file_name", F.col("_line").alias("line"), "reason")
-         .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
+        number = F.lit(batch_id).cast("long").alias("batch_id")
+        loaded = checked.where("status = 'loaded'").select("line_id", *ARTIST_COLUMNS, number)
+        rejected = checked.where("status = 'rejected'").select(
+            "line_id", "file_name", F.col("_line").alias("line"), "reason", number)
+        for rows, table in ((loaded, catalogue), (rejected, quarantine)):
+            rows.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
         checked.unpersist()
 
     return _start(lines.writeStream.foreachBatch(write), checkpoint, processing_time)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from quillspark.operators import text as tx
 from quillspark.operators.versions import latest_per_key
-from quillspark.session import path_exists
+from quillspark.session import path_exists, remove
 
 
 class IncrementalTfidf:
@@ -36,6 +36,7 @@ class IncrementalTfidf:
         self.spark, self.root = spark, root.rstrip("/")
         self.id, self.text, self.version = id_col, text_col, version_col
         self.buckets, self.vocab_size = buckets, vocab_size
+        self._staged: list[str] = []  # by this object
 
     # -- schemas and tables ------------------------------------------------------------
 
@@ -60,18 +61,27 @@ class IncrementalTfidf:
         path = f"{self.root}/{name}"
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], self._schema(name))
-        return self.spark.read.schema(self._schema(name)).parquet(path)
+        schema = self._schema(name)
+        return self.spark.read.schema(schema).parquet(path).where(F.col(schema.names[0]).isNotNull())
 
     def _bucket(self, *cols) -> Column:
         return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(self.buckets)).cast("int")
 
-    def _replace_buckets(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        """Stage ``rows`` (complete content of the buckets they cover), then overwrite
-        exactly those bucket folders."""
+    def _replace_buckets(self, name: str, rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        """Replace the ``touched`` buckets by ``rows``, their complete new content.
+
+        Each bucket also gets a row of NULLs, so that one which has become empty is replaced
+        too.  The staged copy is whole before any folder changes, and a replayed batch takes it
+        as it is: a stop in the middle loses nothing.
+        """
         staging = f"{self.root}/_staging/{name}/batch={batch_id}"
         schema = self._schema(name)
-        (rows.select(*schema.names).repartition(self.buckets, "bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(staging))
+        if not path_exists(self.spark, f"{staging}/_SUCCESS"):
+            marks = touched.select(*[F.col(f.name) if f.name == "bucket" else F.lit(None).cast(f.dataType).alias(f.name)
+                                     for f in schema.fields])
+            (rows.select(*schema.names).unionByName(marks).repartition(self.buckets, "bucket")
+             .write.mode("overwrite").partitionBy("bucket").parquet(staging))
+            self._staged.append(staging)
         (self.spark.read.schema(schema).parquet(staging).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
          .parquet(f"{self.root}/{name}"))
@@ -102,6 +112,9 @@ class IncrementalTfidf:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the state up to date with one batch of rows (idempotent per batch id)."""
+        for old in [p for p in self._staged if not p.endswith(f"/batch={batch_id}")]:
+            remove(self.spark, old)  # its batch is complete
+            self._staged.remove(old)
         path = f"{self.root}/deltas/batch_id={batch_id}"
         if not path_exists(self.spark, f"{path}/complete"):
             self._write_delta(batch, path)
@@ -113,7 +126,7 @@ class IncrementalTfidf:
         kept = (self._table("terms").join(F.broadcast(touched), "bucket", "left_semi")
                 .join(docs.select(self.id), self.id, "left_anti"))
         self._replace_buckets("terms", kept.unionByName(new_terms.select(*kept.columns)),
-                              batch_id)
+                              touched, batch_id)
 
         delta = delta.withColumn("bucket", self._bucket("word"))
         wtouched = delta.select("bucket").distinct()
@@ -129,13 +142,13 @@ class IncrementalTfidf:
             F.when(apply_d, F.lit(batch_id).cast("long")).otherwise(F.col("last_batch"))
             .alias("last_batch"),
             "bucket").where(F.col("num_docs") > 0)
-        self._replace_buckets("dfreq", updated, batch_id)
+        self._replace_buckets("dfreq", updated, wtouched, batch_id)
 
         vtouched = docs.select("bucket").distinct()
         vcur = self._table("versions").join(F.broadcast(vtouched), "bucket", "left_semi")
         vnew = latest_per_key(vcur.unionByName(docs.select(self.id, self.version, "bucket")),
                               self.id, self.version)
-        self._replace_buckets("versions", vnew, batch_id)
+        self._replace_buckets("versions", vnew, vtouched, batch_id)
 
     # -- results -----------------------------------------------------------------------
 

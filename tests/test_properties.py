@@ -38,19 +38,17 @@ def test_ordered_split_is_exact_with_a_hot_key(spark, parts):
     assert max(val) <= min(train)
 
 
-def test_ordered_split_uses_several_buckets(spark, monkeypatch):
+@pytest.mark.parametrize("parts", [1, 6])
+def test_ordered_split_narrows_to_the_boundary(spark, monkeypatch, parts):
     from quillspark.ml import split as sp
-    monkeypatch.setattr(sp, "KEYS_PER_BUCKET", 7)
-    df = spark.createDataFrame([(k % 97,) for k in range(500)], "k long")
-    s = ordered_split(df, ["k"], 0.3)
-    assert s.agg(F.sum("n_val")).first()[0] == 150
-    got = {r.k: r.n_val for r in s.collect()}
-    counts = {k: sum(1 for j in range(500) if j % 97 == k) for k in range(97)}
-    left = 150
-    for key in sorted(counts):
-        take = min(left, counts[key])
-        assert got[key] == take
-        left -= take
+    monkeypatch.setattr(sp, "RANGES", 3)
+    monkeypatch.setattr(sp, "FEW", 4)
+    keys = [(k % 97, k % 3) for k in range(500)] + [(29, 1)] * 200
+    df = spark.createDataFrame(keys, "k long, j long").repartition(parts)
+    for share in (0, 0.3, 0.5, 0.999, 1):
+        got = {(r.k, r.j): r.n_val for r in ordered_split(df, ["k", "j"], share).collect()}
+        first = sorted(keys)[:math.floor(share * len(keys))]
+        assert got == {key: first.count(key) for key in set(keys)}
 
 
 def test_shuffled_split_sizes(spark, sf001):
@@ -247,10 +245,8 @@ def test_rating_model_quality_on_a_large_corpus(spark, data_root):
 
 
 @pytest.mark.parametrize("parts", [1, 4])
-def test_ordered_row_ids_number_rows_exactly(spark, monkeypatch, parts):
-    from quillspark.ml import split as sp
+def test_ordered_row_ids_number_rows_exactly(spark, parts):
     from quillspark.ml.split import ordered_row_ids
-    monkeypatch.setattr(sp, "KEYS_PER_BUCKET", 5)
     # Key 7 holds a third of the rows; two rows share key 3 but differ in their text.
     rows = [(k, f"r{k}") for k in range(30)] + [(7, "r7")] * 15 + [(3, "other")]
     df = spark.createDataFrame(rows, "k long, t string").repartition(parts)
@@ -260,9 +256,40 @@ def test_ordered_row_ids_number_rows_exactly(spark, monkeypatch, parts):
     assert ordered == sorted(rows)
 
 
-def test_row_ids_fall_back_to_a_checkpoint_for_many_files(spark, sf001, monkeypatch):
-    from quillspark.operators import ids
-    monkeypatch.setattr(ids, "MAX_BROADCAST_FILES", 0)
-    df = ids.with_file_row_ids(spark.read.parquet(f"{sf001}/reviews.parquet"))
-    assert df.count() == df.select("row_id").distinct().count()
-    assert df.join(df.select("row_id"), "row_id").count() == df.count()
+def test_r2_is_null_for_equal_labels(spark):
+    rows = spark.createDataFrame([(1234.56, float(k), 1) for k in range(7)], "y double, x double, n long")
+    assert lin.r2_scores(rows, "y", {"m": F.col("x")}, "n") == (7, {"m": None})
+    assert lin.r2_history(rows, ["x"], "y", {100: np.array([1.0, 0.0])}, "n") == [(100, None)]
+
+
+def test_r2_of_nearly_equal_labels(spark):
+    rows = spark.createDataFrame([(1e9 + k, 1e9 + k + 0.5) for k in range(10)], "y double, p double")
+    assert lin.r2_scores(rows, "y", {"m": F.col("p")})[1]["m"] == pytest.approx(1 - 2.5 / 82.5)
+
+
+@pytest.mark.parametrize("wide", [2, 13])
+def test_rows_with_a_missing_value_are_left_out_whole(spark, wide):
+    full = [tuple(float(i * j % 7) for j in range(wide + 1)) for i in range(30)]
+    holes = [tuple(None if j == k else 1.0 for j in range(wide + 1)) for k in range(wide + 1)]
+    names = [f"c{j}" for j in range(wide + 1)]
+    schema = ", ".join(f"{n} double" for n in names)
+    m = [lin.moments(spark.createDataFrame(rows, schema), names[:-1], names[-1]) for rows in (full, full + holes)]
+    assert np.allclose(m[0].G, m[1].G) and np.allclose(m[0].c, m[1].c) and m[0].n == m[1].n == 30
+
+
+def test_vectors_of_mixed_sizes_fail_the_fit(spark):
+    from pyspark.ml.linalg import Vectors
+    rows = spark.createDataFrame([(Vectors.dense([1.0, 2.0]), 1.0), (Vectors.dense([1.0]), 1.0)], ["features", "label"])
+    with pytest.raises(ValueError, match="1 to 2 values"):
+        GDRegressor().fit(rows)
+
+
+def test_lengths_of_missing_text_with_ansi_mode_off(spark):
+    from quillspark.functions.text import distinct_term_count, token_count
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        row = spark.createDataFrame([(None,)], "t array<string>").select(token_count("t"), distinct_term_count("t")).first()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert tuple(row) == (0, 0)

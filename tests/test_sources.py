@@ -106,7 +106,7 @@ def test_catalogue_line_parsing(spark):
 def test_tables_append_and_replace_atomically(spark):
     d = _dir()
     df = spark.createDataFrame([(1, "a")], "foo int, bar string")
-    catalog.create_table(spark, "pokes", df.schema, f"{d}/pokes", replace=True)
+    catalog.create_table(spark, "pokes", df.schema, f"{d}/pokes")
     assert "pokes" in catalog.list_tables(spark)
     catalog.load_append(df, "pokes")
     catalog.load_append(df, "pokes")
