@@ -185,12 +185,12 @@ def load_artist_files(lines: DataFrame, catalogue: str, quarantine: str, checkpo
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = validate_lines(batch, keep=("line_id", "file_name")).persist()
-        number = F.lit(batch_id).cast("long").alias("batch_id")
-        loaded = checked.where("status = 'loaded'").select("line_id", *ARTIST_COLUMNS, number)
+        loaded = checked.where("status = 'loaded'").select("line_id", *ARTIST_COLUMNS)
         rejected = checked.where("status = 'rejected'").select(
-            "line_id", "file_name", F.col("_line").alias("line"), "reason", number)
+            "line_id", "file_name", F.col("_line").alias("line"), "reason")
         for rows, table in ((loaded, catalogue), (rejected, quarantine)):
-            rows.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+            batch.sparkSession.sql(f"INSERT OVERWRITE {table} PARTITION (batch_id={batch_id}) SELECT * FROM {{rows}}",
+                                   rows=rows)
         checked.unpersist()
 
     return _start(lines.writeStream.foreachBatch(write), checkpoint, processing_time)
