@@ -26,7 +26,7 @@ BUCKETS = 1 << 18
 HEADS = (4, 5)
 THRESHOLD = 0.3
 # Labelled rows that training takes at most, and the longest text (characters) among them.
-MOST_ROWS = 16_000
+MOST_ROWS = 8000
 LONGEST = 50_000
 # Likelihood ratio from which a feature may count: about one chance hit in a hundred thousand.
 TELLING = 20.0
@@ -87,6 +87,12 @@ def _document_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0.0], np.cumsum(values)])[bounds])
 
 
+def _features_only(texts: pa.Array) -> Sentences:
+    """What training keeps of its texts: they all stay in memory."""
+    s = sentences(texts)
+    return s._replace(features=s.features.astype(np.int32), starts=None, ends=None, data=None, limits=None)
+
+
 def _telling(batches: list[tuple[Sentences, np.ndarray]]) -> np.ndarray:
     """Log-odds of the features found in toxic documents far more often than chance would put
     them there (by a likelihood ratio test), 0 for all others."""
@@ -109,7 +115,7 @@ def _telling(batches: list[tuple[Sentences, np.ndarray]]) -> np.ndarray:
 def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 8, batch: int = 256, rate: float = 0.1) -> Model:
     """Fit by stochastic descent with a step size for each weight (Adagrad)."""
     order = np.random.default_rng(0).permutation(len(texts))
-    batches = [(sentences(texts.take(pa.array(rows))), toxic[rows])
+    batches = [(_features_only(texts.take(pa.array(rows))), toxic[rows])
                for rows in np.array_split(order, max(1, len(order) // batch)) if len(rows)]
     weights, bias = _telling(batches), -9.0
     telling = weights > 0
