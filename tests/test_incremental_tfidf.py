@@ -23,6 +23,7 @@ BATCHES = [
     [(2, "bad hotel. Update: rude staff", _t(2)), (4, None, _t(2)), (5, "", _t(2))],
     [(2, "an old version", _t(1)), (3, "view view", _t(0)), (6, "Good good staff", _t(3))],
     [(1, "fine", _t(4)), (4, "finally some text", _t(4))],
+    [(1, None, _t(5)), (2, "", _t(5)), (3, None, _t(5))],
 ]
 
 

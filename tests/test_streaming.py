@@ -92,3 +92,12 @@ def test_utc_days_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert r.d == r2.d and r.c == r2.c
+
+
+def test_a_first_delivery_that_comes_days_late_is_kept(spark):
+    landing, sink, ckpt, _ = _dirs()
+    late = (9, 10, 5, "late", _t(0), _t(1))
+    for wave in ([(8, 10, 5, "on time", _t(40), _t(40))], [(7, 10, 5, "next", _t(41), _t(41))], [late, late]):
+        _land(spark, wave, landing, "w")
+        feeds.run(feeds.dedup_reviews(feeds.read_feed(spark, landing, SCHEMA), sink, ckpt))
+    assert sorted(r.review_id for r in spark.read.parquet(sink).collect()) == [7, 8, 9]
