@@ -29,7 +29,7 @@ from quillspark.llm.words import slices, utf8
 from quillspark.session import read_table
 
 BUCKETS = 1 << 16
-# Labelled texts to learn from at most, and their greatest length (characters).
+# Labelled texts to learn from (about so many, chosen by hash), and their greatest length.
 MOST_ROWS, LONGEST = 8000, 50_000
 TEXT_BYTES = 4 << 20
 # Rows that a host's domain, and a domain's whole table, count for in its mixture.
@@ -56,8 +56,10 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def learn(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-frequency of each trigram in each, from columns text and lang."""
-    rows = (docs.where(f"lang IS NOT NULL AND length(text) BETWEEN 1 AND {LONGEST}").select("text", "lang")
-            .orderBy(F.xxhash64("text")).limit(MOST_ROWS).toArrow())
+    labelled = docs.where("lang IS NOT NULL")
+    one_in = F.lit(max(1, labelled.count() // MOST_ROWS))
+    rows = (labelled.where(f"length(text) BETWEEN 1 AND {LONGEST}").where(F.pmod(F.xxhash64("text"), one_in) == 0)
+            .select("text", "lang").toArrow())
     lang = np.array(rows["lang"].to_pylist(), object)
     names = sorted(set(lang))
     table = np.zeros((len(names), BUCKETS + 1), np.float32)
