@@ -102,8 +102,17 @@ class Vocabulary(NamedTuple):
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(HEAD).toArrow()
-    word, n = top["word"].to_numpy(), top["n"].to_numpy()
+    # The lowest count from which at most HEAD words remain, to a sixteenth of a power of two.
+    level = F.floor(16 * F.log2("n"))
+    lowest, held = 0, 0
+    for at, words_ in sorted(map(tuple, counts.groupBy(level).count().collect()), reverse=True):
+        held += words_
+        if held > HEAD:
+            lowest = at + 1
+            break
+    top = counts.where((level >= lowest) | (F.col("word") == F.lit(int(END)))).toArrow()
+    order = np.lexsort((top["word"].to_numpy(), -top["n"].to_numpy()))
+    word, n = top["word"].to_numpy()[order], top["n"].to_numpy()[order]
     own = (np.cumsum(word != END) <= SYMBOLS - 2) & (word != END)
     symbol = np.where(own, np.cumsum(own) + END_SYMBOL, RARE)
     named = own | (word == END)
