@@ -87,3 +87,10 @@ def save_ranges(spark: SparkSession, ranges: dict[str, tuple[float, float]], fol
     rows = [(name, float(lo), float(hi)) for name, (lo, hi) in ranges.items()]
     spark.createDataFrame(rows, "feature string, min double, max double") \
         .coalesce(1).write.csv(f"{folder}/ranges", header=True)
+
+
+def load_ranges(spark: SparkSession, folder: str) -> dict[str, tuple[float, float]]:
+    """Read back the training ranges written by :func:`save_ranges`."""
+    rows = (spark.read.schema("feature string, min double, max double").option("header", True)
+            .option("mode", "FAILFAST").csv(f"{folder}/ranges").collect())
+    return {r.feature: (r.min, r.max) for r in rows}

@@ -147,14 +147,15 @@ def tfidf(docs: DataFrame, id_col: str, text_col: str, vocab_size: int | None =
     else:
         # Whole vocabulary: a join on word.  Frequencies are checkpointed first, as Spark only
         # splits a hot word's rows if neither side comes straight from an aggregation.
-        scored = counts.join(_settled(df_), "word")
+        scored = counts.join(settled(df_), "word")
     n_docs = corpus_size(docs)
     return scored.select(
         id_col, "word",
         tfidf_weight(term_frequency(scored, norm), F.col("num_docs"), n_docs).alias("tf_idf"))
 
 
-def _settled(table: DataFrame) -> DataFrame:
+def settled(table: DataFrame) -> DataFrame:
+    """``table`` checkpointed in the shared work folder, for use in several places."""
     ensure_checkpoint_dir(table.sparkSession)
     return table.checkpoint()
 
@@ -211,9 +212,9 @@ def group_top_terms(docs: DataFrame, group_col: str, text_col: str, k: int) -> D
     N counts every group present, including groups without tokens.
     """
     tok = docs.select(group_col, word_tokens(text_col).alias("tokens"))
-    counts = _settled(explode_words(tok).groupBy(group_col, "word").agg(F.count(F.lit(1)).alias("n")))
-    frequencies = _settled(document_frequency(counts))
-    totals = _settled(counts.groupBy(group_col).agg(F.sum("n").alias("total")))
+    counts = settled(explode_words(tok).groupBy(group_col, "word").agg(F.count(F.lit(1)).alias("n")))
+    frequencies = settled(document_frequency(counts))
+    totals = settled(counts.groupBy(group_col).agg(F.sum("n").alias("total")))
     n_groups = docs.select(group_col).distinct().agg(F.count(F.lit(1))).scalar()
     scored = (counts.join(totals, group_col).join(frequencies, "word")
               .withColumn("tf_idf", tfidf_weight(F.col("n") / F.col("total"),

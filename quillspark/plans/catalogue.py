@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quillspark.functions.tags import split_tags, trim_blanks
+from quillspark.ml.split import ordered_row_ids
 from quillspark.operators import relational as rel
 from quillspark.operators import tags as tg
 from quillspark.session import new_work_dir, read_table
@@ -149,6 +151,46 @@ def tag_pair_counts(spark: SparkSession, data_dir: str, min_artists: int = 5) ->
     return c.select("tag_a", "tag_b", F.col("n_items").alias("n_artists"))
 
 
+def tag_pair_lift(spark: SparkSession, data_dir: str, min_artists: int = 5) -> DataFrame:
+    """Tag pairs ranked by lift: how many times more artists carry both tags than would if the
+    two had nothing to do with each other.
+
+    The rank of a lift is the position of its first pair in the sorted order, so no task sees
+    all pairs.
+    """
+    artists = _artists(spark, data_dir)
+    tagged = tg.normalized_tags(artists, TAGS, "mbid")
+    carried = tagged.groupBy("tag").agg(F.count("*").alias("n"))
+    total = tagged.select("mbid").distinct().agg(F.count("*")).scalar()
+    pairs = (tg.tag_pair_counts(artists, TAGS, "mbid", min_items=min_artists)
+             .join(carried.select(F.col("tag").alias("tag_a"), F.col("n").alias("n_a")), "tag_a")
+             .join(carried.select(F.col("tag").alias("tag_b"), F.col("n").alias("n_b")), "tag_b")
+             .select("tag_a", "tag_b", F.col("n_items").alias("n_artists"),
+                     (F.col("n_items") * total / (F.col("n_a") * F.col("n_b"))).alias("lift")))
+    numbered = ordered_row_ids(pairs.withColumn("order", -F.col("lift")), ["order"], "place")
+    ranks = numbered.groupBy("lift").agg(F.min("place").alias("rank"))
+    return numbered.join(ranks, "lift").select("tag_a", "tag_b", "n_artists", "lift", "rank")
+
+
+def artist_source_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean record per artist from both sources, and whether they agree on it."""
+    def pieces(*columns: str) -> F.Column:
+        lists = [F.coalesce(F.transform(split_tags(c), lambda p: trim_blanks(p)), F.array().cast("array<string>"))
+                 for c in columns]
+        return F.array_sort(F.array_distinct(F.filter(F.concat(*lists), lambda p: p != "")))
+
+    one, other = pieces("country_mb"), pieces("country_lastfm")
+    return _artists(spark, data_dir).dropDuplicates(["mbid"]).select(
+        "mbid", F.col("artist_mb").alias("name"),
+        (F.lower(trim_blanks("artist_mb")) == F.lower(trim_blanks("artist_lastfm"))).alias("name_agrees"),
+        pieces("country_mb", "country_lastfm").alias("countries"),
+        F.when((F.size(one) > 0) & (F.size(other) > 0), F.arrays_overlap(one, other)).alias("country_agrees"),
+        F.array_sort(F.array_distinct(F.transform(pieces("tags_mb", "tags_lastfm"), lambda t: F.lower(t)))).alias("tags"),
+        F.col("listeners_lastfm").alias("listeners"), F.col("scrobbles_lastfm").alias("scrobbles"),
+        F.when(F.col("ambiguous_artist") == "TRUE", True).when(F.col("ambiguous_artist") == "FALSE", False)
+        .alias("ambiguous"))
+
+
 def catalogue_column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smallest and largest listener and play counts."""
     return rel.column_ranges(_artists(spark, data_dir),
@@ -225,6 +267,13 @@ SELECT x.tag AS tag_a, y.tag AS tag_b, count(*) AS n_artists
 FROM {_NORM} x JOIN {_NORM} y ON x.mbid = y.mbid AND x.tag < y.tag
 GROUP BY x.tag, y.tag HAVING count(*) >= 5"""
 
+TAG_PAIR_LIFT_SQL = f"""
+WITH t AS (SELECT * FROM {_NORM}), n AS (SELECT tag, count(*) AS n FROM t GROUP BY tag),
+p AS ({TAG_PAIR_COUNTS_SQL}),
+l AS (SELECT p.*, n_artists * (SELECT count(DISTINCT mbid) FROM t) / (a.n * b.n) AS lift
+      FROM p JOIN n a ON a.tag = tag_a JOIN n b ON b.tag = tag_b)
+SELECT *, rank() OVER (ORDER BY lift DESC) AS rank FROM l"""
+
 TOP_ARTISTS_PER_TOP_TAG_SQL = f"""
 WITH counts AS (SELECT piece AS tag, count(*) AS cnt FROM {_PIECES} WHERE piece <> '' GROUP BY piece),
 top AS (SELECT tag, CAST(row_number() OVER (ORDER BY cnt DESC, tag) AS INTEGER) AS tag_rank

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quillspark.functions.hashing import md5_prefix_key
 from quillspark.ml import linear as lin
-from quillspark.ml.features import features_and_label
+from quillspark.ml.features import assemble, features_and_label
 from quillspark.ml.estimator import ArrayToVector, GDRegressionModel, GDRegressor
 from quillspark.ml.scaling import fit_ranges, min_max_scale, scaled
 from quillspark.ml.split import expand_split, ordered_split
@@ -21,6 +21,7 @@ from quillspark.ml.store import (
     LinearModelSpec,
     load_model_csv,
     load_model_row,
+    load_ranges,
     save_model_csv,
     save_ranges,
 )
@@ -125,6 +126,22 @@ def insurance_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return _coef_rows(spark, fit.weights, fit.bias, FEATURES, "value")
 
 
+def charges_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the charges model from a policy file, then score a quote file with the saved
+    model; returns the predictions as written."""
+    root = new_work_dir(spark, "charges-refresh")
+    write_csv(read_table(spark, data_dir, "insurance").select("policy_id", *FEATURES, LABEL), f"{root}/policies")
+    write_csv(read_table(spark, data_dir, "quotes").select("quote_id", *FEATURES), f"{root}/quotes")
+    train_entry(spark, f"{root}/policies", f"{root}/model")
+    weights, bias = load_model_csv(spark, f"{root}/model", len(FEATURES))
+    ranges = load_ranges(spark, f"{root}/model")
+    low, high = ([ranges.get(f, (None, None))[k] for f in FEATURES] for k in (0, 1))
+    quotes = read_numeric_csv(spark, f"{root}/quotes", ["quote_id", *FEATURES])
+    preds = score_quotes(quotes.withColumn("quote_id", F.col("quote_id").cast("long")),
+                         LinearModelSpec(FEATURES, weights, bias, low, high))
+    return _write_and_reread(spark, preds, "quote-predictions")
+
+
 def insurance_validation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation R² after every 100 descent updates of the charges training."""
     _, _, history = train_charges(read_table(spark, data_dir, "insurance"))
@@ -281,6 +298,13 @@ def valid_points(points: DataFrame) -> DataFrame:
     return points.where(lin.valid_array("features", POINT_DIM) & F.col("targets").isNotNull())
 
 
+def points_assembled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features and label of every valid point in one vector, as the regressor reads them."""
+    points = vectorizer().transform(_points(spark, data_dir))
+    joined, _ = assemble(points, ["fvec", "targets"], "res")
+    return joined.where("res IS NOT NULL AND targets IS NOT NULL").select("point_id", "res")
+
+
 def points_mse_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean-squared-error gradient of the stored points model over all valid points."""
     spec = load_model_row(_models(spark, data_dir), POINTS_MODEL)
@@ -374,7 +398,8 @@ def review_rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     from quillspark.plans.reviews import VOCAB_SIZE, current_reviews
 
     docs = current_reviews(spark, data_dir, cols=("review_id", "rating", "review"))
-    counts = tx.term_counts(tx.tokenized(docs, "review_id", "review"), "review_id")
+    # Both the vocabulary and the scores come from these counts: texts are tokenised once.
+    counts = tx.settled(tx.term_counts(tx.tokenized(docs, "review_id", "review"), "review_id"))
     vocab = tx.fetch_vocabulary(counts, VOCAB_SIZE)
     terms = [w for w, _ in vocab]
     scores = tx.score_with_vocabulary(counts, "review_id", vocab, tx.corpus_size(docs))
@@ -621,3 +646,16 @@ p AS (
 SELECT model_id, count(*) AS n_rows,
        CASE WHEN var_pop(y) > 0 THEN 1 - avg((y - yhat) * (y - yhat)) / var_pop(y) END AS r2
 FROM p GROUP BY model_id"""
+
+CHARGES_MODEL_REFRESH_SQL = f"""
+WITH RECURSIVE {_SPLIT},
+fit AS (SELECT * FROM scaled WHERE NOT is_val),
+{_descent_sql("fit", 5, 0.1, 1000)},
+last AS (SELECT * FROM gd WHERE it = 1000)
+SELECT quote_id, w1 * CASE WHEN a1 = a0 THEN 0.0 ELSE (age - a0) / (a1 - a0) END + w2 * sex
+       + w3 * CASE WHEN b1 = b0 THEN 0.0 ELSE (bmi - b0) / (b1 - b0) END + w4 * children + w5 * smoker + b AS prediction
+FROM quotes, rng, last"""
+
+POINTS_ASSEMBLED_VECTORS_SQL = """
+SELECT point_id, list_append(features, targets) AS res FROM points
+WHERE targets IS NOT NULL AND len(features) = 3 AND len(list_filter(features, lambda x: x IS NOT NULL)) = 3"""

@@ -8,7 +8,7 @@ state the same results for DuckDB over the tables registered as views under thei
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillspark.functions.dates import utc_date
@@ -23,6 +23,7 @@ from quillspark.sources.files import read_csv, write_csv
 
 REVIEW_COLUMNS = ["review_id", "hotel_id", "rating", "review", "posted_at", "ingested_at"]
 VOCAB_SIZE = 100
+SEARCH_PHRASES = ("dirty noisy room", "friendly helpful staff", "great breakfast view")
 PIVOT_TERMS = ["great", "clean", "staff", "breakfast", "dirty", "rude"]
 
 
@@ -62,7 +63,8 @@ def review_tfidf_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     their document frequencies); the scoring pass then reuses those numbers.
     """
     docs = current_reviews(spark, data_dir)
-    counts = tx.term_counts(tx.tokenized(docs, "review_id", "review"), "review_id")
+    # Both the vocabulary and the scores come from these counts: texts are tokenised once.
+    counts = tx.settled(tx.term_counts(tx.tokenized(docs, "review_id", "review"), "review_id"))
     vocab = tx.fetch_vocabulary(counts, VOCAB_SIZE)
     scores = tx.score_with_vocabulary(counts, "review_id", vocab, tx.corpus_size(docs))
     return tx.pivot_terms(scores, "review_id", [w for w, _ in vocab])
@@ -210,6 +212,49 @@ def hotel_monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("rating").alias("avg_rating")))
 
 
+def review_search(spark: SparkSession, data_dir: str, phrases=SEARCH_PHRASES, k: int = 10) -> DataFrame:
+    """The ``k`` current reviews that match each phrase best, by the TF-IDF of its words.
+
+    Only the phrases' own words leave a review's row, so little is shuffled.
+    """
+    given = spark.createDataFrame([(p,) for p in phrases], "phrase string")
+    words = given.select("phrase", F.explode(F.array_distinct(word_tokens("phrase"))).alias("word"))
+    docs = current_reviews(spark, data_dir)
+    wanted = F.array(*[F.lit(r.word) for r in words.select("word").distinct().collect()])
+    tokens = docs.select("review_id", word_tokens("review").alias("tokens"))
+    found = (tokens.select("review_id", F.size("tokens").alias("n_tokens"), F.explode_outer(
+        F.filter("tokens", lambda t: F.array_contains(wanted, t))).alias("word")).where("word IS NOT NULL")
+        .groupBy("review_id", "n_tokens", "word").agg(F.count("*").alias("n")))
+    weights = found.groupBy("word").agg(F.log(tx.corpus_size(docs).cast("double") / F.count("*")).alias("idf"))
+    scores = (found.join(F.broadcast(words.join(weights, "word")), "word").groupBy("phrase", "review_id")
+              .agg(F.sum(F.col("n") / F.col("n_tokens") * F.col("idf")).alias("score")))
+    order = Window.partitionBy("phrase").orderBy(F.round("score", 9).desc(), "review_id")
+    return (scores.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+            .select("phrase", "rank", "review_id", "score"))
+
+
+def rising_review_terms(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per month, the ``k`` words whose share of reviews grew most against the month before."""
+    docs = current_reviews(spark, data_dir, cols=("review_id", "review", "posted_at")).select(
+        F.trunc(utc_date("posted_at"), "month").alias("month"), F.array_distinct(word_tokens("review")).alias("tokens"))
+    sizes = docs.groupBy("month").agg(F.count("*").alias("docs"))
+    counts = tx.explode_words(docs).groupBy("month", "word").agg(F.count("*").alias("num_docs"))
+
+    def month_later(table: DataFrame, column: str) -> DataFrame:
+        return table.withColumn("month", F.add_months("month", 1)).withColumnRenamed(column, f"{column}_before")
+
+    both = (counts.join(sizes, "month").join(month_later(sizes, "docs"), "month")
+            .join(month_later(counts, "num_docs"), ["month", "word"], "left").na.fill(0, ["num_docs_before"]))
+    # Within a month all changes have the same denominator, so this compares them exactly.
+    rise = F.col("num_docs") * F.col("docs_before") - F.col("num_docs_before") * F.col("docs")
+    share = F.col("num_docs") / F.col("docs")
+    order = Window.partitionBy("month").orderBy(F.col("rise").desc(), "word")
+    return (both.withColumn("rise", rise).where("rise > 0")
+            .withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+            .select("month", "rank", "word", "num_docs", share.alias("share"),
+                    (share - F.col("num_docs_before") / F.col("docs_before")).alias("change")))
+
+
 def document_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The specified TF-IDF over the multilingual ``documents`` table (one row per doc_id)."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -373,3 +418,30 @@ WITH cur AS (
 SELECT hotel_id, CAST(date_trunc('month', posted_at) AS DATE) AS month, count(*) AS n_reviews,
        avg(rating) AS avg_rating
 FROM cur GROUP BY hotel_id, CAST(date_trunc('month', posted_at) AS DATE)"""
+
+REVIEW_SEARCH_SQL = "WITH" + _CURRENT.rstrip() + """,
+phrases AS (SELECT unnest(['dirty noisy room', 'friendly helpful staff', 'great breakfast view']) AS phrase),
+wanted AS (SELECT DISTINCT phrase, unnest(string_split(phrase, ' ')) AS word FROM phrases),
+freq AS (SELECT word, count(*) AS num_docs FROM counts GROUP BY word),
+scores AS (
+  SELECT phrase, review_id, sum(n / n_tokens * ln((SELECT count(*) FROM docs) / num_docs)) AS score
+  FROM wanted JOIN counts USING (word) JOIN freq USING (word) GROUP BY phrase, review_id)
+SELECT phrase, CAST(row_number() OVER (PARTITION BY phrase ORDER BY round(score, 9) DESC, review_id) AS INTEGER) AS rank,
+       review_id, score
+FROM scores QUALIFY rank <= 10"""
+
+RISING_REVIEW_TERMS_SQL = """
+WITH docs AS (
+  SELECT CAST(date_trunc('month', posted_at) AS DATE) AS month, list_distinct(list_filter(string_split(regexp_replace(
+      regexp_replace(lower(review), '[\\t\\r\\n]', ' ', 'g'), '[^a-z0-9 ]', '', 'g'), ' '), lambda x: x <> '')) AS tokens
+  FROM (SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) = 1)
+), sizes AS (SELECT month, count(*) AS n FROM docs GROUP BY month),
+counts AS (SELECT month, word, count(*) AS d FROM (SELECT month, unnest(tokens) AS word FROM docs) GROUP BY month, word),
+rise AS (
+  SELECT c.month, c.word, c.d AS num_docs, c.d / s.n AS share, c.d / s.n - coalesce(b.d, 0) / p.n AS change,
+         c.d * p.n - coalesce(b.d, 0) * s.n AS exact
+  FROM counts c JOIN sizes s USING (month) JOIN sizes p ON p.month = c.month - INTERVAL 1 MONTH
+  LEFT JOIN counts b ON b.month = p.month AND b.word = c.word)
+SELECT month, CAST(row_number() OVER (PARTITION BY month ORDER BY exact DESC, word) AS INTEGER) AS rank,
+       word, num_docs, share, change
+FROM rise WHERE exact > 0 QUALIFY rank <= 10"""

@@ -18,6 +18,7 @@ CASES = [
     ("top_artists_per_top_tag", c.TOP_ARTISTS_PER_TOP_TAG_SQL),
     ("normalized_tag_artist_counts", c.NORMALIZED_TAG_ARTIST_COUNTS_SQL),
     ("tag_pair_counts", c.TAG_PAIR_COUNTS_SQL),
+    ("tag_pair_lift", c.TAG_PAIR_LIFT_SQL),
     ("catalogue_column_ranges", c.CATALOGUE_COLUMN_RANGES_SQL),
     ("artist_tags_exploded", c.ARTIST_TAGS_EXPLODED_SQL),
     ("csv_file_head_lines", c.CSV_FILE_HEAD_LINES_SQL),

@@ -22,6 +22,8 @@ CASES = [
     ("points_mse_gradient", g.POINTS_MSE_GRADIENT_SQL, 1e-9),
     ("points_gradient_step", g.POINTS_GRADIENT_STEP_SQL, 1e-9),
     ("points_fit_linear", g.POINTS_FIT_LINEAR_SQL, 1e-9),
+    ("points_assembled_vectors", g.POINTS_ASSEMBLED_VECTORS_SQL, 1e-12),
+    ("charges_model_refresh", g.CHARGES_MODEL_REFRESH_SQL, 1e-7),
     ("gd_model_transform", g.GD_MODEL_TRANSFORM_SQL, 1e-12),
     ("gd_model_persistence", g.GD_MODEL_PERSISTENCE_SQL, 1e-12),
     ("embedding_gd_fit", g.EMBEDDING_GD_FIT_SQL, 1e-8),

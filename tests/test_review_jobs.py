@@ -24,6 +24,8 @@ CASES = [
     ("rating_top_terms", r.RATING_TOP_TERMS_SQL),
     ("document_tfidf", r.DOCUMENT_TFIDF_SQL),
     ("hotel_monthly_rating_trend", r.HOTEL_MONTHLY_RATING_TREND_SQL),
+    ("review_search", r.REVIEW_SEARCH_SQL),
+    ("rising_review_terms", r.RISING_REVIEW_TERMS_SQL),
 ]
 
 

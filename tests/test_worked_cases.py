@@ -61,6 +61,17 @@ def test_most_played_artist_of_each_tag(spark, artist_dir):
     assert got == [(1, "rock", "b", "Bob", 9), (2, " pop", "b", "Bob", 9), (3, "pop", "a", "Ann", 5)]
 
 
+def test_artist_records_of_two_sources(spark, tmp_path):
+    values = {"mbid": "a", "artist_mb": "Ann ", "artist_lastfm": "ann", "country_mb": "Peru",
+              "country_lastfm": "Chile; Peru", "tags_mb": "Rock; pop", "tags_lastfm": "rock;", "ambiguous_artist": "TRUE"}
+    names = [f.name for f in ARTIST_SCHEMA]
+    rows = [tuple(values.get(n) for n in names)] * 2 + [tuple({"mbid": "b", "artist_mb": "B"}.get(n) for n in names)]
+    spark.createDataFrame(rows, ARTIST_SCHEMA).write.parquet(f"{tmp_path}/artists.parquet")
+    got = sorted(tuple(r) for r in catalogue.artist_source_merge(spark, str(tmp_path)).collect())
+    assert got == [("a", "Ann ", True, ["Chile", "Peru"], True, ["pop", "rock"], None, None, True),
+                   ("b", "B", None, [], None, [], None, None, None)]
+
+
 def test_preview_shows_rows_of_the_table(spark, artist_dir):
     shown = catalogue.artist_preview(spark, artist_dir, n=3).collect()
     everything = spark.read.parquet(f"{artist_dir}/artists.parquet").collect()
