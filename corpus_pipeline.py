@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillspark.llm import bpe, decontamination, exact_dedup, near_dedup, toxicity
-from quillspark.llm.storage import stored
+from quillspark.storage import stored
 from quillspark.operators.ids import with_file_row_ids
 from quillspark.session import default_session, read_table
 

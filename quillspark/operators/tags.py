@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quillspark.functions.tags import normalized_tag_set, split_tags, trim_blanks
 from quillspark.operators.text import explode_words
-from quillspark.session import ensure_checkpoint_dir
+from quillspark.storage import stored
 
 
 def explode_tags(df: DataFrame, col: str, keep=(), sep: str = ";", trim: bool = False,
@@ -112,10 +112,8 @@ def tag_pair_counts(df: DataFrame, col: str, key: str, min_items: int = 5, sep:
     items = normalized_tags(df, col, key)
     frequent = (items.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_items).select("tag"))
-    # Checkpointed, so that a join too large to broadcast can split a hot tag's rows.
-    ensure_checkpoint_dir(df.sparkSession)
-    frequent = frequent.checkpoint()
-    kept = items.join(frequent, "tag", "left_semi")
+    # Stored, so that a join too large to broadcast can split a hot tag's rows.
+    kept = items.join(stored(frequent, "frequent-tags"), "tag", "left_semi")
     tags = kept.groupBy(key).agg(F.array_sort(F.collect_list("tag")).alias("tags"))
     firsts = tags.select("tags", F.posexplode("tags").alias("at", "tag_a"))
     pairs = firsts.select("tag_a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("tag_b"))

@@ -26,7 +26,7 @@ from quillspark.functions.text import (
     token_count,
     word_tokens,
 )
-from quillspark.session import ensure_checkpoint_dir
+from quillspark.storage import stored
 
 
 def tokenized(docs: DataFrame, id_col: str, text_col: str, coded: bool = False,
@@ -145,21 +145,15 @@ def tfidf(docs: DataFrame, id_col: str, text_col: str, vocab_size: int | None =
         df_ = top_terms(df_, vocab_size)
         scored = restrict_vocabulary(counts, df_)
     else:
-        # Whole vocabulary: a join on word.  Frequencies are checkpointed first, as Spark only
+        # Whole vocabulary: a join on word.  Frequencies are stored first, as Spark only
         # splits a hot word's rows if neither side comes straight from an aggregation.
-        scored = counts.join(settled(df_), "word")
+        scored = counts.join(stored(df_, "document-frequencies"), "word")
     n_docs = corpus_size(docs)
     return scored.select(
         id_col, "word",
         tfidf_weight(term_frequency(scored, norm), F.col("num_docs"), n_docs).alias("tf_idf"))
 
 
-def settled(table: DataFrame) -> DataFrame:
-    """``table`` checkpointed in the shared work folder, for use in several places."""
-    ensure_checkpoint_dir(table.sparkSession)
-    return table.checkpoint()
-
-
 def fetch_vocabulary(counts: DataFrame, k: int) -> list[tuple[str, int]]:
     """The top-``k`` terms with their document frequencies, fetched to the driver.
 
@@ -212,9 +206,9 @@ def group_top_terms(docs: DataFrame, group_col: str, text_col: str, k: int) -> D
     N counts every group present, including groups without tokens.
     """
     tok = docs.select(group_col, word_tokens(text_col).alias("tokens"))
-    counts = settled(explode_words(tok).groupBy(group_col, "word").agg(F.count(F.lit(1)).alias("n")))
-    frequencies = settled(document_frequency(counts))
-    totals = settled(counts.groupBy(group_col).agg(F.sum("n").alias("total")))
+    counts = stored(explode_words(tok).groupBy(group_col, "word").agg(F.count(F.lit(1)).alias("n")), "term-counts")
+    frequencies = stored(document_frequency(counts), "document-frequencies")
+    totals = stored(counts.groupBy(group_col).agg(F.sum("n").alias("total")), "totals")
     n_groups = docs.select(group_col).distinct().agg(F.count(F.lit(1))).scalar()
     scored = (counts.join(totals, group_col).join(frequencies, "word")
               .withColumn("tf_idf", tfidf_weight(F.col("n") / F.col("total"),

@@ -27,7 +27,8 @@ from quillspark.ml.store import (
 )
 from quillspark.operators import relational as rel
 from quillspark.operators import text as tx
-from quillspark.session import ensure_checkpoint_dir, new_work_dir, read_table
+from quillspark.session import new_work_dir, read_table
+from quillspark.storage import stored
 from quillspark.sources.files import read_numeric_csv, write_csv, write_predictions
 
 FEATURES = ["age", "sex", "bmi", "children", "smoker"]
@@ -399,19 +400,16 @@ def review_rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
     docs = current_reviews(spark, data_dir, cols=("review_id", "rating", "review"))
     # Both the vocabulary and the scores come from these counts: texts are tokenised once.
-    counts = tx.settled(tx.term_counts(tx.tokenized(docs, "review_id", "review"), "review_id"))
+    counts = stored(tx.term_counts(tx.tokenized(docs, "review_id", "review"), "review_id"), "term-counts")
     vocab = tx.fetch_vocabulary(counts, VOCAB_SIZE)
     terms = [w for w, _ in vocab]
     scores = tx.score_with_vocabulary(counts, "review_id", vocab, tx.corpus_size(docs))
     wide = tx.pivot_terms(scores, "review_id", terms)
-    rated = docs.where(F.col("rating").isNotNull()).select("review_id", "rating")
+    rated = stored(docs.where(F.col("rating").isNotNull()).select("review_id", "rating"), "rated")
     split = ordered_split(rated.select("review_id"), ["review_id"], VAL_SIZE)
     cols = [f"t_{t}" for t in terms]
-    # Fitting and scoring both read the feature table: cut its lineage once (a reliable
-    # checkpoint on shared storage) instead of tokenising the corpus for each.
-    ensure_checkpoint_dir(spark)
-    data = (rated.join(split, "review_id").join(wide, "review_id", "left")
-            .na.fill(0.0, subset=cols)).checkpoint(eager=True)
+    # Fitting and scoring both read the feature table.
+    data = stored(rated.join(split, "review_id").join(wide, "review_id", "left").na.fill(0.0, subset=cols), "features")
     fit = lin.least_squares(lin.moments(data.where(F.col("n_train") > 0), cols, "rating",
                                         weight="n_train"))
     val = data.where(F.col("n_val") > 0)

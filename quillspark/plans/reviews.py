@@ -18,6 +18,7 @@ from quillspark.operators.ids import with_file_row_ids
 from quillspark.operators.merge import BucketedMergeTable
 from quillspark.operators.versions import drop_redeliveries, latest_per_key
 from quillspark.session import new_work_dir, read_table, table_path
+from quillspark.storage import stored
 from quillspark.sources.catalog import new_name
 from quillspark.sources.files import read_csv, write_csv
 
@@ -64,7 +65,7 @@ def review_tfidf_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = current_reviews(spark, data_dir)
     # Both the vocabulary and the scores come from these counts: texts are tokenised once.
-    counts = tx.settled(tx.term_counts(tx.tokenized(docs, "review_id", "review"), "review_id"))
+    counts = stored(tx.term_counts(tx.tokenized(docs, "review_id", "review"), "review_id"), "term-counts")
     vocab = tx.fetch_vocabulary(counts, VOCAB_SIZE)
     scores = tx.score_with_vocabulary(counts, "review_id", vocab, tx.corpus_size(docs))
     return tx.pivot_terms(scores, "review_id", [w for w, _ in vocab])
