@@ -3,7 +3,8 @@
 Multiple-instance learning: a document is toxic if any of its sentences is.  Each sentence
 gets a probability from the words in it, and the document's is their noisy-or,
 ``1 - prod(1 - p)``.  Training pushes document probabilities towards document labels; which
-sentence is to blame comes out by itself.
+sentence is to blame comes out by itself.  A sentence without any telling feature has no chance of
+being toxic, so clean documents of any length score 0.
 
 Features are words and word beginnings, so that endings of a known stem count too.  Null texts
 count as empty; a text without words scores 0.
@@ -69,10 +70,12 @@ class Model(NamedTuple):
     bias: float
 
     def logits(self, s: Sentences) -> np.ndarray:
-        """Log-odds of each sentence."""
+        """Log-odds of each sentence; minus infinity where no feature is telling."""
         if not len(s.first):
             return np.zeros(0)
-        return np.add.reduceat(self.weights[s.features].sum(axis=0, dtype=np.float64), s.first) + self.bias
+        weights = self.weights[s.features]
+        telling = np.logical_or.reduceat((weights > 0).any(axis=0), s.first)
+        return np.where(telling, np.add.reduceat(weights.sum(axis=0, dtype=np.float64), s.first) + self.bias, -np.inf)
 
 
 def _softplus(z: np.ndarray) -> np.ndarray:

@@ -42,3 +42,12 @@ def test_odd_rows(spark, labelled):
     empty = toxicity.learn(rows.limit(0), spark.createDataFrame([], "doc_id long, toxic int"))
     for r in rows.select("doc_id", toxicity.toxicity(rows.text, empty).alias("t")).collect():
         assert 0 <= r.t.score < toxicity.THRESHOLD and r.t.sentences == []
+
+
+def test_long_clean_texts_are_not_toxic(spark, labelled):
+    rows = spark.createDataFrame(labelled)
+    trained = toxicity.learn(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    untrained = toxicity.learn(rows.limit(0), spark.createDataFrame([], "doc_id long, toxic int"))
+    clean = spark.createDataFrame([("A clean sentence. " * 50_000,)], "text string")
+    for model in (trained, untrained):
+        assert clean.select(toxicity.toxicity(clean.text, model)["score"]).first()[0] == 0
