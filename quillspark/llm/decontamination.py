@@ -34,6 +34,7 @@ SHARE, ANSWER_SHARE = 0.7, 0.6
 # Items searched for at once; their words and vectors go to every task.
 ITEMS = 2000
 TEXT_BYTES = 1 << 20
+LEAST_IDF = 0.1
 
 
 class Vocabulary(NamedTuple):
@@ -43,9 +44,9 @@ class Vocabulary(NamedTuple):
     idf: np.ndarray
 
     def find(self, word: np.ndarray) -> np.ndarray:
-        """Places of the words, or -1 for those unknown or too common to tell anything."""
+        """Places of the words, or -1 for those unknown."""
         at = np.minimum(np.searchsorted(self.word, word), len(self.word) - 1)
-        return np.where((self.word[at] == word) & (self.idf[at] > 0), at, -1)
+        return np.where(self.word[at] == word, at, -1)
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,8 +75,8 @@ def _vocabulary(docs: DataFrame, word: np.ndarray) -> Vocabulary:
     at, n = found["at"].to_numpy(), found["n"].to_numpy()
     rows, frequency = int(n[at < 0].sum()), np.zeros(len(word))
     frequency[at[at >= 0]] = n[at >= 0]
-    idf = np.log((rows + 1) / (frequency + 1))
-    return Vocabulary(word, np.where(idf >= 1, idf, 0))
+    # Words of an item that stands in every document still count a little.
+    return Vocabulary(word, np.log((rows + 1) / (frequency + 1)) + LEAST_IDF)
 
 
 def _passages(texts: pa.Array, known: Vocabulary, table: np.ndarray,

@@ -66,3 +66,12 @@ def test_empty_tables(tables):
     docs, benchmark, _ = tables
     assert found(docs.limit(0), benchmark) == set()
     assert found(docs.limit(3), benchmark.limit(0)) == set()
+
+
+@pytest.mark.parametrize("n", [1, 3, 40])
+def test_an_item_in_most_documents(spark, n):
+    rng = random.Random(2)
+    item = " ".join(prose(rng, 30))
+    docs = spark.createDataFrame([(i, " ".join(prose(rng, 50)) + " " + item) for i in range(n)] + [(n, "w1 w2 w3")] * (n > 1),
+                                 "doc_id long, text string")
+    assert found(docs, spark.createDataFrame([(5, item)], "item_id long, text string")) == {(i, 5) for i in range(n)}
