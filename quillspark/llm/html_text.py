@@ -6,8 +6,9 @@ text.  The lowest density on its way up to the body is the threshold from which
 the page count too.  A declared article around such an element stands whole.
 
 Parts that are never main text go first: menus, headers, footers, sidebars, notices, adverts,
-forms, scripts, styles and reader comments, known by their tags or by words in their class, id
-or role.  A null or empty page has an empty text.
+forms, scripts, styles and reader comments, known by their tags or by a whole name in their class,
+id or role.  Such a name never removes an element that holds an article, or most of the text of a
+page without one.  A null or empty page has an empty text.
 """
 
 from __future__ import annotations
@@ -34,10 +35,10 @@ ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
             "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 ASIDE = frozenset("head nav footer aside form menu button select noscript template svg canvas dialog object".split()) | RAW
 ASIDE_WORDS = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|
+    r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"(?:[^"]*\s)?|'(?:[^']*\s)?|)(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|
     cookies?|consent|notice|alert|sidebar|side-?bar|comments?|respond|menu|nav|navbar|navigation|breadcrumbs?|footer|
     masthead|site-?header|page-?header|share|sharing|social|related|newsletter|subscribe|popup|modal|search|complementary|
-    contentinfo)(?![a-z])""", re.I | re.X)
+    contentinfo)(?=[\s"'/]|$)""", re.I | re.X)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
 ARTICLES = ("article", "main")
 
@@ -46,7 +47,7 @@ class Page:
     """Elements of a page in order: parents stand before their children."""
 
     def __init__(self, source: str):
-        self.parent, self.tag, self.use = [-1], ["body"], [True]
+        self.parent, self.tag, self.use, self.named = [-1], ["body"], [True], [False]
         self.pieces: list[tuple[int, str | None]] = []  # text with its element; None parts blocks
         open_at, at = 0, 0
         while match := TAG.search(source, at):
@@ -67,6 +68,7 @@ class Page:
             self.parent.append(open_at)
             self.tag.append(tag)
             self.use.append(self.use[open_at] and not self._aside(open_at, tag, match[3]))
+            self.named.append(tag not in ARTICLES and bool(ASIDE_WORDS.search(match[3])))
             if tag == "br":
                 self.pieces.append((node, " "))
             if tag in RAW:
@@ -75,13 +77,28 @@ class Page:
             if tag not in VOID:
                 open_at = node
         self._text(open_at, source[at:])
+        self._drop_named()
+
+    def _drop_named(self) -> None:
+        """Leave out elements by their names, unless the main text must be in them."""
+        n = len(self.tag)
+        chars, article = [0] * n, [self.use[k] and self.tag[k] in ARTICLES for k in range(n)]
+        for node, text in self.pieces:
+            chars[node] += len((text or "").strip())
+        for k in range(n - 1, 0, -1):
+            chars[self.parent[k]] += chars[k]
+            article[self.parent[k]] |= article[k]
+        for k in range(1, n):
+            holds_main = article[k] or not article[0] and 2 * chars[k] > chars[0]
+            self.use[k] = self.use[k] and self.use[self.parent[k]] and (holds_main or not self.named[k])
+        self.pieces = [(node, text) for node, text in self.pieces if text is None or self.use[node]]
 
     def _text(self, node: int, text: str) -> None:
         if text and self.use[node]:
             self.pieces.append((node, html.unescape(text)))
 
     def _aside(self, above: int, tag: str, attributes: str) -> bool:
-        if tag in ASIDE or HIDDEN.search(attributes) or ASIDE_WORDS.search(attributes):
+        if tag in ASIDE or HIDDEN.search(attributes):
             return tag not in ARTICLES
         return tag == "header" and not self._inside(above, ARTICLES)
 

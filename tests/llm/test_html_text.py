@@ -14,6 +14,9 @@ PAGES = [
     (f"<div class=sidebar>{LONG}</div><div class=content><p>{LONG}</p><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>"
      "<script>if (a<b) '</p>'</script><form><p>Name</p></form></div>", f"{LONG}\na\nb\nc\nd"),
     (f"<header><p>{LONG}</p></header><main><p>{LONG}</p><!-- <p>no</p> --><style>p{{}}</style></main>", LONG),
+    (f"<div class='site has-sidebar'><article><p>{LONG}</p></article></div>", LONG),
+    (f"<div class='search'><main><p>{LONG}</p></main></div><div class='x menu'>{LONG}</div>", LONG),
+    (f"<div id=modal><p>{LONG}</p></div><p class=share>Tell</p>", LONG),
     (f"<p>{LONG}</p>\n<b>a</b>\n<i>b</i>", f"{LONG}\na b"),
     ("<div>" * 3000 + "deep" + "</div>" * 10, "deep"), ("<p " + "a='" * 5000, ""),
 ]
