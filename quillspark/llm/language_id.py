@@ -29,8 +29,8 @@ from quillspark.llm.words import slices, utf8
 from quillspark.session import read_table
 
 BUCKETS = 1 << 16
-# Labelled texts to learn from (about so many, chosen by hash), and their greatest length.
-MOST_ROWS, LONGEST = 8000, 50_000
+# Labelled texts to learn from (about so many, the same number for each language), and how much of each.
+MOST_ROWS, FEWEST_ROWS, LONGEST = 8000, 50, 50_000
 TEXT_BYTES = 4 << 20
 # Rows that a host's domain, and a domain's whole table, count for in its mixture.
 PRIOR_ROWS = 5.0
@@ -55,13 +55,15 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn(docs: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages, and the log-frequency of each trigram in each, from columns text and lang."""
-    labelled = docs.where("lang IS NOT NULL")
-    one_in = F.lit(max(1, labelled.count() // MOST_ROWS))
-    rows = (labelled.where(f"length(text) BETWEEN 1 AND {LONGEST}").where(F.pmod(F.xxhash64("text"), one_in) == 0)
-            .select("text", "lang").toArrow())
+    """Languages, and the log-frequency of each trigram in each, from columns doc_id, text and lang."""
+    labelled = docs.where("lang IS NOT NULL AND text != ''")
+    counts = dict(map(tuple, labelled.groupBy("lang").count().collect()))
+    names = sorted(counts)
+    each = max(FEWEST_ROWS, MOST_ROWS // max(1, len(names)))
+    one_in = F.coalesce(*[F.when(F.col("lang") == name, max(1, counts[name] // each)) for name in names], F.lit(1))
+    rows = (labelled.where(F.pmod(F.xxhash64("doc_id"), one_in) == 0)
+            .select(F.substring("text", 1, LONGEST).alias("text"), "lang").toArrow())
     lang = np.array(rows["lang"].to_pylist(), object)
-    names = sorted(set(lang))
     table = np.zeros((len(names), BUCKETS + 1), np.float32)
     for k, name in enumerate(names):
         code, _ = _trigrams(rows["text"].combine_chunks().filter(pa.array(lang == name)))

@@ -14,11 +14,15 @@ def text(rng, lang, n=40):
     return " ".join("".join(rng.choices(LETTERS[lang], k=4)) for _ in range(n))
 
 
+def labelled(spark, rows):
+    return spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string")
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(1)
     rows = [(text(rng, lang), lang) for lang in LETTERS for _ in range(100)] + [(None, "aa"), ("x", None)]
-    return li.learn(spark.createDataFrame(rows, "text string, lang string"))
+    return li.learn(labelled(spark, rows))
 
 
 def test_evidence_is_combined(spark, model):
@@ -46,3 +50,12 @@ def test_markup_and_address(spark):
 
 def test_empty_table(spark, model):
     assert li.identify(spark.createDataFrame([], SCHEMA).drop("lang"), *model).count() == 0
+
+
+def test_rare_languages_are_known(spark, monkeypatch):
+    monkeypatch.setattr(li, "MOST_ROWS", 100)
+    rng = random.Random(3)
+    rare = [(text(rng, "bb"), f"rare{k}") for k in range(5)] + [("long " * 20_000, "long")]
+    names, table = li.learn(labelled(spark, [(text(rng, "aa"), "aa") for _ in range(3000)] + rare))
+    assert names == ["aa", "long", *(f"rare{k}" for k in range(5))]
+    assert all(len(set(row[:-1])) > 1 for row in table)
