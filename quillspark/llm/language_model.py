@@ -5,13 +5,16 @@ target; the context vectors, each turned by a matrix for its distance, add up to
 whose product with the target vector is the word's score.  It is trained by noise-contrastive
 estimation: tell real next words from words drawn by frequency, which needs no normalisation.
 
-Afterwards all probabilities are normalised exactly.  Scores are sums of one part for each
-context word, so the normaliser of every pair of context words comes from a single matrix
-product, and scoring a token takes three look-ups.
+All training texts take part.  Every Spark task goes through its share of them with a copy of the
+vectors; the changes are summed up block by block, and the next round starts from the result.
 
-The most frequent words are known to the model; all others share one symbol, and the symbol's
-probability is divided among them by their smoothed counts.  Word counts cover all training
-texts.  Null texts count as empty; every text ends with an end token.
+Afterwards probabilities are normalised exactly, in two steps: first among classes of words with
+similar target vectors, then among the words of one class.  Each step compares about as many
+vectors as the square root of their number.
+
+The number of words with vectors grows with the square root of the training tokens.  All others
+share one symbol, and the symbol's probability is divided among them by their smoothed counts.
+Null texts count as empty; every text ends with an end token.
 """
 
 from __future__ import annotations
@@ -31,10 +34,17 @@ from quillspark.session import read_table
 
 # The end token's place among word hashes, and its symbol; it also stands before a text.
 END, END_SYMBOL, RARE = np.int64(0), 1, 0
-# Words with a symbol of their own, and words whose counts every task holds.
-SYMBOLS, HEAD = 1024, 1 << 18
-# Training texts for the vectors (about so many, chosen by hash) and their greatest length.
-SAMPLE, LONGEST = 1500, 50_000
+# Symbols at up to ``FEW_TOKENS`` training tokens (four times the tokens have twice the symbols),
+# and words whose counts every task holds at least.
+SYMBOLS, FEW_TOKENS, HEAD = 1024, 1 << 16, 1 << 18
+# A round trains on one of ``PARTS`` parts of the texts; small tables are gone through repeatedly.
+PARTS, ENOUGH_TOKENS, MOST_PASSES = 4, 1 << 22, 4
+# Changes of a word that occurs up to so often in a round add up; those of others are averaged.
+STEADY = 50
+# Numbers in a block of changes, and tokens that a task trains on at once.
+BLOCK, CHUNK = 1 << 14, 1 << 20
+# Frequent symbols that are classes by themselves.
+SINGLE = 128
 TEXT_BYTES = 4 << 20
 # Distinct words that a task counts before it hands them on.
 COUNTED = 1 << 20
@@ -87,6 +97,7 @@ class Vocabulary(NamedTuple):
     kinds: int
     rare_total: int
     rare_kinds: int
+    size: int
 
     def find(self, word: np.ndarray) -> np.ndarray:
         """Places of the words, or -1."""
@@ -99,39 +110,83 @@ class Vocabulary(NamedTuple):
         known = np.where(at >= 0, self.symbol[at], RARE) if len(self.word) else np.zeros(len(at), np.int64)
         return np.where(word == END, END_SYMBOL, known)
 
+    def frequencies(self) -> np.ndarray:
+        """Occurrences of each symbol."""
+        counts = np.zeros(self.size)
+        named = self.symbol != RARE
+        counts[self.symbol[named]] = self.n[named]
+        counts[END_SYMBOL] = self.n[self.word == END].sum()
+        counts[RARE] = self.rare_total
+        return counts
+
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # The lowest count from which at most HEAD words remain, to a sixteenth of a power of two.
+    size = int(SYMBOLS * max(1.0, total / FEW_TOKENS) ** 0.5)
+    # The lowest count from which at most so many words remain, to a sixteenth of a power of two.
     level = F.floor(16 * F.log2("n"))
     lowest, held = 0, 0
     for at, words_ in sorted(map(tuple, counts.groupBy(level).count().collect()), reverse=True):
         held += words_
-        if held > HEAD:
+        if held > max(HEAD, 2 * size):
             lowest = at + 1
             break
     top = counts.where((level >= lowest) | (F.col("word") == F.lit(int(END)))).toArrow()
     order = np.lexsort((top["word"].to_numpy(), -top["n"].to_numpy()))
     word, n = top["word"].to_numpy()[order], top["n"].to_numpy()[order]
-    own = (np.cumsum(word != END) <= SYMBOLS - 2) & (word != END)
+    own = (np.cumsum(word != END) <= size - 2) & (word != END)
     symbol = np.where(own, np.cumsum(own) + END_SYMBOL, RARE)
     named = own | (word == END)
     order = np.argsort(word)
     return Vocabulary(word[order], n[order], symbol[order], int(total), int(kinds),
-                      int(total - n[named].sum()), int(kinds - named.sum()))
+                      int(total - n[named].sum()), int(kinds - named.sum()), size)
 
 
 class Model(NamedTuple):
-    """Log-probability (base e) of symbol w after (..., second, first): ``one[first, w] +
-    two[second, w] - norm[first, second]``."""
-
-    one: np.ndarray
-    two: np.ndarray
-    norm: np.ndarray
+    """Vectors ready for scoring.  ``before[k][v]`` is what symbol v adds to a prediction k + 1 places
+    on; class c has the symbols ``members[bounds[c]:bounds[c + 1]]``."""
+
+    before: np.ndarray
+    target: np.ndarray
+    bias: np.ndarray
+    members: np.ndarray
+    bounds: np.ndarray
+    class_of: np.ndarray
+    class_target: np.ndarray
+    class_bias: np.ndarray
 
     def log_probabilities(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        first, second = _contexts(symbols, bounds)
-        return self.one[first, symbols] + self.two[second, symbols] - self.norm[first, second]
+        """Log-probability (base e) of each symbol after the two before it."""
+        return self.after(symbols, *_contexts(symbols, bounds))
+
+    def after(self, symbols: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Log-probability of each symbol after (..., second, first)."""
+        out = np.zeros(len(symbols))
+        kind = self.class_of[symbols]
+        order = np.argsort(kind, kind="stable")
+        edges = np.searchsorted(kind[order], np.arange(len(self.bounds)))
+        for k in range(0, len(symbols), 4096):
+            predicted = self._predicted(first[k:k + 4096], second[k:k + 4096])
+            out[k:k + 4096] = _log_share(predicted @ self.class_target.T + self.class_bias, kind[k:k + 4096])
+        place = np.empty(len(self.members), np.int64)
+        place[self.members] = np.arange(len(self.members)) - np.repeat(self.bounds[:-1], np.diff(self.bounds))
+        for c in np.flatnonzero((np.diff(self.bounds) > 1) & (np.diff(edges) > 0)):
+            own = self.members[self.bounds[c]:self.bounds[c + 1]]
+            target, bias = self.target[own].T, self.bias[own]
+            for k in range(edges[c], edges[c + 1], 4096):
+                use = order[k:min(k + 4096, edges[c + 1])]
+                out[use] += _log_share(self._predicted(first[use], second[use]) @ target + bias, place[symbols[use]])
+        return out
+
+    def _predicted(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return self.before[0][first] + self.before[1][second]
+
+
+def _log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log of the share that the chosen column has in each row's sum of exponentials."""
+    scores -= scores.max(axis=1, keepdims=True)
+    picked = scores[np.arange(len(scores)), chosen].astype(np.float64)
+    return picked - np.log(np.exp(scores, out=scores).sum(axis=1))
 
 
 def _contexts(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -144,72 +199,165 @@ def _contexts(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return first, second
 
 
-def train(symbols: np.ndarray, bounds: np.ndarray, size: int = SYMBOLS, width: int = 32, epochs: int = 2,
-          batch: int = 1024, noise: int = 128, rate: float = 0.2) -> Model:
-    """Fit the vectors by noise-contrastive estimation with Adagrad steps."""
+class Vectors(NamedTuple):
+    context: np.ndarray
+    target: np.ndarray
+    bias: np.ndarray
+    turns: np.ndarray
+
+    def copy(self) -> Vectors:
+        return Vectors(*(part.copy() for part in self))
+
+
+def start(frequency: np.ndarray, width: int = 32) -> tuple[Vectors, np.ndarray]:
+    """Vectors before training, and the log-share of each symbol among all tokens."""
     rng = np.random.default_rng(2)
-    frequency = np.bincount(symbols, minlength=size) + 0.5
-    log_share = np.log(frequency / frequency.sum()).astype(np.float32)
-    context, target = (rng.normal(0, 0.1, (size, width)).astype(np.float32) for _ in range(2))
-    turns = [np.eye(width, dtype=np.float32) for _ in range(2)]
-    bias = log_share.copy()
-    parts = [context, target, *turns, bias]
-    squares = [np.full(p.shape, 1e-3, np.float32) for p in parts]
-    contexts = _contexts(symbols, bounds) if len(symbols) else ()
+    log_share = np.log((frequency + 0.5) / (frequency + 0.5).sum()).astype(np.float32)
+    context, target = (rng.normal(0, 0.1, (len(frequency), width)).astype(np.float32) for _ in range(2))
+    return Vectors(context, target, log_share.copy(), np.stack([np.eye(width, dtype=np.float32)] * 2)), log_share
+
+
+def fit(vectors: Vectors, squares: Vectors, log_share: np.ndarray, symbols: np.ndarray, bounds: np.ndarray,
+        rng: np.random.Generator, batch: int = 1024, noise: int = 128, rate: float = 0.2) -> None:
+    """Go through the tokens once by noise-contrastive estimation, changing ``vectors`` and the sums
+    of ``squares`` by Adagrad steps."""
+    context, target, bias, turns = vectors
+    contexts = _contexts(symbols, bounds)
     cumulative = np.cumsum(np.exp(log_share, dtype=np.float64))
+    log_noise = np.float32(np.log(noise)) + log_share
+
+    def step(k: int, gradient: np.ndarray, rows) -> None:
+        total = squares[k][rows] + gradient ** 2
+        squares[k][rows] = total
+        vectors[k][rows] -= rate * gradient / np.sqrt(total)
+
+    order = rng.permutation(len(symbols))
+    for at in range(0, len(order), batch):
+        use = order[at:at + batch]
+        word, before = symbols[use], [c[use] for c in contexts]
+        drawn = np.minimum(np.searchsorted(cumulative, rng.random(noise)), len(bias) - 1)
+        near = [context[b] for b in before]
+        predicted = sum(v @ t for v, t in zip(near, turns))
+        # Each real word stands against ``noise`` drawn ones, which the batch shares.
+        real = (predicted * target[word]).sum(axis=1) + bias[word] - log_noise[word]
+        false = predicted @ target[drawn].T + bias[drawn] - log_noise[drawn]
+        up = (-1 / (1 + np.exp(np.clip(real, -30, 30)))).astype(np.float32) / batch
+        down = (1 / (1 + np.exp(-np.clip(false, -30, 30)))).astype(np.float32) / batch
+        back = up[:, None] * target[word] + down @ target[drawn]
+        both = np.concatenate([word, drawn])
+        for k, rows, gradient in (
+                (1, both, np.concatenate([up[:, None] * predicted, down.T @ predicted])),
+                (0, np.concatenate(before), np.concatenate([back @ t.T for t in turns])),
+                (2, both, np.concatenate([up, down.sum(axis=0)]))):
+            by_row = np.argsort(rows, kind="stable")
+            first = np.flatnonzero(np.diff(rows[by_row], prepend=-1))
+            step(k, np.add.reduceat(gradient[by_row], first), rows[by_row][first])
+        for k, v in enumerate(near):
+            step(3, v.T @ back, k)
+
+
+def normalised(vectors: Vectors) -> Model:
+    """Deal the symbols into classes by halving them again and again across their widest spread."""
+    context, target, bias, turns = vectors
+    size = len(bias)
+    order = np.argsort(-bias, kind="stable")
+    groups = [order[SINGLE:]] if size > SINGLE else []
+    while groups and len(groups[0]) > max(1, size ** 0.5):
+        halves = []
+        for group in groups:
+            spread = target[group] - target[group].mean(axis=0)
+            along = spread @ np.linalg.eigh(spread.T @ spread)[1][:, -1]
+            by_place = group[np.argsort(along, kind="stable")]
+            halves += [by_place[len(group) // 2:], by_place[:len(group) // 2]]
+        groups = [half for half in halves if len(half)]
+    groups = [order[k:k + 1] for k in range(min(SINGLE, size))] + groups
+    class_target, class_bias = np.zeros((len(groups), target.shape[1]), np.float32), np.zeros(len(groups), np.float32)
+    for k, group in enumerate(groups):
+        high = bias[group].max()
+        weight = np.exp(bias[group] - high)
+        class_bias[k] = high + np.log(weight.sum())
+        weight /= weight.sum()
+        class_target[k] = weight @ target[group]
+    sizes = [len(group) for group in groups]
+    class_of = np.empty(size, np.int64)
+    class_of[np.concatenate(groups)] = np.repeat(np.arange(len(groups)), sizes)
+    return Model(context @ turns, target, bias, np.concatenate(groups), np.concatenate([[0], np.cumsum(sizes)]),
+                 class_of, class_target, class_bias)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Symbols and text bounds of about ``CHUNK`` tokens at once."""
+    held, size = [], 0
+
+    def joined() -> tuple[np.ndarray, np.ndarray]:
+        return (np.frombuffer(b"".join(held), "<u4").astype(np.int64),
+                np.concatenate([[0], np.cumsum([len(h) // 4 for h in held])]).astype(np.int64))
 
-    def step(k: int, gradient: np.ndarray, rows=slice(None)) -> None:
-        squares[k][rows] += gradient ** 2
-        parts[k][rows] -= rate * gradient / np.sqrt(squares[k][rows])
-
-    for _ in range(epochs):
-        order = rng.permutation(len(symbols))
-        for at in range(0, len(order), batch):
-            use = order[at:at + batch]
-            word, before = symbols[use], [c[use] for c in contexts]
-            drawn = np.minimum(np.searchsorted(cumulative, rng.random(noise)), size - 1)
-            vectors = [context[b] for b in before]
-            predicted = sum(v @ t for v, t in zip(vectors, turns))
-            # Each real word stands against ``noise`` drawn ones, which the batch shares.
-            log_ratio = np.log(noise) + log_share
-            real = (predicted * target[word]).sum(axis=1) + bias[word] - log_ratio[word]
-            false = predicted @ target[drawn].T + bias[drawn] - log_ratio[drawn]
-            up = (-1 / (1 + np.exp(np.clip(real, -30, 30)))).astype(np.float32) / len(use)
-            down = (1 / (1 + np.exp(-np.clip(false, -30, 30)))).astype(np.float32) / len(use)
-            back = up[:, None] * target[word] + down @ target[drawn]
-            for k, rows, gradient in (
-                    (1, np.concatenate([word, drawn]), np.concatenate([up[:, None] * predicted, down.T @ predicted])),
-                    (0, np.concatenate(before), np.concatenate([back @ t.T for t in turns])),
-                    (4, np.concatenate([word, drawn]), np.concatenate([up, down.sum(axis=0)]))):
-                by_row = np.argsort(rows, kind="stable")
-                first = np.flatnonzero(np.diff(rows[by_row], prepend=-1))
-                step(k, np.add.reduceat(gradient[by_row], first), rows[by_row][first])
-            for k, v in enumerate(vectors):
-                step(2 + k, v.T @ back)
-    one = context @ turns[0] @ target.T + bias
-    two = context @ turns[1] @ target.T
-    high_one, high_two = one.max(axis=1, keepdims=True), two.max(axis=1, keepdims=True)
-    norm = np.log(np.exp(one - high_one) @ np.exp(two - high_two).T) + high_one + high_two.T
-    return Model(one, two, norm.astype(np.float32))
+    for batch in batches:
+        for text in batch.column("s"):
+            held.append(text.as_py())
+            size += len(held[-1]) // 4
+            if size >= CHUNK:
+                yield joined()
+                held, size = [], 0
+    if held:
+        yield joined()
+
+
+def _changes(texts: DataFrame, vectors: Vectors, log_share: np.ndarray) -> tuple[np.ndarray, int]:
+    """The summed changes that all tasks make to copies of the vectors, and the number of tasks."""
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = None
+        for symbols, bounds in _unpacked(batches):
+            if own is None:
+                own, rng = vectors.copy(), np.random.default_rng(len(symbols))
+                squares = Vectors(*(np.full(part.shape, 1e-3, np.float32) for part in own))
+            fit(own, squares, log_share, symbols, bounds, rng)
+        if own is not None:
+            change = np.concatenate([(new - old).ravel() for new, old in zip(own, vectors)])
+            for at in range(0, len(change), BLOCK):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([at]), pa.array([1]), pa.array([change[at:at + BLOCK].tobytes()])], ["at", "n", "part"])
+
+    def add(blocks: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part.as_buffer(), np.float32) for part in blocks["part"])
+        return pa.table({"at": blocks["at"][:1], "n": [len(blocks)], "part": [total.tobytes()]})
+
+    kind = "at long, n long, part binary"
+    blocks = texts.mapInArrow(train, kind).groupBy("at").applyInArrow(add, kind).toArrow().sort_by("at")
+    if not len(blocks):
+        return np.zeros(sum(part.size for part in vectors), np.float32), 1
+    return np.concatenate([np.frombuffer(p.as_buffer(), np.float32) for p in blocks["part"]]), blocks["n"][0].as_py()
 
 
 def learn(docs: DataFrame, known: Vocabulary) -> Model:
-    """Train on about ``SAMPLE`` texts, brought to the driver as two bytes for each token."""
+    """Train on all texts, in rounds of Spark tasks."""
     @F.arrow_udf("binary")
     def as_symbols(texts: pa.Array) -> pa.Array:
         out = []
         for _, part in slices(texts, TEXT_BYTES):
             word, bounds = tokens(part)
-            own = known.symbols(known.find(word), word).astype("<u2")
+            own = known.symbols(known.find(word), word).astype("<u4")
             out += [own[a:z].tobytes() for a, z in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
         return pa.array(out, pa.binary())
 
-    texts = int(known.n[known.word == END].sum())
-    one_in = max(1, texts // SAMPLE)
-    rows = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(one_in)) == 0)
-            .where(F.length("text") <= LONGEST).select(as_symbols("text").alias("s")).toArrow())["s"].to_pylist()
-    symbols = np.frombuffer(b"".join(rows), "<u2").astype(np.int64)
-    return train(symbols, np.concatenate([[0], np.cumsum([len(r) // 2 for r in rows])]).astype(np.int64))
+    frequency = known.frequencies()
+    vectors, log_share = start(frequency)
+    if not known.total:
+        return normalised(vectors)
+    texts = stored(docs.select((F.monotonically_increasing_id() % PARTS).alias("round"), as_symbols("text").alias("s")),
+                   "symbols")
+    # One copy of the vectors for each core, however many files there are.
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
+    passes = min(MOST_PASSES, max(1, ENOUGH_TOKENS // known.total))
+    for k in range(PARTS * passes):
+        change, copies = _changes(texts.where(F.col("round") == k % PARTS).select("s").coalesce(tasks), vectors, log_share)
+        shared = np.clip(frequency / PARTS / STEADY, 1, copies).astype(np.float32)
+        at = 0
+        for part, by in zip(vectors, (shared[:, None], shared[:, None], shared, np.float32(copies))):
+            part += change[at:at + part.size].reshape(part.shape) / by
+            at += part.size
+    return normalised(vectors)
 
 
 def _score(text: Column, known: Vocabulary, model: Model) -> Column:

@@ -54,11 +54,29 @@ def test_model_beats_frequencies_on_new_text(spark, texts):
     assert sum(r.score for r in new) > sum(r.base_score for r in new) + 5 * len(new)
 
 
-def test_probabilities_add_up_to_one():
+def test_learns_from_long_texts(spark):
+    rng = random.Random(3)
+    long = [" ".join(f"{kind}{min(int(rng.expovariate(0.1)), 200)}" for _ in range(20_000)) for kind in "ab" * 5]
+    new = lm.score_texts(table(spark, [prose(rng) for _ in range(100)]), table(spark, long)).collect()
+    assert sum(r.score for r in new) > sum(r.base_score for r in new) + 5 * len(new)
+
+
+def test_words_with_vectors_grow_with_the_corpus(spark):
+    text = " ".join(f"w{k}" for k in range(1500))
+    few, many = (lm.vocabulary(lm.word_counts(table(spark, [text] * n))) for n in (10, 100))
+    assert (few.symbol != lm.RARE).sum() == lm.SYMBOLS - 2 and (many.symbol != lm.RARE).sum() == 1500
+
+
+@pytest.mark.parametrize("size", [20, 300])
+def test_probabilities_add_up_to_one(size):
     rng = np.random.default_rng(1)
-    model = lm.train(rng.integers(0, 20, 3000), np.array([0, 1000, 3000]), size=20)
-    whole = np.exp(model.one[:, None, :] + model.two[None, :, :] - model.norm[:, :, None]).sum(axis=2)
-    assert np.allclose(whole, 1, atol=1e-4)
+    symbols, bounds = rng.integers(0, size, 3000), np.array([0, 1000, 3000])
+    vectors, log_share = lm.start(np.bincount(symbols, minlength=size))
+    squares = lm.Vectors(*(np.full(part.shape, 1e-3, np.float32) for part in vectors))
+    lm.fit(vectors, squares, log_share, symbols, bounds, rng)
+    first, second = (np.repeat(v, size) for v in np.divmod(np.arange(400), 20))
+    logs = lm.normalised(vectors).after(np.tile(np.arange(size), 400), first, second)
+    assert np.allclose(np.exp(logs).reshape(400, size).sum(axis=1), 1, atol=1e-4)
 
 
 def test_empty_tables(spark):
