@@ -7,8 +7,10 @@ passages of the same length, and those whose latent vector points the same way a
 passage's are candidates.  There the words decide: most of the item's words must follow each
 other in the same order, its ending (where the answer stands) included.
 
-Words are runs of letters and digits in any case.  Null texts count as empty; items of fewer
-than ``SHORTEST`` words are not searched for, as they occur by chance.
+Items of fewer than ``SHORTEST`` words are found where all their words follow each other exactly.
+
+Words are runs of letters and digits in any case; in scripts written without spaces, each
+character is a word.  Null texts count as empty.
 """
 
 from __future__ import annotations
@@ -18,10 +20,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillspark.llm.words import SIGNS, slices, words
+from quillspark.llm.words import SIGNS, mix, slices, utf8, words
 from quillspark.session import read_table
 
 # A passage is two steps long.
@@ -35,6 +38,11 @@ SHARE, ANSWER_SHARE = 0.7, 0.6
 ITEMS = 2000
 TEXT_BYTES = 1 << 20
 LEAST_IDF = 0.1
+# Characters of scripts without spaces, their punctuation, and the bytes that these begin with.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+WIDE_SIGNS = r"[\x{3000}-\x{3004}\x{3008}-\x{3020}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF61}-\x{FF65}]"
+_WIDE = np.zeros(256, bool)
+_WIDE[[0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF, 0xF0]] = True
 
 
 class Vocabulary(NamedTuple):
@@ -50,6 +58,8 @@ class Vocabulary(NamedTuple):
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    if _WIDE[utf8(texts)[0]].any():
+        texts = pc.replace_substring_regex(pc.replace_substring_regex(texts, WIDE_SIGNS, " "), UNSPACED, r" \1 ")
     w = words(texts, blank=SIGNS)
     return w.hashes, w.bounds
 
@@ -210,6 +220,46 @@ class Index(NamedTuple):
         return found / size
 
 
+def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each place on."""
+    total = np.zeros(max(0, len(hashes) - size + 1), np.uint64)
+    for k in range(size):
+        total = mix(total + hashes[k:k + len(total)])
+    return total
+
+
+class Phrases(NamedTuple):
+    """Short items, by their number of words and the hash of all of them."""
+
+    items: dict[int, dict[int, list]]
+
+    def search(self, texts: pa.Array) -> list[list[dict]]:
+        out: list[list[dict]] = []
+        for _, part in slices(texts, TEXT_BYTES):
+            found: list[set] = [set() for _ in range(len(part))]
+            hashes, bounds = _words(part)
+            for size, items in self.items.items():
+                runs = _runs(hashes, size)
+                at = np.flatnonzero(np.isin(runs, np.array(list(items), np.uint64)))
+                text = np.searchsorted(bounds, at, "right") - 1
+                inside = at + size <= bounds[text + 1]
+                for t, run in zip(text[inside].tolist(), runs[at[inside]].tolist()):
+                    found[t].update(items[run])
+            out += [[{"item_id": i, "share": 1.0} for i in sorted(f, key=lambda i: (i is None, i))] for f in found]
+        return out
+
+
+def short_items(items: DataFrame) -> Phrases | None:
+    """The items too short for passages, or None if there are none."""
+    rows = items.select("item_id", "text").toArrow()
+    hashes, bounds = _words(rows["text"].combine_chunks())
+    short: dict[int, dict[int, list]] = {}
+    for item, a, z in zip(rows["item_id"].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+        if 0 < z - a < SHORTEST:
+            short.setdefault(z - a, {}).setdefault(int(_runs(hashes[a:z], z - a)[0]), []).append(item)
+    return Phrases(short) if short else None
+
+
 def _answer_size(size: int) -> int:
     return max(3, size // 5)
 
@@ -246,13 +296,14 @@ def leaks(text: Column, docs: DataFrame, benchmark: DataFrame) -> Column:
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(parts, 1)))
     found = [F.from_json(F.lit("[]"), "array<struct<item_id:long,share:double>>")]
     for k in range(parts):
-        index = build_index(docs, benchmark.where(part == k))
-        if index:
-            found.append(_search(index)(text))
+        items = benchmark.where(part == k)
+        for index in (build_index(docs, items), short_items(items)):
+            if index:
+                found.append(_search(index)(text))
     return F.concat(*found)
 
 
-def _search(index: Index):
+def _search(index: Index | Phrases):
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64())]))
 
     @F.arrow_udf("array<struct<item_id:long,share:double>>")

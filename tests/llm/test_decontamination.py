@@ -26,6 +26,8 @@ def tables(spark):
             at = rng.randrange(len(text))
             text[at:at] = passage if i % 8 else items[k]
             planted.add((i, k))
+        if ("w1", "w2") in zip(text, text[1:]):
+            planted.add((i, 91))
         docs.append((i, " ".join(text).upper() if i % 3 else ", ".join(text), "x"))
     docs += [(700, None, "x"), (701, "", "x"), (702, "w1 " * 40_000, "x")]
     return (spark.createDataFrame(docs, "doc_id long, text string, item_id string"),
@@ -75,3 +77,13 @@ def test_an_item_in_most_documents(spark, n):
     docs = spark.createDataFrame([(i, " ".join(prose(rng, 50)) + " " + item) for i in range(n)] + [(n, "w1 w2 w3")] * (n > 1),
                                  "doc_id long, text string")
     assert found(docs, spark.createDataFrame([(5, item)], "item_id long, text string")) == {(i, 5) for i in range(n)}
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    long = "中国的首都是哪里？答案是北京"
+    items = [(1, "Capital of France? Paris"), (2, "首都是东京"), (3, long), (4, None)]
+    docs = [(1, "so: capital of FRANCE, Paris."), (2, "capital of"), (3, "France Paris"), (4, "日本首都是东京。"),
+            (5, "问：" + long + "。完"), (6, None), (7, "Paris of capital France")]
+    got = found(spark.createDataFrame(docs, "doc_id long, text string"),
+                spark.createDataFrame(items, "item_id long, text string"))
+    assert got == {(1, 1), (4, 2), (5, 3)}
