@@ -26,7 +26,7 @@ from quillspark.session import read_table
 from quillspark.storage import stored
 
 LENGTH, END = 1024, 0
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -42,7 +42,7 @@ def with_places(docs: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             for at, part in slices(batch.column("text"), TEXT_BYTES):
                 ids, limits = encoder(path).encode([text or "" for text in part.to_pylist()])
-                raw = np.insert(ids, limits[1:], END).astype("<u4").view(np.uint8)
+                raw = np.insert(ids, limits[1:], END).astype("<u4", copy=False).view(np.uint8)
                 limits = limits + np.arange(len(limits))
                 rows = pa.Array.from_buffers(pa.large_binary(), len(part), [
                     None, pa.py_buffer(4 * limits), pa.py_buffer(raw)]).cast(pa.binary())

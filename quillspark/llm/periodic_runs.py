@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillspark.llm.tokens import Numbers
 from quillspark.llm.words import mix, slices
 
 SHORTEST = 12
@@ -31,6 +30,14 @@ TEXT_BYTES = 4 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
+class Numbers(dict):
+    """Gives each new key the next number."""
+
+    def __missing__(self, key):
+        number = self[key] = len(self)
+        return number
+
+
 def _longer(gram: np.ndarray, step: int) -> np.ndarray:
     """Hashes of each stretch together with the one ``step`` places on."""
     return mix(gram[:max(0, len(gram) - step)] * _FACTOR + gram[step:])

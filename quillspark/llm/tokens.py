@@ -1,71 +1,62 @@
-"""Token ids of whole texts by a byte-level vocabulary of the tokenizers library.
+"""Token ids of whole texts by a byte-level vocabulary file of the tokenizers library.
 
-That library cuts a text between any character and white space after it, whatever else stands
-around.  So each stretch of white space with the word behind it has ids of its own, and a worker
-asks the library for every such stretch only once.
+The tiktoken library gives the same ids several times faster, so it does the work.  It gives up on
+stretches of about a million blanks; such a text goes to the tokenizers library.
 """
 
 from __future__ import annotations
 
-import os
-import re
-from functools import lru_cache
+import json
+from functools import cached_property, lru_cache
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
-# White space by the Unicode standard.
-_BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-STRETCHES = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
-# Stretches that one worker remembers before it starts anew.
-REMEMBERED = 400_000
+from quillspark.llm.bpe import byte_letters
 
-
-class Numbers(dict):
-    """Gives each new key the next number."""
-
-    def __missing__(self, key):
-        number = self[key] = len(self)
-        return number
-
-
-def gather(flat: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The stretches ``flat[begins[k]:begins[k] + sizes[k]]`` in a row, and where each one ends."""
-    ends = np.cumsum(sizes)
-    return flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + sizes, sizes)], ends
+# How these vocabularies part a text before they merge bytes.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class Encoder:
     """``plain`` says that control strings in texts are ordinary text, not tokens of their own."""
 
-    def __init__(self, path: str, plain: bool):
-        self.library = Tokenizer.from_file(path)
-        self.library.no_truncation()
-        self.library.no_padding()
-        self.library.encode_special_tokens = plain
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known, self.flat, self.begins = Numbers(), np.zeros(0, np.int64), np.zeros(1, np.int64)
+    def __init__(self, path: str, plain: bool = False):
+        self.path, self.plain = path, plain
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        controls = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        byte = {letter: k for k, letter in enumerate(byte_letters())}
+        ranks = {bytes(map(byte.__getitem__, token)): k for token, k in spec["model"]["vocab"].items() if token not in controls}
+        self.size = max([*ranks.values(), *controls.values()]) + 1
+        #: The bytes of each id.
+        self.spelling = [b""] * self.size
+        for token, k in [*ranks.items(), *((name.encode(), k) for name, k in controls.items())]:
+            self.spelling[k] = token
+        self.fast = tiktoken.Encoding(path, pat_str=PIECES, mergeable_ranks=ranks, special_tokens={} if plain else controls)
+
+    @cached_property
+    def library(self) -> Tokenizer:
+        library = Tokenizer.from_file(self.path)
+        library.no_truncation()
+        library.no_padding()
+        library.encode_special_tokens = self.plain
+        return library
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids begin."""
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        before, numbers, limits = len(self.known), [], [0]
-        for text in texts:
-            numbers.extend(map(self.known.__getitem__, STRETCHES.findall(text)))
-            limits.append(len(numbers))
-        new = [e.ids for e in self.library.encode_batch(list(self.known)[before:], add_special_tokens=False)]
-        self.flat = np.concatenate([self.flat, *(np.array(ids, np.int64) for ids in new)])
-        self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum([len(ids) for ids in new], dtype=np.int64)])
-        number = np.array(numbers, np.int64)
-        ids, ends = gather(self.flat, self.begins[number], np.diff(self.begins)[number])
-        return ids, np.concatenate([[0], ends])[limits]
+        ids = [np.zeros(0, np.uint32), *map(self._ids, texts)]
+        return np.concatenate(ids), np.cumsum([len(own) for own in ids], dtype=np.int64)
+
+    def _ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 @lru_cache(maxsize=4)
-def encoder(path: str, plain: bool = False) -> Encoder:
+def encoder(path: str) -> Encoder:
     """The encoder for a file that every worker has (one for each worker)."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks side by side
-    return Encoder(path, plain)
+    return Encoder(path)

@@ -8,7 +8,7 @@ from quillspark.llm import packing, tokens
 
 # Made up, with control strings and odd white space inside.
 TEXTS = [None, "", " ", "one two  three\n\n four", "a<|endoftext|> b  <|endoftext|>", "x\x1c y!\x1f !\xa0 \x85z  ", "word " * 3000,
-         "日本語 テキスト 🙂", "q" * 5000, "　 a  \tb​ c", "don't  've 12 345 ½"]
+         "日本語 テキスト 🙂", "q" * 5000, "\u3000\u2003a \u1680 \tb\u200b c\u2028", "don't  've 12 345 ½"]
 
 
 @pytest.fixture(scope="module")
@@ -54,10 +54,7 @@ def test_empty_table(spark):
     assert packing.pack(none, packing.vocabulary_path()).count() == 0
 
 
-def test_remembered_stretches_change_nothing(library, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED", 4)
-    own = tokens.Encoder(packing.vocabulary_path(), False)
-    for _ in range(2):
-        ids, limits = own.encode([t or "" for t in TEXTS])
-        for text, a, z in zip(TEXTS, limits[:-1], limits[1:]):
-            assert ids[a:z].tolist() == library.encode(text or "", add_special_tokens=False).ids, text
+def test_very_many_blanks(library):
+    own = tokens.encoder(packing.vocabulary_path())
+    for text in ("x" + " " * 2_000_000 + "y <|endoftext|>", *(t or "" for t in TEXTS)):
+        assert own.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
