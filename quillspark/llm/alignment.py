@@ -24,12 +24,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillspark.llm.bpe import byte_letters
 from quillspark.llm.counts import frequent, summed
-from quillspark.llm.tokens import Encoder, gather
+from quillspark.llm.tokens import Encoder
 from quillspark.llm.words import slices, utf8
 from quillspark.session import read_table
 from quillspark.storage import stored
@@ -40,7 +39,7 @@ LANE = 128
 ID_BITS = 24
 # Pairs whose counts every task holds at most.
 HEAD = 1 << 18
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 1 << 20
 
 
 class Bytes(NamedTuple):
@@ -57,7 +56,9 @@ class Bytes(NamedTuple):
 
     def spelled(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all ids in a row, and where each id's end."""
-        return gather(self.flat, self.begins[ids], self.sizes[ids])
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        return self.flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.begins[ids] - ends + sizes, sizes)], ends
 
 
 class Vocabularies:
@@ -66,15 +67,12 @@ class Vocabularies:
     def __init__(self, folder: str):
         self.first = Encoder(os.path.join(folder, "byte_bpe_50k.json"), plain=True)
         self.second = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
-        byte = {letter: k for k, letter in enumerate(byte_letters())}
-        names = [self.first.library.id_to_token(k) or "" for k in range(self.first.library.get_vocab_size())]
-        # A control string's letters stand for themselves.
-        self.first_bytes = Bytes.of([bytes(byte[c] for c in name) for name in names])
+        self.first_bytes = Bytes.of(self.first.spelling)
         pieces = [self.second.id_to_piece(k) for k in range(self.second.get_piece_size())]
         self.second_bytes = Bytes.of([bytes([int(p[3:5], 16)]) if self.second.is_byte(k) else p.replace("▁", " ").encode()
                                       for k, p in enumerate(pieces)])
         #: Each id as text, followed by each of the marks that can stand after it.
-        most = max(len(names), len(pieces))
+        most = max(self.first.size, len(pieces))
         self.written = pa.array([f"{k}{mark}" for mark in (",", "|", ";", "") for k in range(most)])
         self.most = most
 
@@ -84,7 +82,7 @@ class Vocabularies:
         source, limits = utf8(pa.array(spaced, pa.large_string()))
         first, first_limits = self.first.encode(spaced)
         pieces = self.second.encode([text or "" for text in texts], num_threads=1)
-        second = np.fromiter((k for own in pieces for k in own), np.int64)
+        second = np.fromiter((k for own in pieces for k in own), np.int32)
         second_limits = np.concatenate([[0], np.cumsum([len(own) for own in pieces], dtype=np.int64)])
         same = np.ones(len(texts), bool)
         for ids, own, spelling in ((first, first_limits, self.first_bytes), (second, second_limits, self.second_bytes)):
@@ -127,7 +125,7 @@ def _groups(v: Vocabularies, a: np.ndarray, b: np.ndarray, limits: np.ndarray, c
     before = np.concatenate([[0], cut_b + 1])  # tokens of b up to the end of each group
     last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
     last_a[cut_a], last_b[cut_b] = 1, 1
-    token = np.empty(len(a) + len(b), np.int64)
+    token = np.empty(len(a) + len(b), np.int32)
     token[np.arange(len(a)) + before[np.cumsum(last_a) - last_a]] = a + v.most * last_a
     token[np.arange(len(b)) + (cut_a + 1)[np.cumsum(last_b) - last_b]] = b + 2 * v.most * last_b
     final = limits[1:][np.diff(limits) > 0] - 1
@@ -135,24 +133,23 @@ def _groups(v: Vocabularies, a: np.ndarray, b: np.ndarray, limits: np.ndarray, c
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(limits, pa.int32()), v.written.take(pa.array(token))), "")
 
 
-def _align(v: Vocabularies, texts: list[str | None]) -> pa.StructArray:
+def align_texts(v: Vocabularies, texts: list[str | None]) -> list[pa.Array]:
+    """The columns of :func:`align` for some texts."""
     a, end_a, limit_a, b, end_b, limit_b = v.encode(texts)
     i, j, together = lockstep(end_a, end_b)
-    text = np.searchsorted(limit_a, i, "right") - 1
     cut = np.sort(i[together])
-    groups = np.diff(np.searchsorted(cut, limit_a))
     written = _groups(v, a, b, limit_a + limit_b, cut, np.sort(j[together]))
-    pair = a[i] << ID_BITS | b[j]
+    text = np.searchsorted(limit_a, i, "right") - 1
+    pair = a[i].astype(np.int64) << ID_BITS | b[j]
     order = np.lexsort((pair, text))
     pair, text = pair[order], text[order]
     first = np.flatnonzero((np.diff(pair, prepend=-1) != 0) | (np.diff(text, prepend=-1) != 0))
     times = np.diff(np.append(first, len(pair)))
     own = np.searchsorted(text[first], np.arange(len(texts) + 1)).tolist()
-    pair, times = pair[first].astype("<i8"), times.astype("<i8")
-    binary = [pa.array([column[s:e].tobytes() for s, e in zip(own, own[1:])], pa.binary()) for column in (pair, times)]
-    numbers = [np.diff(limit_a), np.diff(limit_b), groups, np.bincount(text, minlength=len(texts))]
-    return pa.StructArray.from_arrays([*(pa.array(n, pa.int64()) for n in numbers), written, *binary],
-                                      ["n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
+    numbers = [np.diff(limit_a), np.diff(limit_b), np.diff(np.searchsorted(cut, limit_a)), np.bincount(text, minlength=len(texts))]
+    return [*(pa.array(n, pa.int64()) for n in numbers), written,
+            *(pa.array([column[s:e].astype("<i8").tobytes() for s, e in zip(own, own[1:])], pa.binary())
+              for column in (pair[first], times))]
 
 
 @lru_cache(maxsize=2)
@@ -161,16 +158,23 @@ def load(folder: str) -> Vocabularies:
     return Vocabularies(folder)
 
 
-def alignment(text: Column, folder: str) -> Column:
-    """How the tokens of each text line up: numbers of tokens, groups and links, ``groups`` as text
-    (``a1,a2|b1;a3|b2,b3``: ids of the first vocabulary, then of the second), and the linked id pairs
-    with how often the text links them (binary, 64-bit integers)."""
-    @F.arrow_udf("n_a long, n_b long, n_groups long, n_links long, groups string, pairs binary, times binary")
-    def align(texts: pa.Array) -> pa.Array:
-        parts = [_align(load(folder), part.to_pylist()) for _, part in slices(texts, TEXT_BYTES)]
-        return pa.concat_arrays(parts) if parts else _align(load(folder), [])
+def align(docs: DataFrame, folder: str) -> DataFrame:
+    """How the tokens of each row of ``docs`` (doc_id, text) line up.
+
+    Returns ``doc_id``, the numbers of tokens, groups and links (``n_a``, ``n_b``, ``n_groups``,
+    ``n_links``), ``groups`` as text (``a1,a2|b1;a3|b2,b3``: ids of the first vocabulary, then of the
+    second), and the linked ``pairs`` of ids with the ``times`` that the text links them (binary, 64-bit
+    integers).
+    """
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, part in slices(batch.column("text"), TEXT_BYTES):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(at, len(part)), *align_texts(load(folder), part.to_pylist())],
+                    ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"])
 
-    return align(text)
+    return docs.select("doc_id", "text").mapInArrow(
+        rows, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs binary, times binary")
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
@@ -226,8 +230,7 @@ def with_support(aligned: DataFrame) -> DataFrame:
 
 def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two public vocabularies' tokens line up in every document."""
-    docs = read_table(spark, data_dir, "documents")
-    aligned = docs.select("doc_id", alignment(F.col("text"), os.environ["TOKENIZER_DIR"]).alias("s")).select("doc_id", "s.*")
+    aligned = align(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
     digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
     short = aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest.alias("groups_sha256"), "pairs", "times")
     return with_support(stored(short, "alignment"))

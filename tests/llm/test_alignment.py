@@ -53,8 +53,8 @@ def test_against_one_text_at_a_time(spark, monkeypatch, head):
     monkeypatch.setattr(alignment, "HEAD", head)
     monkeypatch.setattr(alignment, "TEXT_BYTES", 300)
     rows = spark.createDataFrame([(k, t, "x") for k, t in enumerate(TEXTS)], "doc_id long, text string, pairs string")
-    table = rows.repartition(3).select("doc_id", alignment.alignment(rows.text, os.environ["TOKENIZER_DIR"]).alias("s"))
-    got = alignment.with_support(alignment.stored(table.select("doc_id", "s.*"), "rows")).orderBy("doc_id").collect()
+    table = alignment.align(rows.repartition(3), os.environ["TOKENIZER_DIR"])
+    got = alignment.with_support(alignment.stored(table, "rows")).orderBy("doc_id").collect()
     assert [(r.n_a, r.n_b, r.n_groups, r.n_links, r.groups, r.n_best, r.count_sum) for r in got] == expected(TEXTS)
 
 
@@ -67,5 +67,5 @@ def test_any_entry_gives_the_same_links():
 
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
-    table = none.select("doc_id", alignment.alignment(none.text, os.environ["TOKENIZER_DIR"]).alias("s")).select("doc_id", "s.*")
-    assert alignment.with_support(alignment.stored(table, "rows")).count() == 0
+    table = alignment.stored(alignment.align(none, os.environ["TOKENIZER_DIR"]), "rows")
+    assert alignment.with_support(table).count() == 0
