@@ -3,10 +3,13 @@
 The vocabulary is one of lower-case words with end marks: texts are lower-cased, white space
 is dropped, and every piece (letters, one digit, or other signs) is merged on its own.  The
 pieces of many texts are merged together: their symbols lie in one flat array, and each
-round looks all neighbouring pairs up by binary search in the sorted pair keys, then joins
-the lowest-ranked, leftmost pair of every piece.  Pieces already seen by a worker are looked
+round joins the lowest-ranked pair of every piece wherever it occurs there.  New neighbours are
+looked up by binary search in the sorted pair keys.  Pieces already seen by a worker are looked
 up, so the rounds run over new pieces only.
 
+Joining all occurrences of a pair at once gives the same ids as one at a time if no merge that needs
+a joined token ranks before the merge that makes it, which loading a vocabulary checks.
+
 Null texts count as empty and encode to no ids.
 """
 
@@ -14,6 +17,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from functools import lru_cache
 
@@ -22,12 +26,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from quillspark.llm.words import slices, utf8
 from quillspark.session import read_table
 
 END = "</w>"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+# Lower case by the library's own tables, for characters that Python doesn't know.
+_NEWEST = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
 # Rank of a pair that the vocabulary doesn't merge.
 _NEVER = np.int64(1 << 40)
 # Pieces that one worker remembers before it starts anew, and bytes of text handled at once.
@@ -40,6 +47,31 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@lru_cache(maxsize=1)
+def characters() -> tuple[regex.Pattern, re.Pattern]:
+    """How a text with characters is parted that Python's tables don't know yet, and these characters.
+
+    The regex module knows some letters and numbers that are too new for the vocabulary's library, which
+    takes them for signs; the library itself tells which.
+    """
+    new = "".join(c for c in regex.findall(r"[\p{L}\p{M}\p{N}]", "".join(map(chr, range(0x80, 0x110000))))
+                  if unicodedata.category(c) == "Cn")
+
+    def signs(kind: str) -> str:
+        known = pre_tokenizers.Split(Regex(rf"\p{{{kind}}}+"), "removed", invert=True).pre_tokenize_str(new)
+        return _ranges(set(regex.findall(rf"\p{{{kind}}}", new)) - set("".join(part for part, _ in known)))
+
+    letter, number = (rf"[\p{{{kind}}}--[\0{signs(kind)}]]" for kind in "LN")
+    return (regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|{letter}+|{number}|[^\p{{White_Space}}{letter}{number}]+", regex.V1),
+            re.compile(f"[{_ranges(set(new))}]" if new else r"(?!)"))
+
+
+def _ranges(letters: set[str]) -> str:
+    """Characters as the inside of a character class."""
+    own = "".join("x" if chr(k) in letters else " " for k in range(0x110000))
+    return "".join(f"\\U{m.start():08x}-\\U{m.end() - 1:08x}" for m in re.finditer("x+", own))
+
+
 def byte_letters() -> list[str]:
     """The printable character that stands for each byte in the vocabulary's tokens: itself
     where it is printable, else the next free one from U+0100 on."""
@@ -63,6 +95,9 @@ class Vocabulary:
         order = np.argsort(keys)
         self.pairs, self.ranks = keys[order], order.astype(np.int64)
         self.joined = np.array([ids[a + b] for a, b in merges], np.int64)
+        made = {a + b: rank for rank, (a, b) in enumerate(merges)}
+        if len(made) < len(merges) or any(max(made.get(a, -1), made.get(b, -1)) > made[a + b] for a, b in merges):
+            raise ValueError("merges don't come in the order in which they were learned")
         names = {i: t for t, i in {**ids, **self.special}.items()}
         tokens = pa.array([names.get(i, "") + " " for i in range(max(names) + 1)])
         self.letters, self.letter_limits = utf8(tokens)
@@ -80,25 +115,26 @@ class Vocabulary:
         symbols = self.first[raw]
         symbols[limits[1:] - 1] = self.final[raw[limits[1:] - 1]]
         owner = np.repeat(np.arange(len(pieces)), np.diff(limits))
+        rank = self._ranks(symbols, owner, np.arange(len(symbols)))
         done_symbols, done_owner = [], []
         while len(symbols):
-            keys = symbols[:-1] << 32 | symbols[1:]
-            at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-            rank = np.where((self.pairs[at] == keys) & (owner[:-1] == owner[1:]),
-                            self.ranks[at], _NEVER)
-            rank = np.append(rank, _NEVER)
             begins = np.flatnonzero(np.diff(owner, prepend=-1))
-            # Lowest rank first, then leftmost: position breaks ties within a piece.
-            best = np.minimum.reduceat(rank << 22 | np.arange(len(rank)), begins)
-            settled = best >> 22 == _NEVER
-            best = (best & ((1 << 22) - 1))[~settled]
-            symbols[best] = self.joined[rank[best]]
-            keep = np.ones(len(symbols), bool)
-            keep[best + 1] = False
-            over = np.repeat(settled, np.diff(np.append(begins, len(symbols))))
+            sizes = np.diff(np.append(begins, len(symbols)))
+            lowest = np.minimum.reduceat(rank, begins)
+            over = np.repeat(lowest == _NEVER, sizes)
+            at = np.flatnonzero((rank == np.repeat(lowest, sizes)) & ~over)
+            # Where occurrences overlap, as in "aaa", every other one counts, from the left.
+            chain = np.flatnonzero(np.diff(at, prepend=-2) != 1)
+            at = at[(np.arange(len(at)) - np.repeat(chain, np.diff(np.append(chain, len(at))))) % 2 == 0]
+            symbols[at] = self.joined[rank[at]]
             done_symbols.append(symbols[over])
             done_owner.append(owner[over])
-            symbols, owner = symbols[keep & ~over], owner[keep & ~over]
+            keep = ~over
+            keep[at + 1] = False
+            at = (np.cumsum(keep) - 1)[at]
+            symbols, owner, rank = symbols[keep], owner[keep], rank[keep]
+            changed = np.concatenate([at, at[at > 0] - 1])
+            rank[changed] = self._ranks(symbols, owner, changed)
         if not done_owner:
             return np.zeros(0, np.uint32), np.zeros(len(pieces) + 1, np.int64)
         owner = np.concatenate(done_owner)
@@ -107,18 +143,19 @@ class Vocabulary:
         return (np.concatenate(done_symbols)[order].astype(np.uint32),
                 np.concatenate([[0], np.cumsum(sizes)]))
 
+    def _ranks(self, symbols: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rank of the pair that begins at each of the places ``at``."""
+        if not len(symbols):
+            return np.zeros(0, np.int64)
+        after = np.minimum(at + 1, len(symbols) - 1)
+        keys = symbols[at] << 32 | symbols[after]
+        place = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        return np.where((self.pairs[place] == keys) & (owner[at] == owner[after]) & (after > at), self.ranks[place], _NEVER)
+
     def _learn(self, before: int) -> None:
-        new = list(self.known)[before:]
-        at = 0
-        while at < len(new):  # so many symbols at once that positions fit their 22 bits
-            to, size = at, 0
-            while to < len(new) and (to == at or size + 4 * len(new[to]) < 1 << 22):
-                size += 4 * len(new[to])
-                to += 1
-            flat, begins = self.merge(new[at:to])
-            self.begins = np.concatenate([self.begins, begins[1:] + len(self.flat)])
-            self.flat = np.concatenate([self.flat, flat])
-            at = to
+        flat, begins = self.merge(list(self.known)[before:])
+        self.begins = np.concatenate([self.begins, begins[1:] + len(self.flat)])
+        self.flat = np.concatenate([self.flat, flat])
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Little-endian unsigned 32-bit ids of each text, as binary values."""
@@ -143,10 +180,10 @@ class Vocabulary:
         """The pieces of a text; control strings stand as they are, all else in lower case."""
         found, at = [], 0
         for control in self.controls.finditer(text):
-            found += PIECES.findall(_lower(text[at:control.start()]))
+            found += _parted(text[at:control.start()])
             found.append(control.group())
             at = control.end()
-        return found + PIECES.findall(_lower(text[at:] if at else text))
+        return found + _parted(text[at:] if at else text)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Token strings joined by one space, as the vocabulary's file (it names no decoder)
@@ -174,11 +211,15 @@ class _Numbers(dict):
         return number
 
 
-def _lower(text: str) -> str:
-    """Composed characters in lower case, each on its own (so no final form of sigma)."""
+def _parted(text: str) -> list[str]:
+    """The pieces of a text of composed characters in lower case, each on its own (so no final form of
+    sigma)."""
     if text.isascii():
-        return text.lower()
-    return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return PIECES.findall(text.lower())
+    newest, new = characters()
+    if not text.replace("\n", " ").isprintable() and new.search(text):  # the first test is far faster
+        return newest.findall(_NEWEST.normalize_str(text))
+    return PIECES.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
 
 def _binary(data: np.ndarray, limits: np.ndarray) -> pa.Array:

@@ -1,5 +1,8 @@
 """Encoding and decoding against the tokenizers library and hand-made odd texts."""
 
+import random
+import time
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 import numpy as np
@@ -47,6 +50,19 @@ def test_any_text(vocabulary, library, texts):
     check(vocabulary, library, texts)
 
 
+def test_every_character(vocabulary, library):
+    letters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    # Between letters, digits and signs it shows what the character counts as.
+    check(vocabulary, library, ["".join(f"a{c}a1{c}1!{c}! " for c in letters[k:k + 5000]) for k in range(0, len(letters), 5000)])
+
+
+def test_very_long_words(vocabulary, library):
+    rng = random.Random(5)
+    begin = time.monotonic()
+    check(vocabulary, library, ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=200_000)), "a" * 3_000_000, "ab" * 100_001, "!?" * 99_999])
+    assert time.monotonic() - begin < 60
+
+
 def test_forgetting_pieces_changes_nothing(vocabulary, library, monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED", 3)
     monkeypatch.setattr(bpe, "TEXT_BYTES", 20)
