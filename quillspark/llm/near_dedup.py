@@ -1,14 +1,16 @@
 """Near duplicates by a multi-index Hamming join of MinHash signatures.
 
-Each text becomes its set of word shingles, and the set a signature of 64 symbols of 8 bits
-(the low bits of 64 MinHash values).  Two texts of similarity s differ in about 64 * (1 - s)
-symbols.  The signature is cut into 8 chunks; if two signatures differ in at most 15 symbols,
-some chunk differs in at most one.  So each chunk is indexed 8 times, each time leaving one
-symbol out, and every pair within the distance shares a key.  Shingle sets then confirm links.
+Each text becomes its set of word shingles, and the set a signature of 50 symbols of 16 bits (from 50
+MinHash values).  Two texts of similarity s differ in about 50 * (1 - s) symbols.  The signature is cut
+into 10 chunks; if two signatures differ in at most 19 symbols, some chunk differs in at most one.  So
+each chunk is indexed 5 times, each time leaving one symbol out, and every pair within the distance
+shares a key.  Most pairs beyond it do too: at a similarity of 0.8, all but one or two in a million.
+Shingle sets then confirm links.
 
 Keys shared by thousands of copies never become all pairs.  Texts with equal sets are one node.
-Within a key each node is first compared with the lowest one only; nodes that this already
-connects need no further link, and only pairs from different components are compared after.
+Within a key each node is first compared with the lowest one only, which connects nearly all of them.
+The others are then compared with the nodes that they aren't connected with, closest first, where the
+rows of a key are: each names one link to every component that it belongs with, and nothing else.
 
 Null and empty texts have no shingles and link with nothing.
 """
@@ -28,11 +30,13 @@ from quillspark.storage import stored
 from quillspark.llm.words import mix, slices, words
 from quillspark.session import read_table
 
-SYMBOLS, CHUNKS = 64, 8
-# A longer signature tells before sets are fetched whether two texts can be similar enough.
-WIDE = 256
-# Rows of one key that are compared with each other in one piece.
-BLOCK = 512
+CHUNKS, IN_CHUNK = 10, 5
+SYMBOLS = CHUNKS * IN_CHUNK
+# A longer signature, whose other symbols have 8 bits, tells before sets are fetched whether two texts
+# can be similar enough: if the symbols that differ are within so many standard deviations.
+WIDE, DEVIATIONS = 256, 5
+# Rows of one key that are compared with each other in one task: those that search, and all others.
+SEARCHERS, OTHERS = 512, 4096
 TEXT_BYTES = 2 << 20
 
 _random = np.random.default_rng(11)
@@ -63,14 +67,18 @@ def distinct(hashes: np.ndarray) -> np.ndarray:
 
 
 def signatures(hashes: np.ndarray, limits: np.ndarray, symbols: int) -> list[bytes | None]:
-    """MinHash symbols of each text's shingles; None where it has none."""
+    """MinHash symbols of each text's shingles, the first ``SYMBOLS`` with 16 bits, others with 8; None
+    where it has none."""
     filled = np.flatnonzero(np.diff(limits))
     out: list[bytes | None] = [None] * (len(limits) - 1)
     if len(filled):
         short = (hashes >> np.uint64(32)).astype(np.uint32)
         lowest = np.stack([np.minimum.reduceat((short ^ flip) * factor, limits[filled])
                            for flip, factor in zip(_FLIP[:symbols], _FACTOR[:symbols])], axis=1)
-        for k, row in zip(filled.tolist(), ((lowest * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)):
+        spread = lowest * np.uint32(0x9E3779B1)
+        rows = np.concatenate([(spread[:, :SYMBOLS] >> np.uint32(16)).astype("<u2").view(np.uint8),
+                               (spread[:, SYMBOLS:] >> np.uint32(24)).astype(np.uint8)], axis=1)
+        for k, row in zip(filled.tolist(), rows):
             out[k] = row.tobytes()
     return out
 
@@ -110,17 +118,19 @@ def _set(text: Column, size: int) -> Column:
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """64 keys for each signature: chunk and left-out symbol (6 bits), the other 7 symbols."""
+    """One key for each symbol of each signature: the other symbols of its chunk, and its place."""
     for batch in batches:
         for at in range(0, len(batch), 4096):
             part = batch.slice(at, 4096)
             raw = b"".join(part.column("signature").to_pylist())
-            chunks = np.frombuffer(raw, "<u8").reshape(-1, CHUNKS)
-            out = np.empty((len(part), CHUNKS, 8), np.uint64)
-            for k in range(8):
-                low = chunks & np.uint64((1 << 8 * k) - 1)
-                high = (chunks >> np.uint64(8 * k)) >> np.uint64(8) << np.uint64(8 * k)
-                out[:, :, k] = low | high | (np.arange(CHUNKS, dtype=np.uint64) * np.uint64(8) + np.uint64(k)) << np.uint64(56)
+            chunks = np.frombuffer(raw, "<u2").reshape(-1, CHUNKS, IN_CHUNK).astype(np.uint64)
+            out = np.empty(chunks.shape, np.uint64)
+            for k in range(IN_CHUNK):
+                rest = np.zeros(chunks.shape[:2], np.uint64)
+                for other in range(IN_CHUNK):
+                    if other != k:
+                        rest = rest << np.uint64(16) | chunks[:, :, other]
+                out[:, :, k] = mix(rest) + mix(np.arange(CHUNKS, dtype=np.uint64) * np.uint64(IN_CHUNK) + np.uint64(k + 1))
             node = part.column("node").to_numpy()
             yield pa.RecordBatch.from_arrays([pa.array(out.ravel().view(np.int64)),
                                               pa.array(np.repeat(node, SYMBOLS))], ["key", "node"])
@@ -149,71 +159,111 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.col("common") * (100 + percent) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
 
-def _close_pairs(most: int):
-    """Task-side step over rows sorted by (key, low, high): pairs from different components
-    whose long signatures differ in at most ``most`` symbols, each under its first key only."""
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _links(most: int, percent: int):
+    """Task-side step over rows sorted by cell (key, block, part), those that search first.  Each of them
+    is linked once with every other component in which its cell has a node that is similar enough.  Sets
+    are compared if the long signatures differ in at most ``most`` symbols."""
+    def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             rest = pa.concat_tables([rest, table]).combine_chunks() if rest is not None else table
-            group = _groups(rest)
-            whole = int(np.searchsorted(group, group[-1]))  # the last group may go on
+            cell = _cells(rest)
+            whole = int(np.searchsorted(cell, cell[-1]))  # the last cell may go on
             if whole:
-                yield _compare(rest.slice(0, whole), group[:whole], most)
+                yield _compare(rest.slice(0, whole), cell[:whole], most, percent)
                 rest = rest.slice(whole)
         if rest is not None and len(rest):
-            yield _compare(rest, _groups(rest), most)
-    return pairs
+            yield _compare(rest, _cells(rest), most, percent)
+    return partners
 
 
-def _groups(table: pa.Table) -> np.ndarray:
-    columns = np.stack([table[c].to_numpy() for c in ("key", "low", "high")])
+def _cells(table: pa.Table) -> np.ndarray:
+    columns = np.stack([table[c].to_numpy() for c in ("key", "block", "part")])
     return np.cumsum(np.append(False, (columns[:, 1:] != columns[:, :-1]).any(axis=0)))
 
 
-def _compare(table: pa.Table, group: np.ndarray, most: int) -> pa.RecordBatch:
-    slot, node, component, block, low, high = (
-        table[c].to_numpy() for c in ("key", "node", "component", "block", "low", "high"))
-    slot = slot.view(np.uint64) >> np.uint64(56)
-    wide = np.frombuffer(b"".join(table["wide"].to_pylist()), np.uint8).reshape(-1, WIDE)
-    found = []
-    for step in range(1, len(group)):
-        at = np.flatnonzero(group[:-step] == group[step:])
-        if not len(at):
-            break
-        to = at + step
-        use = (component[at] != component[to]) & ((low[at] == high[at]) | (block[at] != block[to]))
-        at, to = at[use], to[use]
-        for k in range(0, len(at), 1 << 14):
-            i, j = at[k:k + (1 << 14)], to[k:k + (1 << 14)]
-            differ = wide[i] != wide[j]
-            chunks = differ[:, :SYMBOLS].reshape(-1, CHUNKS, 8)
-            errors = chunks.sum(axis=2)
-            chunk = (errors <= 1).argmax(axis=1)
-            first = chunk * 8 + chunks[np.arange(len(i)), chunk].argmax(axis=1)
-            use = (first == slot[i]) & (differ.sum(axis=1) <= most)
-            found.append(np.stack([node[i[use]], node[j[use]]]))
-    a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-
-def _remaining_pairs(members: DataFrame, linked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a key but not yet a component, and may be similar enough."""
-    placed = stored(members.join(linked.withColumnRenamed("component", "c"), "node", "left")
-                    .select("key", "node", F.coalesce("c", "node").alias("component")), "members")
-    split = stored(placed.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("x"),
-                                             F.max("component").alias("y"))
-                   .where("x < y").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "keys")
-    rows = (placed.join(split, "key").join(sets.select("node", "wide"), "node")
-            .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("key", "node", "component", "block", F.least("block", "other").alias("low"),
-                    F.greatest("block", "other").alias("high"), "wide"))
+def _compare(table: pa.Table, cell: np.ndarray, most: int, percent: int) -> pa.RecordBatch:
+    key, node, component = (table[c].to_numpy() for c in ("key", "node", "component"))
+    other, outer = (table[c].to_numpy(zero_copy_only=False) for c in ("other", "outer"))
+    raw = np.frombuffer(b"".join(table["wide"].to_pylist()), np.uint8).reshape(len(table), -1)
+    short, long = np.ascontiguousarray(raw[:, :2 * SYMBOLS]).view("<u2"), raw[:, 2 * SYMBOLS:]
+    # Where the other rows of each cell begin and end.
+    ends = np.searchsorted(cell, cell, "right")
+    searching = np.flatnonzero(~other)
+    begins = np.searchsorted(2 * cell + other, 2 * cell[searching] + 1)
+    sizes = ends[searching] - begins
+    limits = np.concatenate([[0], np.cumsum(sizes)])
+    found = [np.zeros((3, 0), np.int64)]
+    for k in range(0, int(limits[-1]), 1 << 15):
+        pair = np.arange(k, min(k + (1 << 15), int(limits[-1])))
+        who = np.searchsorted(limits, pair, "right") - 1
+        i, j = searching[who], begins[who] + pair - limits[who]
+        # Two searching nodes meet twice.
+        use = (component[i] != component[j]) & (~outer[j] | (node[j] < node[i]))
+        i, j = i[use], j[use]
+        differ = short[i] != short[j]
+        chunks = differ.reshape(-1, CHUNKS, IN_CHUNK)
+        chunk = (chunks.sum(axis=2) <= 1).argmax(axis=1)
+        # A pair counts under the first key that it shares.
+        left_out = chunks[np.arange(len(i)), chunk].argmax(axis=1)
+        distance = differ.sum(axis=1) + (long[i] != long[j]).sum(axis=1)
+        use = (distance <= most) & (_key_at(short[i], chunk, left_out) == key[i].view(np.uint64))
+        found.append(np.stack([i[use], j[use], distance[use]]))
+    i, j, distance = np.concatenate(found, axis=1)
+    order = np.lexsort((distance, i))
+    links, last, own, done = [], -1, None, set()
+    sets = table["members"]
+    for x, y in zip(i[order].tolist(), j[order].tolist()):
+        if x != last:
+            last, own, done = x, np.frombuffer(sets[x].as_buffer(), np.uint64), set()
+        if component[y] not in done and _similar(own, np.frombuffer(sets[y].as_buffer(), np.uint64), percent):
+            done.add(component[y])
+            links.append((node[x], node[y]))
+    a, b = zip(*links) if links else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets are similar enough."""
+    if 100 * min(len(one), len(other)) < percent * max(len(one), len(other)):
+        return False
+    at = np.minimum(np.searchsorted(one, other), len(one) - 1)
+    return int((one[at] == other).sum()) * (100 + percent) >= percent * (len(one) + len(other))
+
+
+def _key_at(short: np.ndarray, chunk: np.ndarray, left_out: np.ndarray) -> np.ndarray:
+    """The key of one chunk and left-out symbol of each signature, as :func:`_keys` makes it."""
+    own = short.reshape(-1, CHUNKS, IN_CHUNK)[np.arange(len(short)), chunk].astype(np.uint64)
+    rest = np.zeros(len(short), np.uint64)
+    for other in range(IN_CHUNK):
+        rest = np.where(left_out == other, rest, rest << np.uint64(16) | own[:, other])
+    return mix(rest) + mix((chunk * IN_CHUNK + left_out + 1).astype(np.uint64))
+
+
+def _search(members: DataFrame, linked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links of every node that isn't connected with the lowest one under a key with nodes from other
+    components under that key."""
+    own, lowest = linked.toDF("node", "c"), linked.toDF("hub", "h")
+    placed = stored(members.join(own, "node", "left").join(lowest, "hub", "left").select(
+        "key", "node", F.coalesce("c", "node").alias("component"),
+        (F.coalesce("c", "node") != F.coalesce("h", "hub")).alias("outer")), "members")
+    split = stored(placed.groupBy("key").agg(F.count("*").alias("n"), F.count_if("outer").alias("r")).where("r > 0").select(
+        "key", F.ceil(F.col("r") / SEARCHERS).cast("int").alias("blocks"), F.ceil(F.col("n") / OTHERS).cast("int").alias("parts")),
+        "keys")
+    rows = placed.join(split, "key").join(sets.select("node", "wide", "members"), "node")
+
+    def dealt(of: DataFrame, own: str, all_: str, other: bool) -> DataFrame:
+        """Each row goes to one block or part of its own side, and to all of the other side."""
+        mine = F.pmod(F.xxhash64("node"), F.col(f"{own}s")).cast("int").alias(own)
+        return of.select("key", mine, F.explode(F.sequence(F.lit(0), F.col(f"{all_}s") - 1)).alias(all_),
+                         F.lit(other).alias("other"), "node", "component", "outer", "wide", "members")
+
+    cells = dealt(rows.where("outer"), "block", "part", False).unionByName(dealt(rows, "part", "block", True))
     share = 1 - percent / 100
-    most = int(WIDE * share + 3.5 * (WIDE * share * (1 - share)) ** 0.5)
-    return (rows.repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-            .mapInArrow(_close_pairs(most), "a long, b long"))
+    most = int(WIDE * share + DEVIATIONS * (WIDE * share * (1 - share)) ** 0.5)
+    return (cells.repartition("key", "block", "part").sortWithinPartitions("key", "block", "part", "other")
+            .mapInArrow(_links(most, percent), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", size: int = 5, percent: int = 80) -> DataFrame:
@@ -240,9 +290,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", size: int = 5, perc
     hubs = members.where("hub != node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(_confirmed(hubs, sets, percent), "links")
     linked = stored(components(links), "components")
-    more = stored(_confirmed(_remaining_pairs(members.select("key", "node"), linked, sets, percent), sets, percent),
-                  "links")
-    linked = stored(components(links.unionByName(more)), "components")
+    more = stored(_search(members, linked, sets, percent), "links")
+    if more.head(1):
+        linked = stored(components(links.unionByName(more)), "components")
     of_digest = stored(nodes.select("digest", "node").join(linked, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")), "classes")
     return sketches.join(of_digest, "digest", "left").select(

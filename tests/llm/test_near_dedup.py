@@ -44,7 +44,8 @@ def copies(rng, n, length, most):
 
 @pytest.mark.parametrize("size,percent", [(3, 85), (5, 80)])
 def test_all_links_are_found(spark, monkeypatch, size, percent):
-    monkeypatch.setattr(near_dedup, "BLOCK", 16)  # so that a key's rows need several blocks
+    monkeypatch.setattr(near_dedup, "SEARCHERS", 4)  # so that a key's rows need several tasks
+    monkeypatch.setattr(near_dedup, "OTHERS", 16)
     rng = random.Random(size)
     texts = [t for _ in range(60) for t in copies(rng, 3, rng.choice([8, 40, 200]), 6)]
     texts += copies(rng, 250, 120, 14)  # a hot group that falls apart at its rim
