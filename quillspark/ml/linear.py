@@ -79,27 +79,38 @@ class Moments:
         return self.G.shape[0] - 1
 
 
-def _narrow_moments(df: DataFrame, xs: list[Column], y: Column, w: Column | None) -> Moments:
-    d = len(xs)
+def _moment_sums(xs: list[Column], y: Column, w: Column | None) -> list[Column]:
+    """The aggregates behind :class:`Moments`, in the order that :func:`_as_moments` expects."""
     z = xs + [F.lit(1.0)]
     wt = w if w is not None else F.lit(1.0)
-    exprs, index = [], []
+    sums = []
+    for i in range(len(z)):
+        sums += [F.sum(wt * z[i] * z[j]) for j in range(i, len(z))] + [F.sum(wt * z[i] * y)]
+    return sums + [F.sum(wt * y * y), F.sum(wt)]
+
+
+def _as_moments(sums: Sequence, d: int) -> Moments:
+    values = iter([0.0 if v is None else float(v) for v in sums])  # None: no rows
+    G, c = np.zeros((d + 1, d + 1)), np.zeros(d + 1)
     for i in range(d + 1):
         for j in range(i, d + 1):
-            exprs.append(F.sum(wt * z[i] * z[j]))
-            index.append(("G", i, j))
-        exprs.append(F.sum(wt * z[i] * y))
-        index.append(("c", i, 0))
-    exprs += [F.sum(wt * y * y), F.sum(wt)]
-    row = df.agg(*exprs).first()
-    G, c = np.zeros((d + 1, d + 1)), np.zeros(d + 1)
-    for (kind, i, j), v in zip(index, row[:-2]):
-        v = 0.0 if v is None else float(v)  # no rows
-        if kind == "G":
-            G[i, j] = G[j, i] = v
-        else:
-            c[i] = v
-    return Moments(G, c, float(row[-1] or 0.0), float(row[-2] or 0.0))
+            G[i, j] = G[j, i] = next(values)
+        c[i] = next(values)
+    syy, n = values
+    return Moments(G, c, n, syy)
+
+
+def _narrow_moments(df: DataFrame, xs: list[Column], y: Column, w: Column | None) -> Moments:
+    return _as_moments(df.agg(*_moment_sums(xs, y, w)).first(), len(xs))
+
+
+def moments_by(df: DataFrame, group, xs: Sequence, y, extra: Sequence[Column] = ()) -> dict[object, tuple[Moments, tuple]]:
+    """The moments of each of a few groups of rows in one pass, and the ``extra`` aggregates over it.  The
+    columns must not hold NULLs."""
+    xs = [_c(x).cast("double") for x in xs]
+    rows = df.groupBy(_c(group)).agg(*_moment_sums(xs, _c(y).cast("double"), None), *extra).collect()
+    cut = -len(extra) or None
+    return {r[0]: (_as_moments(r[1:cut], len(xs)), tuple(r)[cut:] if extra else ()) for r in rows}
 
 
 def _wide_moments(df: DataFrame, xs: list[Column], y: Column, w: Column | None) -> Moments:

@@ -7,6 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillspark.storage import stored
+
+# Ranges of values, about equally full, that running counts are added up in.
+RANGES = 200
+
 
 def drop_empty_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows in which every column (of ``subset``) is NULL."""
@@ -50,3 +55,24 @@ def tail_rows(df: DataFrame, group: str, order_by: str, n: int = 5) -> DataFrame
     """Per ``group``, the ``n`` rows with the largest ``order_by``."""
     w = Window.partitionBy(group).orderBy(F.col(order_by).desc())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
+def running_count(df: DataFrame, keys: Sequence[str], value: str, n: str) -> DataFrame:
+    """Add to rows that are unique in ``keys`` and ``value`` how much of ``n`` lies ``below`` their value, how
+    much lies there or at the value (``upto``), and the key's ``total``.
+
+    Values are dealt into ranges by estimated quantiles.  Each range is added up by itself and then moved
+    by the sum of those before it, so a key with very many values is spread over many tasks.
+    """
+    keys = list(keys)
+    df = stored(df, "counted-values")
+    cuts = df.groupBy(*keys).agg(F.percentile_approx(value, [k / RANGES for k in range(1, RANGES)]).alias("_cuts"))
+    dealt = df.join(cuts, keys).withColumn("_range", F.size(F.filter("_cuts", lambda c: c < F.col(value)))).drop("_cuts")
+    by_key = Window.partitionBy(*keys)
+    sums = dealt.groupBy(*keys, "_range").agg(F.sum(n).alias("_n")).select(
+        *keys, "_range", (F.sum("_n").over(by_key.orderBy("_range")) - F.col("_n")).alias("_before"),
+        F.sum("_n").over(by_key).alias("total"))
+    within = F.sum(n).over(Window.partitionBy(*keys, "_range").orderBy(value))
+    return (dealt.withColumn("_within", within).join(sums, [*keys, "_range"])
+            .withColumn("upto", F.col("_before") + F.col("_within")).withColumn("below", F.col("upto") - F.col(n))
+            .select(*df.columns, "below", "upto", "total"))
