@@ -192,16 +192,31 @@ class Index(NamedTuple):
 
     def search(self, texts: pa.Array) -> list[list[dict]]:
         out: list[list[dict]] = []
+        sizes = np.array(self.sizes)
+        # Which item has which word; the last column stands for unknown words.
+        has = np.zeros((len(sizes), len(self.known.word) + 1), bool)
+        for item, bits in enumerate(self.bits):
+            has[item, self.known.find(np.array(list(bits), np.uint64))] = True
         for _, part in slices(texts, TEXT_BYTES):
             found: list[dict[int, dict]] = [{} for _ in range(len(part))]
             hashes, bounds = _words(part)
+            place = self.known.find(hashes)
             sums, text, first = _passages(part, self.known, self.vectors, COVER * self.lengths.min())
             length = np.linalg.norm(sums, axis=1)
             for k in range(0, len(sums), 4096):
                 along = sums[k:k + 4096] @ self.passages.T
                 close = (along > COSINE * length[k:k + 4096, None]) & (along > COVER * self.lengths)
-                for p, q in zip(*np.nonzero(close)):
-                    item, t = int(self.owner[q]), int(text[k + p])
+                p, q = np.nonzero(close)
+                # Several passages of one item can be close to the same place.
+                once = np.unique(p * len(self.ids) + self.owner[q])
+                p, item = once // len(self.ids), once % len(self.ids)
+                a, z = self._around(sizes[item], bounds[text[k + p]], bounds[text[k + p] + 1], first[k + p])
+                ends = np.cumsum(z - a)
+                word = place[np.arange(ends[-1] if len(ends) else 0) + np.repeat(z - ends, z - a)]
+                hits = np.diff(np.concatenate([[0], np.cumsum(has[np.repeat(item, z - a), word])])[np.append(0, ends)])
+                enough = hits >= SHARE * sizes[item]
+                for p, item in zip(p[enough].tolist(), item[enough].tolist()):
+                    t = int(text[k + p])
                     if item not in found[t]:
                         share = self._share(item, hashes, bounds[t], bounds[t + 1], int(first[k + p]))
                         if share:
@@ -209,11 +224,16 @@ class Index(NamedTuple):
             out += [[f[i] for i in sorted(f)] for f in found]
         return out
 
+    @staticmethod
+    def _around(size, begin, end, at):
+        """Limits of the words around ``at`` among which an item of ``size`` words must stand."""
+        return np.maximum(begin, at - size), np.minimum(end, at + 2 * STEP + size)
+
     def _share(self, item: int, hashes: np.ndarray, begin: int, end: int, at: int) -> float:
         """The part of the item's words that stand around ``at`` in their order, or 0 if they
         are too few or lack the ending."""
         size, answer = self.sizes[item], _answer_size(self.sizes[item])
-        around = hashes[max(begin, at - size):min(end, at + 2 * STEP + size)].tolist()
+        around = hashes[slice(*self._around(size, begin, end, at))].tolist()
         found = common_subsequence(size, self.bits[item], around, SHARE * size)
         if found < SHARE * size or common_subsequence(answer, self.answers[item], around) < ANSWER_SHARE * answer:
             return 0.0

@@ -190,7 +190,8 @@ def _compare(table: pa.Table, cell: np.ndarray, most: int, percent: int) -> pa.R
     short, long = np.ascontiguousarray(raw[:, :2 * SYMBOLS]).view("<u2"), raw[:, 2 * SYMBOLS:]
     # Where the other rows of each cell begin and end.
     ends = np.searchsorted(cell, cell, "right")
-    searching = np.flatnonzero(~other)
+    # A key in one cell has each row once, and its outer ones search.
+    searching = np.flatnonzero(np.where(other[np.searchsorted(cell, cell)], outer, ~other))
     begins = np.searchsorted(2 * cell + other, 2 * cell[searching] + 1)
     sizes = ends[searching] - begins
     limits = np.concatenate([[0], np.cumsum(sizes)])
@@ -259,7 +260,7 @@ def _search(members: DataFrame, linked: DataFrame, sets: DataFrame, percent: int
         return of.select("key", mine, F.explode(F.sequence(F.lit(0), F.col(f"{all_}s") - 1)).alias(all_),
                          F.lit(other).alias("other"), "node", "component", "outer", "wide", "members")
 
-    cells = dealt(rows.where("outer"), "block", "part", False).unionByName(dealt(rows, "part", "block", True))
+    cells = dealt(rows.where("outer AND blocks * parts > 1"), "block", "part", False).unionByName(dealt(rows, "part", "block", True))
     share = 1 - percent / 100
     most = int(WIDE * share + DEVIATIONS * (WIDE * share * (1 - share)) ** 0.5)
     return (cells.repartition("key", "block", "part").sortWithinPartitions("key", "block", "part", "other")
