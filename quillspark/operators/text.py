@@ -139,7 +139,8 @@ def tfidf(docs: DataFrame, id_col: str, text_col: str, vocab_size: int | None =
     vocab_size=None`` gives the strip-first variant.
     """
     tok = tokenized(docs, id_col, text_col, coded=coded, distinct_terms=(norm == "distinct"))
-    counts = term_counts(tok, id_col)
+    # Both the vocabulary and the scores come from these counts: texts are tokenised once.
+    counts = stored(term_counts(tok, id_col), "term-counts")
     df_ = document_frequency(counts)
     if vocab_size is not None:
         df_ = top_terms(df_, vocab_size)

@@ -15,6 +15,7 @@ from quillspark.functions.tags import split_tags, trim_blanks
 from quillspark.ml.split import ordered_row_ids
 from quillspark.operators import relational as rel
 from quillspark.operators import tags as tg
+from quillspark.storage import stored
 from quillspark.session import new_work_dir, read_table
 from quillspark.sources.artist_lines import (
     ARTIST_COLUMNS,
@@ -160,7 +161,8 @@ def tag_pair_lift(spark: SparkSession, data_dir: str, min_artists: int = 5) -> D
     """
     artists = _artists(spark, data_dir)
     tagged = tg.normalized_tags(artists, TAGS, "mbid")
-    carried = tagged.groupBy("tag").agg(F.count("*").alias("n"))
+    # Spark only splits the pairs of a common tag or lift if they don't meet a fresh aggregate.
+    carried = stored(tagged.groupBy("tag").agg(F.count("*").alias("n")), "tag-counts")
     total = tagged.select("mbid").distinct().agg(F.count("*")).scalar()
     pairs = (tg.tag_pair_counts(artists, TAGS, "mbid", min_items=min_artists)
              .join(carried.select(F.col("tag").alias("tag_a"), F.col("n").alias("n_a")), "tag_a")
@@ -168,7 +170,7 @@ def tag_pair_lift(spark: SparkSession, data_dir: str, min_artists: int = 5) -> D
              .select("tag_a", "tag_b", F.col("n_items").alias("n_artists"),
                      (F.col("n_items") * total / (F.col("n_a") * F.col("n_b"))).alias("lift")))
     numbered = ordered_row_ids(pairs.withColumn("order", -F.col("lift")), ["order"], "place")
-    ranks = numbered.groupBy("lift").agg(F.min("place").alias("rank"))
+    ranks = stored(numbered.groupBy("lift").agg(F.min("place").alias("rank")), "lift-ranks")
     return numbered.join(ranks, "lift").select("tag_a", "tag_b", "n_artists", "lift", "rank")
 
 

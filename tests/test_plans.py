@@ -43,3 +43,9 @@ def test_term_counts_reuse_the_version_shuffle(spark, sf001):
 def test_top_k_per_group_is_limited_before_its_shuffle(spark, sf001):
     plan = _plan(catalogue.top_artists_per_top_tag(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_reviews_are_tokenised_once(spark, sf001):
+    """The counts are stored first, so no tokenising step is left in the final plan."""
+    plan = _plan(reviews.review_tfidf(spark, sf001))
+    assert "split(" not in plan and "Generate explode" not in plan
