@@ -18,6 +18,7 @@ PAGES = [
     (f"<div class='search'><main><p>{LONG}</p></main></div><div class='x menu'>{LONG}</div>", LONG),
     (f"<div id=modal><p>{LONG}</p></div><p class=share>Tell</p>", LONG),
     (f"<p>{LONG}</p>\n<b>a</b>\n<i>b</i>", f"{LONG}\na b"),
+    (f"<p title=it's>{LONG}</p><p title='a > b' id=\"c>\">It isn't over.</p>", f"{LONG}\nIt isn't over."),
     ("<div>" * 3000 + "deep" + "</div>" * 10, "deep"), ("<p " + "a='" * 5000, ""),
 ]
 
