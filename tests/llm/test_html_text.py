@@ -19,6 +19,14 @@ PAGES = [
     (f"<div id=modal><p>{LONG}</p></div><p class=share>Tell</p>", LONG),
     (f"<p>{LONG}</p>\n<b>a</b>\n<i>b</i>", f"{LONG}\na b"),
     (f"<p title=it's>{LONG}</p><p title='a > b' id=\"c>\">It isn't over.</p>", f"{LONG}\nIt isn't over."),
+    (f"<h1>Title</h1><div class=text><p>{LONG}</p><p>{LONG}</p></div><div><p>Short end.</p></div><ul><li><a href=/>Home</a></ul>",
+     f"Title\n{LONG}\n{LONG}\nShort end."),
+    (f"<main><h1>Title</h1><article><p>{LONG}</p></article></main>", f"Title\n{LONG}"),
+    (f"<article><p>{LONG}</p></article><div id=comments><article>{LONG * 3}</article></div>"
+     f"<div class=sidebar><article><h2>Read on</h2>{LONG}</article></div>", LONG),
+    (f"<article><p>{LONG}</p><section><article class='comment odd'><p>{LONG * 9}</p></article></section></article>", LONG),
+    (f"<div><p>{LONG}</p></div><ol class=comments><li>{LONG * 9}</ol>", LONG),
+    ("<div>" * 100_000 + "deep", "deep"), ("<b><li>" * 50_000 + "deep" + "</i></b>" * 50_000, "deep"),
     ("<div>" * 3000 + "deep" + "</div>" * 10, "deep"), ("<p " + "a='" * 5000, ""),
 ]
 
