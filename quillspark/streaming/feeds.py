@@ -96,18 +96,23 @@ def day_close(posted_at) -> F.Column:
 
 
 def daily_hotel_counts(feed: DataFrame, sink: str, checkpoint: str,
-                       processing_time: str | None = None) -> StreamingQuery:
+                       processing_time: str | None = None, slack: str = "1 day") -> StreamingQuery:
     """Per hotel and posting day: rows, distinct reviews and mean rating of on-time rows.
 
     A row is late when it arrives more than 7 days after the end of its posting day; late
     rows are dropped by a per-row rule, so the result does not depend on batch sizes.
-    The event time of a row is its day's close; with a watermark of 8 days behind the
-    latest close seen, a day's group is emitted once the feed has moved past its close --
-    when no on-time row can still arrive -- and its state is dropped then.  Only open
-    days are held in state.
+    A day's group is emitted, and its state dropped, once rows have arrived that are ``slack``
+    younger than the day's close.  Arrival times alone move this clock: a row with a posting date
+    far ahead opens its own day and closes no other.  ``slack`` must cover how far rows are out of
+    order, and the arrival times in one file.
     """
-    rows = feed.withColumn("close_at", day_close("posted_at")) \
-        .withWatermark("close_at", "8 days")
+    rows = feed.withColumn("close_at", day_close("posted_at")).withWatermark("close_at", "0 seconds")
+    # The feed's arrival times as a second stream: of two watermarks the lower one holds.  Its rows
+    # have no review id, written so that the optimizer can't tell and leave the stream out.
+    no_id = F.nullif(F.col("hotel_id"), F.col("hotel_id"))
+    clock = feed.select("ingested_at", "hotel_id").withColumn("close_at", F.col("ingested_at")) \
+        .withWatermark("close_at", slack).select("close_at", "ingested_at", no_id.alias("review_id"))
+    rows = rows.unionByName(clock, allowMissingColumns=True)
     # One expression over the event-time column: a filter that does not mention it would
     # be pushed below the watermark and remove heartbeats before they move it.
     keep = F.when(F.col("review_id").isNull(), F.lit(False)) \

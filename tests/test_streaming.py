@@ -68,6 +68,19 @@ def test_daily_counts_drop_late_rows_and_close_days(spark):
                    (11, "2025-01-21"): (1, 1, 1.0)}
 
 
+def test_a_posting_date_far_ahead_closes_no_open_day(spark):
+    landing, sink, ckpt, _ = _dirs()
+    heartbeat = (None, None, None, None, _t(60), _t(60))
+    # Made-up entry error: posted decades after it arrived.
+    wrong = (6, 10, 1, "from the future", _t(27000), _t(1))
+    early = (7, 10, 5, "dated ten days ahead", _t(12), _t(2))
+    for wave in ([wrong, early], WAVE1, [(8, 10, 4, "fine", _t(12), _t(12, 3))], [heartbeat], [heartbeat]):
+        _land(spark, wave, landing, "w")
+        feeds.run(feeds.daily_hotel_counts(feeds.read_feed(spark, landing, SCHEMA), sink, ckpt))
+    got = {str(r.day): (r.n_rows, r.n_reviews, r.avg_rating) for r in spark.read.parquet(sink).collect()}
+    assert got == {"2025-01-01": (2, 2, 3.5), "2025-01-13": (2, 2, 4.5)}
+
+
 def test_quote_scoring_is_exactly_once(spark):
     landing, sink, ckpt, _ = _dirs()
     schema = "quote_id long, age double, requested_at timestamp"
