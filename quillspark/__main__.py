@@ -3,8 +3,7 @@
     python -m quillspark <job> <data_dir> <out_dir>
     python -m quillspark --list
 
-``<job>`` is any function of ``quillspark.plans.catalogue``, ``quillspark.plans.reviews`` or
-``quillspark.plans.regression`` that takes ``(spark, data_dir)``.
+``<job>`` is any function of the modules in ``quillspark.plans`` that takes ``(spark, data_dir)``.
 """
 
 from __future__ import annotations
@@ -12,10 +11,10 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from quillspark.plans import catalogue, regression, reviews
+from quillspark.plans import catalogue, model_care, phrases, regression, reviews
 from quillspark.session import default_session
 
-MODULES = (reviews, catalogue, regression)
+MODULES = (reviews, phrases, catalogue, regression, model_care)
 
 
 def jobs() -> dict:

@@ -15,6 +15,7 @@ from quillspark.functions.tags import split_tags, trim_blanks
 from quillspark.ml.split import ordered_row_ids
 from quillspark.operators import relational as rel
 from quillspark.operators import tags as tg
+from quillspark.operators.families import spread_labels
 from quillspark.storage import stored
 from quillspark.session import new_work_dir, read_table
 from quillspark.sources.artist_lines import (
@@ -174,6 +175,28 @@ def tag_pair_lift(spark: SparkSession, data_dir: str, min_artists: int = 5) -> D
     return numbered.join(ranks, "lift").select("tag_a", "tag_b", "n_artists", "lift", "rank")
 
 
+def tag_families(spark: SparkSession, data_dir: str, min_artists: int = 5, min_lift: int = 2) -> DataFrame:
+    """Families of tags that artists combine at least ``min_lift`` times as often as chance would have it.
+
+    A family is named after its member with most artists.
+    """
+    artists = _artists(spark, data_dir)
+    tagged = tg.normalized_tags(artists, TAGS, "mbid")
+    carried = stored(tagged.groupBy("tag").agg(F.count("*").alias("n")), "tag-counts")
+    total = F.lit(tagged.select("mbid").distinct().count()).cast("decimal(18,0)")
+    together, apart = F.col("n_items") * total, F.col("n_a").cast("decimal(18,0)") * F.col("n_b")
+    links = (tg.tag_pair_counts(artists, TAGS, "mbid", min_items=min_artists)
+             .join(carried.select(F.col("tag").alias("tag_a"), F.col("n").alias("n_a")), "tag_a")
+             .join(carried.select(F.col("tag").alias("tag_b"), F.col("n").alias("n_b")), "tag_b")
+             .where(together >= min_lift * apart)
+             .select(F.col("tag_a").alias("a"), F.col("tag_b").alias("b"), (together - apart).alias("weight")))
+    labels = stored(spread_labels(carried.select(F.col("tag").alias("item")), links), "tag-labels")
+    members = labels.withColumnRenamed("item", "tag").join(carried, "tag")
+    families = stored(members.groupBy("label").agg(
+        F.min(F.struct(-F.col("n"), "tag")).alias("first"), F.count("*").alias("n_tags")), "tag-families")
+    return members.join(families, "label").select("tag", F.col("n").alias("n_artists"), F.col("first.tag").alias("family"), "n_tags")
+
+
 def artist_source_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean record per artist from both sources, and whether they agree on it."""
     def pieces(*columns: str) -> F.Column:

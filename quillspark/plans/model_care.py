@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from quillspark.functions.dates import utc_date
 from quillspark.functions.hashing import md5_prefix_key
 from quillspark.ml import linear as lin
-from quillspark.ml.store import save_model_csv, save_ranges
+from quillspark.ml.robust import least_absolute
+from quillspark.ml.scaling import fit_ranges, scaled
+from quillspark.ml.store import load_model_row, save_model_csv, save_ranges
 from quillspark.operators.relational import running_count
-from quillspark.plans.regression import FEATURES, LABEL, SCALED, SHUFFLE_SEED, complete_policies
+from quillspark.plans.regression import CHARGES_MODEL, FEATURES, LABEL, SCALED, SHUFFLE_SEED, complete_policies, policy_split
 from quillspark.session import new_work_dir, read_table
 from quillspark.storage import stored
 
@@ -233,3 +235,62 @@ sums AS (
   FROM terms GROUP BY quote_id)
 SELECT quote_id, model_id, prediction FROM used LEFT JOIN sums USING (quote_id)
 """
+
+
+# ---------------------------------------------------------------------------------------
+# Wrong entries, and ranges instead of single figures
+
+
+def charges_median_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charges model with the least mean absolute error, which a few wrongly entered charges can't sway.
+
+    Its R² on the held-out policies is written to a new folder under the work folder.
+    """
+    split = stored(policy_split(complete_policies(read_table(spark, data_dir, "insurance"))), "policies")
+    train = split.where("n_train > 0")
+    ranges = fit_ranges(train, SCALED)
+    xs = [scaled(c, *ranges[c]) if c in ranges else F.col(c).cast("double") for c in FEATURES]
+    fit = least_absolute(train, xs, LABEL, "n_train")
+    n_rows, r2 = lin.r2_scores(split.where("n_val > 0"), LABEL, {"r2": lin.dot(xs, fit.weights, fit.bias)}, "n_val")
+    spark.createDataFrame([(n_rows, r2["r2"])], "n_rows long, r2 double").coalesce(1).write.csv(
+        new_work_dir(spark, "median-fit-validation"), header=True)
+    rows = zip(range(len(FEATURES) + 1), [*FEATURES, "bias"], fit.theta.tolist())
+    return spark.createDataFrame(list(rows), "pos int, name string, value double")
+
+
+def error_margin(rows: DataFrame, error: Column, n: str, tenths: int = 9) -> float | None:
+    """The smallest error that at least ``tenths`` tenths of all rows, and of one row to come, stay within.
+
+    ``n`` counts the copies of each row.  None if there are too few rows to tell.
+    """
+    errors = rows.groupBy(F.lit(0).alias("all"), error.alias("error")).agg(F.sum(n).alias("n"))
+    known = errors.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    place = -(-tenths * (known + 1) // 10)
+    if place > known:
+        return None
+    return running_count(errors, ["all"], "error", "n").where(F.col("upto") >= place).agg(F.min("error")).first()[0]
+
+
+def quote_price_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote with the range that nine tenths of charges fall into, judged by the stored model's errors
+    on the held-out policies."""
+    spec = load_model_row(read_table(spark, data_dir, "linear_models"), CHARGES_MODEL)
+    held_out = policy_split(complete_policies(read_table(spark, data_dir, "insurance"))).where("n_val > 0")
+    margin = F.lit(error_margin(held_out, F.abs(F.col(LABEL) - spec.predict()), "n_val")).cast("double")
+    quotes = read_table(spark, data_dir, "quotes").select("quote_id", spec.predict().alias("prediction"))
+    return quotes.select("*", (F.col("prediction") - margin).alias("low"), (F.col("prediction") + margin).alias("high"))
+
+
+_STORED_PREDICTION = """m.weights[1] * (age - m.scale_min[1]) / (m.scale_max[1] - m.scale_min[1]) + m.weights[2] * sex
+  + m.weights[3] * (bmi - m.scale_min[3]) / (m.scale_max[3] - m.scale_min[3]) + m.weights[4] * children + m.weights[5] * smoker + m.bias"""
+
+QUOTE_PRICE_RANGES_SQL = f"""
+WITH m AS (SELECT * FROM linear_models WHERE model_id = 'charges-gd-v1'),
+policies AS (
+  SELECT *, row_number() OVER (ORDER BY policy_id) AS place, count(*) OVER () AS n FROM insurance
+  WHERE age + sex + bmi + children + smoker + charges IS NOT NULL),
+errors AS (SELECT abs(charges - ({_STORED_PREDICTION})) AS error FROM policies, m WHERE place <= floor(0.2 * n)),
+margin AS (SELECT list_sort(list(error))[CAST(ceil(9 * (count(*) + 1) / 10) AS INTEGER)] AS margin FROM errors),
+priced AS (SELECT quote_id, {_STORED_PREDICTION} AS prediction FROM quotes, m)
+SELECT quote_id, prediction, prediction - margin AS low, prediction + margin AS high FROM priced, margin
+"""

@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from quillspark.ml.robust import least_absolute
 from quillspark.ml.store import load_ranges
 from quillspark.operators import relational
 from quillspark.plans import model_care as care
@@ -15,7 +16,8 @@ from tests.oracle import assert_matches_sql
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", [("quote_feature_drift", care.QUOTE_FEATURE_DRIFT_SQL),
-                                      ("quotes_model_in_force", care.QUOTES_MODEL_IN_FORCE_SQL)])
+                                      ("quotes_model_in_force", care.QUOTES_MODEL_IN_FORCE_SQL),
+                                      ("quote_price_ranges", care.QUOTE_PRICE_RANGES_SQL)])
 def test_matches_expected_sql(spark, data_root, folder, name, sql):
     data_dir = f"{data_root}/{folder}"
     assert_matches_sql(getattr(care, name)(spark, data_dir), sql, data_dir, rel=1e-9, abs_=1e-9)
@@ -82,3 +84,29 @@ def test_later_models_and_ties(spark):
     got = sorted((r.id, r.model_id) for r in care.in_force(requests, "at", table).collect())
     assert got == [(1, None), (2, "b"), (3, "c"), (4, "c"), (5, "d"), (5, "d")]
     assert care.in_force(requests.limit(0), "at", table).count() == 0
+
+
+def test_least_absolute_error_is_the_least_of_all_lines(spark):
+    rng = np.random.default_rng(3)
+    x, y, n = rng.normal(size=40), rng.normal(size=40), rng.integers(1, 4, 40)
+    # A best line goes through two of the points.
+    least = min((n * np.abs(y - y[i] - (y[j] - y[i]) / (x[j] - x[i]) * (x - x[i]))).sum() for i in range(40) for j in range(i))
+    rows = spark.createDataFrame(list(zip(x.tolist(), y.tolist(), n.tolist())), "x double, y double, n long")
+    fit = least_absolute(rows, ["x"], "y", "n")
+    assert (n * np.abs(y - fit.weights[0] * x - fit.bias)).sum() <= 1.0001 * least
+
+
+def test_wrong_entries_do_not_sway_the_median_fit(spark):
+    # Made-up policies on a line; every tenth charge is entered with a digit too many.
+    rows = [(float(k), (3.0 * k + 7) * (10 if k % 10 == 0 else 1), 1) for k in range(100)]
+    fit = least_absolute(spark.createDataFrame(rows, "x double, y double, n long"), ["x"], "y", "n")
+    assert fit.theta == pytest.approx([3, 7], abs=0.02)
+    same = spark.createDataFrame([(1.0, 5.0, 2)], "x double, y double, n long")
+    assert least_absolute(same, ["x"], "y", "n").theta.sum() == pytest.approx(5)
+
+
+def test_margin_needs_enough_rows(spark):
+    rows = spark.createDataFrame([(float(k), 1) for k in range(1, 10)], "e double, n long")
+    assert care.error_margin(rows, care.F.col("e"), "n") == 9.0
+    assert care.error_margin(rows.where("e < 9"), care.F.col("e"), "n") is None
+    assert care.error_margin(rows.where("e = 4").withColumn("n", care.F.lit(10)), care.F.col("e"), "n") == 4.0
