@@ -16,6 +16,8 @@ language.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from functools import reduce
 
 import numpy as np
@@ -29,8 +31,8 @@ from quillspark.llm.words import slices, utf8
 from quillspark.session import read_table
 
 BUCKETS = 1 << 16
-# Labelled texts to learn from (about so many, the same number for each language), and how much of each.
-MOST_ROWS, FEWEST_ROWS, LONGEST = 8000, 50, 50_000
+# Labelled texts to learn from: about so many, the same number for each language.
+MOST_ROWS, FEWEST_ROWS = 8000, 50
 TEXT_BYTES = 4 << 20
 # Rows that a host's domain, and a domain's whole table, count for in its mixture.
 PRIOR_ROWS = 5.0
@@ -61,14 +63,25 @@ def learn(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     names = sorted(counts)
     each = max(FEWEST_ROWS, MOST_ROWS // max(1, len(names)))
     one_in = F.coalesce(*[F.when(F.col("lang") == name, max(1, counts[name] // each)) for name in names], F.lit(1))
-    rows = (labelled.where(F.pmod(F.xxhash64("doc_id"), one_in) == 0)
-            .select(F.substring("text", 1, LONGEST).alias("text"), "lang").toArrow())
-    lang = np.array(rows["lang"].to_pylist(), object)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(names), BUCKETS + 1), np.int64)
+        for batch in batches:
+            own = batch.column("at").to_numpy()
+            for start, part in slices(batch.column("text"), TEXT_BYTES):
+                code, limits = _trigrams(part)
+                at = np.repeat(own[start:start + len(part)], np.diff(limits))
+                sums += np.bincount(at * (BUCKETS + 1) + code, minlength=sums.size).reshape(sums.shape)
+        at, bucket = np.nonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(bucket), pa.array(sums[at, bucket])], ["at", "bucket", "n"])
+
+    place = F.array_position(F.array(*map(F.lit, names)), F.col("lang")) - 1 if names else F.lit(0)
+    counts = (labelled.where(F.pmod(F.xxhash64("doc_id"), one_in) == 0).select("text", place.cast("long").alias("at"))
+              .mapInArrow(count, "at long, bucket long, n long").groupBy("at", "bucket").agg(F.sum("n").alias("n")).toArrow())
     table = np.zeros((len(names), BUCKETS + 1), np.float32)
-    for k, name in enumerate(names):
-        code, _ = _trigrams(rows["text"].combine_chunks().filter(pa.array(lang == name)))
-        n = np.bincount(code, minlength=BUCKETS + 1)[:BUCKETS] + 0.1
-        table[k, :BUCKETS] = np.log(n / n.sum())
+    n = np.full(table.shape, 0.1)
+    n[counts["at"].to_numpy(), counts["bucket"].to_numpy()] += counts["n"].to_numpy()
+    table[:, :BUCKETS] = np.log(n[:, :BUCKETS] / n[:, :BUCKETS].sum(axis=1, keepdims=True))
     return names, table
 
 

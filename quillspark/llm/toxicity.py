@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 
 from quillspark.llm.words import slices, words
 from quillspark.session import read_table
+from quillspark.storage import stored
 
 BUCKETS = 1 << 18
 HEADS = (4, 5)
 THRESHOLD = 0.3
 # Labelled rows that training takes at most, and the longest text (characters) among them.
 MOST_ROWS = 8000
-LONGEST = 50_000
 # Likelihood ratio from which a feature may count: about one chance hit in a hundred thousand.
 TELLING = 20.0
 TEXT_BYTES = 4 << 20
@@ -73,9 +73,11 @@ class Model(NamedTuple):
         """Log-odds of each sentence; minus infinity where no feature is telling."""
         if not len(s.first):
             return np.zeros(0)
-        weights = self.weights[s.features]
-        telling = np.logical_or.reduceat((weights > 0).any(axis=0), s.first)
-        return np.where(telling, np.add.reduceat(weights.sum(axis=0, dtype=np.float64), s.first) + self.bias, -np.inf)
+        telling = np.logical_or.reduceat((self.weights[s.features] > 0).any(axis=0), s.first)
+        return np.where(telling, self.sums(s.features, s.first), -np.inf)
+
+    def sums(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(self.weights[features].sum(axis=0, dtype=np.float64), first) + self.bias
 
 
 def _softplus(z: np.ndarray) -> np.ndarray:
@@ -90,24 +92,20 @@ def _document_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0.0], np.cumsum(values)])[bounds])
 
 
-def _features_only(texts: pa.Array) -> Sentences:
-    """What training keeps of its texts: they all stay in memory."""
-    s = sentences(texts)
-    return s._replace(features=s.features.astype(np.int32), starts=None, ends=None, data=None, limits=None)
+def _seen(s: Sentences, label: np.ndarray) -> np.ndarray:
+    """In how many clean and toxic texts each feature stands."""
+    seen = np.zeros((2, BUCKETS), np.int64)
+    owner = np.repeat(np.arange(len(label)), np.diff(np.append(s.first, s.features.shape[1])[s.bounds]))
+    for f in s.features:
+        pairs = np.unique(owner * BUCKETS + f)
+        for k in (0, 1):
+            seen[k] += np.bincount(pairs[label[pairs // BUCKETS] == k] % BUCKETS, minlength=BUCKETS)
+    return seen
 
 
-def _telling(batches: list[tuple[Sentences, np.ndarray]]) -> np.ndarray:
+def _telling(seen: np.ndarray, documents: np.ndarray) -> np.ndarray:
     """Log-odds of the features found in toxic documents far more often than chance would put
     them there (by a likelihood ratio test), 0 for all others."""
-    seen = np.zeros((2, BUCKETS))
-    documents = np.zeros(2)
-    for s, label in batches:
-        owner = np.repeat(np.arange(len(label)), np.diff(np.append(s.first, s.features.shape[1])[s.bounds]))
-        documents += np.bincount(label, minlength=2)[:2]
-        for f in s.features:
-            pairs = np.unique(owner * BUCKETS + f)
-            for k in (0, 1):
-                seen[k] += np.bincount(pairs[label[pairs // BUCKETS] == k] % BUCKETS, minlength=BUCKETS)
     share = documents[1] / max(documents.sum(), 1)
     expected = np.stack([1 - share, share]).reshape(2, 1) * seen.sum(axis=0)
     ratio = 2 * (seen * np.log(np.maximum(seen, 1) / np.maximum(expected, 1e-9))).sum(axis=0)
@@ -115,41 +113,85 @@ def _telling(batches: list[tuple[Sentences, np.ndarray]]) -> np.ndarray:
     return np.where((ratio > TELLING) & (odds > 0), odds, 0.0)
 
 
-def train(texts: pa.Array, toxic: np.ndarray, epochs: int = 8, batch: int = 256, rate: float = 0.1) -> Model:
-    """Fit by stochastic descent with a step size for each weight (Adagrad)."""
-    order = np.random.default_rng(0).permutation(len(texts))
-    batches = [(_features_only(texts.take(pa.array(rows))), toxic[rows])
-               for rows in np.array_split(order, max(1, len(order) // batch)) if len(rows)]
-    weights, bias = _telling(batches), -9.0
-    telling = weights > 0
+def _telling_words(s: Sentences, weights: np.ndarray) -> Iterator[tuple[bytes, list[int]]]:
+    """What a text teaches: the features of its words that have a telling one, and how many such words
+    each sentence has.  All else has no part in a score."""
+    words_ = np.flatnonzero((weights[s.features] > 0).any(axis=0))
+    sentence = np.searchsorted(s.first, words_, "right") - 1
+    edges = np.searchsorted(sentence, s.bounds)
+    for a, z in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        yield s.features[:, words_[a:z]].astype("<i4").tobytes(), np.unique(sentence[a:z], return_counts=True)[1].tolist()
+
+
+def fit(features: list[np.ndarray], sizes: list[list[int]], toxic: np.ndarray, weights: np.ndarray,
+        epochs: int = 8, batch: int = 256, rate: float = 0.1) -> Model:
+    """Fit the telling features' weights by stochastic descent with a step size for each (Adagrad).
+
+    ``features`` and ``sizes`` are those of :func:`_telling_words` for each text.
+    """
+    order = np.random.default_rng(0).permutation(len(toxic))
+    batches = []
+    for rows in np.array_split(order, max(1, len(order) // batch)):
+        words_ = np.array([n for r in rows for n in sizes[r]], np.int64)
+        if len(words_):
+            batches.append((np.concatenate([features[r] for r in rows], axis=1), np.cumsum(words_) - words_, words_,
+                            np.concatenate([[0], np.cumsum([len(sizes[r]) for r in rows])]), toxic[rows]))
+    bias, telling = -9.0, weights > 0
     squares, bias_squares = np.full(BUCKETS, 1e-4), 1e-2
     for _ in range(epochs):
-        for s, label in batches:
-            if not len(s.first):
-                continue
-            z = Model(weights, bias).logits(s)
+        for f, first, words_, bounds, label in batches:
+            z = Model(weights, bias).sums(f, first)
             # -log of the chance that no sentence is toxic
-            total = np.maximum(_document_sums(_softplus(z), s.bounds), 1e-9)
+            total = np.maximum(_document_sums(_softplus(z), bounds), 1e-9)
             slope = np.where(label == 1, -1 / np.expm1(np.minimum(total, 50)), 1.0) / len(label)
-            change = np.repeat(slope, np.diff(s.bounds)) * _chance(z)
-            by_word = np.repeat(change, np.diff(np.append(s.first, s.features.shape[1])))
-            gradient = telling * sum(np.bincount(f, by_word, BUCKETS) for f in s.features)
+            change = np.repeat(slope, np.diff(bounds)) * _chance(z)
+            by_word = np.repeat(change, words_)
+            gradient = telling * sum(np.bincount(row, by_word, BUCKETS) for row in f)
             squares += gradient ** 2
-            weights -= rate * gradient / np.sqrt(squares)
+            weights = weights - rate * gradient / np.sqrt(squares)
             bias_squares += change.sum() ** 2
             bias -= rate * change.sum() / np.sqrt(bias_squares)
     return Model(weights.astype(np.float32), float(bias))
 
 
 def learn(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_ROWS) -> Model:
-    """Train on up to ``most_rows`` labelled documents, chosen by a hash of their doc_id."""
+    """Train on up to ``most_rows`` labelled documents, chosen by a hash of their doc_id.
+
+    Whole texts are read in Spark tasks; only counts of features and the telling words reach the driver.
+    """
     chosen = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "toxic").limit(most_rows))
-    rows = (docs.select("doc_id", "text").where(F.length("text") <= LONGEST)
-            .join(F.broadcast(chosen), "doc_id").select("text", "toxic").toArrow())
-    if not rows.num_rows:
-        return Model(np.zeros(BUCKETS, np.float32), -5.0)
-    return train(rows["text"].combine_chunks(), rows["toxic"].to_numpy())
+    rows = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+                  .select(F.xxhash64("doc_id", "text").alias("key"), "text", (F.col("toxic") == 1).cast("int").alias("toxic")), "labelled-texts")
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Sentences]]:
+        for batch in batches:
+            for start, part in slices(batch.column("text"), TEXT_BYTES):
+                yield batch.slice(start, len(part)), sentences(part)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2, BUCKETS), np.int64)
+        for batch, s in parts(batches):
+            seen += _seen(s, batch.column("toxic").to_numpy())
+        toxic, feature = np.nonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(toxic), pa.array(feature), pa.array(seen[toxic, feature])], ["toxic", "feature", "n"])
+
+    counts = rows.mapInArrow(count, "toxic long, feature long, n long").groupBy("toxic", "feature").agg(F.sum("n").alias("n")).toArrow()
+    seen, documents = np.zeros((2, BUCKETS)), np.zeros(2)
+    seen[counts["toxic"].to_numpy(), counts["feature"].to_numpy()] = counts["n"].to_numpy()
+    for toxic, n in rows.groupBy("toxic").count().collect():
+        documents[toxic] = n
+    weights = _telling(seen, documents)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, s in parts(batches):
+            features, sizes = zip(*_telling_words(s, weights))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("toxic"), pa.array(features, pa.binary()),
+                                              pa.array(sizes, pa.list_(pa.int64()))], ["key", "toxic", "features", "sizes"])
+
+    picked = rows.mapInArrow(pick, "key long, toxic int, features binary, sizes array<long>").toArrow().sort_by([("key", "ascending"), ("toxic", "ascending")])
+    features = [np.frombuffer(f.as_py(), "<i4").reshape(len(HEADS) + 1, -1) for f in picked["features"]]
+    return fit(features, picked["sizes"].to_pylist(), picked["toxic"].to_numpy(), weights)
 
 
 def _score(texts: pa.Array, model: Model) -> Iterator[tuple[float, list[dict]]]:

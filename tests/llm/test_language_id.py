@@ -59,3 +59,19 @@ def test_rare_languages_are_known(spark, monkeypatch):
     names, table = li.learn(labelled(spark, [(text(rng, "aa"), "aa") for _ in range(3000)] + rare))
     assert names == ["aa", "long", *(f"rare{k}" for k in range(5))]
     assert all(len(set(row[:-1])) > 1 for row in table)
+
+
+def test_accuracy_on_texts_not_learned_from(spark, model):
+    rng = random.Random(4)
+    rows = [(i, text(rng, "aa" if i % 2 else "bb", 5), None, None, None, None) for i in range(300)]
+    out = li.identify(spark.createDataFrame(rows, SCHEMA.replace(", lang string", "")), *model).collect()
+    assert sum(r.lang == ("aa" if r.page_id % 2 else "bb") for r in out) > 290
+
+
+def test_frequencies_are_those_of_whole_texts(spark):
+    texts = {"aa": ["ab" * 40_000 + "xyz", "xyzxyz"], "bb": ["Ab\nab"]}
+    names, table = li.learn(labelled(spark, [(t, lang) for lang, own in texts.items() for t in own]))
+    for lang, row in zip(names, table):
+        seen = [t.lower().replace("\n", " ")[i:i + 3] for t in texts[lang] for i in range(len(t) - 2)]
+        expected = sorted([(seen.count(gram) + 0.1) / (len(seen) + 0.1 * li.BUCKETS) for gram in set(seen)], reverse=True)
+        assert sorted(li.np.exp(row[:-1]).tolist(), reverse=True)[:len(expected)] == pytest.approx(expected, rel=1e-3)

@@ -51,3 +51,13 @@ def test_long_clean_texts_are_not_toxic(spark, labelled):
     clean = spark.createDataFrame([("A clean sentence. " * 50_000,)], "text string")
     for model in (trained, untrained):
         assert clean.select(toxicity.toxicity(clean.text, model)["score"]).first()[0] == 0
+
+
+def test_long_texts_teach_whole_and_under_any_partitioning(spark, labelled):
+    long = [Row(doc_id=r.doc_id, text="calm words here. " * 4000 + r.text, toxic=r.toxic) for r in labelled[:400]]
+    rows = spark.createDataFrame(long)
+    models = [toxicity.learn(rows.select("doc_id", "text").repartition(k), rows.select("doc_id", "toxic")) for k in (1, 5)]
+    assert (models[0].weights == models[1].weights).all() and models[0].bias == models[1].bias
+    new = spark.createDataFrame(labelled[400:])
+    right = [(r.t.score >= toxicity.THRESHOLD) == r.toxic for r in new.withColumn("t", toxicity.toxicity(new.text, models[0])).collect()]
+    assert sum(right) / len(right) > 0.95
