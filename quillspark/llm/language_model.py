@@ -46,6 +46,8 @@ BLOCK, CHUNK = 1 << 14, 1 << 20
 # Frequent symbols that are classes by themselves.
 SINGLE = 128
 TEXT_BYTES = 4 << 20
+# Predictions that are compared with targets at once.
+STEP = 512
 # Distinct words that a task counts before it hands them on.
 COUNTED = 1 << 20
 
@@ -161,32 +163,46 @@ class Model(NamedTuple):
 
     def after(self, symbols: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """Log-probability of each symbol after (..., second, first)."""
-        out = np.zeros(len(symbols))
+        # The same two words often stand before others: each such pair is compared with the classes once.
+        pairs, at = np.unique(first * len(self.bias) + second, return_inverse=True)
+        predicted = self.before[0][pairs // len(self.bias)] + self.before[1][pairs % len(self.bias)]
         kind = self.class_of[symbols]
-        order = np.argsort(kind, kind="stable")
-        edges = np.searchsorted(kind[order], np.arange(len(self.bounds)))
-        for k in range(0, len(symbols), 4096):
-            predicted = self._predicted(first[k:k + 4096], second[k:k + 4096])
-            out[k:k + 4096] = _log_share(predicted @ self.class_target.T + self.class_bias, kind[k:k + 4096])
-        place = np.empty(len(self.members), np.int64)
-        place[self.members] = np.arange(len(self.members)) - np.repeat(self.bounds[:-1], np.diff(self.bounds))
-        for c in np.flatnonzero((np.diff(self.bounds) > 1) & (np.diff(edges) > 0)):
-            own = self.members[self.bounds[c]:self.bounds[c + 1]]
-            target, bias = self.target[own].T, self.bias[own]
-            for k in range(edges[c], edges[c + 1], 4096):
-                use = order[k:min(k + 4096, edges[c + 1])]
-                out[use] += _log_share(self._predicted(first[use], second[use]) @ target + bias, place[symbols[use]])
+        out = _scores(predicted, at, self.class_target, self.class_bias, kind)
+        out -= _log_totals(predicted, self.class_target, self.class_bias)[at]
+        # The words of each class, and for them each pair once again.
+        order = np.flatnonzero(np.diff(self.bounds)[kind] > 1)
+        place = kind[order] * len(pairs) + at[order]
+        by_place = np.argsort(place, kind="stable")
+        order, place = order[by_place], place[by_place]
+        new = np.diff(place, prepend=-1) > 0
+        contexts, totals = place[new] % max(len(pairs), 1), np.empty(new.sum())
+        edges = np.searchsorted(place[new], np.arange(len(self.bounds)) * len(pairs))
+        for c in np.flatnonzero(np.diff(edges)):
+            own, use = self.members[self.bounds[c]:self.bounds[c + 1]], slice(edges[c], edges[c + 1])
+            totals[use] = _log_totals(predicted[contexts[use]], self.target[own], self.bias[own])
+        out[order] += _scores(predicted, at[order], self.target, self.bias, symbols[order]) - totals[np.cumsum(new) - 1]
         return out
 
-    def _predicted(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        return self.before[0][first] + self.before[1][second]
 
-
-def _log_share(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Log of the share that the chosen column has in each row's sum of exponentials."""
-    scores -= scores.max(axis=1, keepdims=True)
-    picked = scores[np.arange(len(scores)), chosen].astype(np.float64)
-    return picked - np.log(np.exp(scores, out=scores).sum(axis=1))
+def _scores(predicted: np.ndarray, at: np.ndarray, target: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Score of each chosen target for the prediction at its place."""
+    out = np.empty(len(at))
+    for k in range(0, len(at), STEP):
+        use = slice(k, k + STEP)
+        out[use] = np.einsum("ij,ij->i", predicted[at[use]], target[chosen[use]]) + bias[chosen[use]]
+    return out
+
+
+def _log_totals(predicted: np.ndarray, target: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Log of each prediction's sum of exponentials over all targets, in blocks that fit the processor's cache."""
+    out, across = np.empty(len(predicted)), np.ascontiguousarray(target.T)
+    for k in range(0, len(predicted), STEP):
+        scores = predicted[k:k + STEP] @ across
+        scores += bias
+        high = scores.max(axis=1)
+        scores -= high[:, None]
+        out[k:k + STEP] = high + np.log(np.exp(scores, out=scores).sum(axis=1))
+    return out
 
 
 def _contexts(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
