@@ -67,19 +67,33 @@ def explode_words(df: DataFrame, tokens: str = "tokens", alias: str = "word") ->
             .where(F.col(alias).isNotNull()))
 
 
+def with_counted_terms(tok: DataFrame) -> DataFrame:
+    """Replace ``tokens`` by ``terms``, an array of ``(word, n)``: each term and its occurrences."""
+    others = [c for c in tok.columns if c != "tokens"]
+    words, starts = F.col("_words"), F.col("_starts")
+    first_of_its_kind = F.filter(F.sequence(F.lit(0), F.size(words) - 1),
+                                 lambda i: (i == 0) | (F.get(words, i) != F.get(words, i - 1)))
+    counted = F.transform(starts, lambda at, k: F.struct(
+        F.get(words, at).alias("word"),
+        (F.coalesce(F.get(starts, k + 1), F.size(words)) - at).cast("long").alias("n")))
+    return (tok.select(*others, F.sort_array("tokens").alias("_words"))  # equal words stand together
+            .withColumn("_starts", F.when(F.size(words) > 0, first_of_its_kind))
+            .select(*others, counted.alias("terms")))
+
+
 def term_counts(tok: DataFrame, id_col: str, keep: Sequence[str] | None = None) -> DataFrame:
     """``(id, word, n, *keep)``: occurrences of each term per document.
 
-    ``keep`` are per-document columns (functionally dependent on ``id``; by default the
-    length columns present) carried along as grouping keys, so the lengths need no second
-    aggregation or join.
+    ``tok`` has one row per document, so its words are counted inside the row: a task holds one
+    document's words at a time, however many documents it reads.  ``keep`` are per-document
+    columns to carry along (by default the length columns present).
     """
     if keep is None:
         keep = [c for c in ("n_tokens", "n_terms") if c in tok.columns]
     keep = list(keep)
-    return (explode_tokens(tok, id_col, keep=keep)
-            .groupBy(id_col, *keep, "word").agg(F.count(F.lit(1)).alias("n"))
-            .select(id_col, "word", "n", *keep))
+    rows = with_counted_terms(tok.select(id_col, *keep, "tokens"))
+    return (explode_words(rows, "terms", "_term")
+            .select(id_col, "_term.word", "_term.n", *keep))
 
 
 def doc_lengths(tok: DataFrame, id_col: str) -> DataFrame:
