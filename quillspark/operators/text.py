@@ -202,13 +202,12 @@ def pivot_terms(scores: DataFrame, id_col: str, terms: Sequence[str], prefix: st
     a distinct, named column.  Passing the values avoids the extra job Spark would run to
     discover them.  Only documents with at least one listed term get a row.
     """
-    terms = list(terms)
-    names = [prefix + t for t in terms]
-    wide = (scores.where(F.col(word_col).isin(terms))
-            .withColumn("_col", F.concat(F.lit(prefix), F.col(word_col)))
-            .groupBy(id_col).pivot("_col", names).agg(F.max(value_col)))
-    return wide.select(id_col, *[F.coalesce(F.col(f"`{n}`"), F.lit(0.0)).alias(n)
-                                 for n in names])
+    listed = scores.where(F.col(word_col).isin(list(terms)))
+    if not terms:
+        return listed.select(id_col).distinct()
+    # One row per document leaves each task, where pivot() would send every (document, term) first.
+    return listed.groupBy(id_col).agg(*[
+        F.coalesce(F.max(F.when(F.col(word_col) == t, F.col(value_col))), F.lit(0.0)).alias(prefix + t) for t in terms])
 
 
 def group_top_terms(docs: DataFrame, group_col: str, text_col: str, k: int) -> DataFrame:

@@ -12,3 +12,11 @@ def test_terms_are_counted_inside_each_document(spark):
     counts = tx.term_counts(tx.tokenized(docs, "id", "text"), "id")
     assert sorted(map(tuple, counts.collect())) == [(1, "a", 1, 3), (1, "b", 2, 3), (4, "a", 1, 1)]
     assert "Aggregate" not in _plan(counts) and "Exchange" not in _plan(counts)
+
+
+def test_pivot_sends_rows_once(spark):
+    scores = spark.createDataFrame([(1, "a", 0.5), (1, "b", 1.0), (2, "c", 2.0)], "id long, word string, tf_idf double")
+    wide = tx.pivot_terms(scores, "id", ["a", "b"])
+    assert _plan(wide).count("Exchange hashpartitioning") == 1
+    assert [tuple(r) for r in wide.collect()] == [(1, 0.5, 1.0)]
+    assert tx.pivot_terms(scores, "id", []).columns == ["id"]
