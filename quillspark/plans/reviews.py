@@ -76,7 +76,8 @@ def review_term_pivot(spark: SparkSession, data_dir: str, terms=tuple(PIVOT_TERM
     """Wide TF-IDF table over a given term list; documents without any of them give no row."""
     docs = current_reviews(spark, data_dir)
     tok = tx.tokenized(docs, "review_id", "review")
-    counts = tx.term_counts(tok, "review_id").where(F.col("word").isin(list(terms)))
+    # Both the frequencies and the scores come from these counts: texts are tokenised once.
+    counts = stored(tx.term_counts(tok, "review_id").where(F.col("word").isin(list(terms))), "term-counts")
     scored = counts.join(F.broadcast(tx.document_frequency(counts)), "word")
     scores = scored.select("review_id", "word", tx.tfidf_weight(
         tx.term_frequency(scored), F.col("num_docs"), tx.corpus_size(docs)).alias("tf_idf"))
