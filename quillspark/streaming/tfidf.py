@@ -1,34 +1,34 @@
 """TF-IDF kept current from a feed of document versions, one micro-batch at a time.
 
-State lives in three Parquet tables on shared storage, each partitioned into hash buckets
-so a batch rewrites only the buckets it touches:
-
-* ``versions`` -- ``(id, version)``: the current version of every document;
-* ``terms``    -- ``(id, word, n, n_tokens)`` of every current version;
-* ``dfreq``    -- ``(word, num_docs, last_batch)``: document frequencies.
-
-A batch tokenises only the documents it changes.  Before touching any state it writes a
-*delta* under its batch id (changed ids, their new term rows, and +1/-1 document
-frequency changes computed from the state before the batch) and marks it complete.  A
-replayed batch reuses that delta; term rows are replaced by key and frequency rows record
-the last batch applied, so replays never count twice.  Scores are read from the state
-tables: the vocabulary is the top of ``dfreq`` and ``N`` the number of versions.
+State lives in three Parquet tables on shared storage, to which every batch adds one folder:
+
+* ``texts``    -- ``(id, version, replaces, n_tokens, terms)``: documents that were new or newer
+  than before, with the number of occurrences of each term;
+* ``replaced`` -- ``(id, version)``: the rows of ``texts`` that a later version took over from;
+* ``changes``  -- ``(word, d)``: by how much the batch changed each document frequency.
+
+A batch tokenises only the documents it changes and rewrites nothing, so its cost doesn't grow
+with the rows that earlier batches wrote.  It looks only at batches before its own and writes its
+own folders anew when it is replayed, so replays never count twice.  Scores are read from these
+tables: the vocabulary is the top of the summed changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quillspark.operators import text as tx
 from quillspark.operators.versions import latest_per_key
-from quillspark.session import path_exists, remove
+from quillspark.session import path_exists
 
 
 class IncrementalTfidf:
     """Specified TF-IDF (top-``vocab_size`` vocabulary, ``tf * ln(N / df)``) over the
-    latest version of every document seen so far."""
+    latest version of every document seen so far.
+
+    A batch is dealt by document id to ``buckets`` tasks.
+    """
 
     def __init__(self, spark: SparkSession, root: str, id_col: str = "review_id",
                  text_col: str = "review", version_col: str = "ingested_at",
@@ -36,127 +36,49 @@ class IncrementalTfidf:
         self.spark, self.root = spark, root.rstrip("/")
         self.id, self.text, self.version = id_col, text_col, version_col
         self.buckets, self.vocab_size = buckets, vocab_size
-        self._staged: list[str] = []  # by this object
-
-    # -- schemas and tables ------------------------------------------------------------
-
-    def _schema(self, name: str) -> T.StructType:
-        idf = T.StructField(self.id, T.LongType())
-        return {
-            "versions": T.StructType([idf, T.StructField(self.version, T.TimestampType()),
-                                      T.StructField("bucket", T.IntegerType())]),
-            "terms": T.StructType([idf, T.StructField("word", T.StringType()),
-                                   T.StructField("n", T.LongType()),
-                                   T.StructField("n_tokens", T.LongType()),
-                                   T.StructField("bucket", T.IntegerType())]),
-            "dfreq": T.StructType([T.StructField("word", T.StringType()),
-                                   T.StructField("num_docs", T.LongType()),
-                                   T.StructField("last_batch", T.LongType()),
-                                   T.StructField("bucket", T.IntegerType())]),
-            "delta_df": T.StructType([T.StructField("word", T.StringType()),
-                                      T.StructField("d", T.LongType())]),
-        }[name]
+        key = f"`{id_col}` long, `{version_col}` timestamp"
+        self._schemas = {
+            "texts": f"{key}, replaces timestamp, n_tokens long, terms array<struct<word: string, n: long>>, batch_id long",
+            "replaced": f"{key}, batch_id long",
+            "changes": "word string, d long, batch_id long"}
 
     def _table(self, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
         if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], self._schema(name))
-        schema = self._schema(name)
-        return self.spark.read.schema(schema).parquet(path).where(F.col(schema.names[0]).isNotNull())
-
-    def _bucket(self, *cols) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(self.buckets)).cast("int")
-
-    def _replace_buckets(self, name: str, rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        """Replace the ``touched`` buckets by ``rows``, their complete new content.
-
-        Each bucket also gets a row of NULLs, so that one which has become empty is replaced
-        too.  The staged copy is whole before any folder changes, and a replayed batch takes it
-        as it is: a stop in the middle loses nothing.
-        """
-        staging = f"{self.root}/_staging/{name}/batch={batch_id}"
-        schema = self._schema(name)
-        if not path_exists(self.spark, f"{staging}/_SUCCESS"):
-            marks = touched.select(*[F.col(f.name) if f.name == "bucket" else F.lit(None).cast(f.dataType).alias(f.name)
-                                     for f in schema.fields])
-            (rows.select(*schema.names).unionByName(marks).repartition(self.buckets, "bucket")
-             .write.mode("overwrite").partitionBy("bucket").parquet(staging))
-            self._staged.append(staging)
-        (self.spark.read.schema(schema).parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(f"{self.root}/{name}"))
-
-    # -- one micro-batch ---------------------------------------------------------------
-
-    def _write_delta(self, batch: DataFrame, path: str) -> None:
-        fresh = latest_per_key(
-            batch.where(F.col(self.id).isNotNull()).select(self.id, self.text, self.version),
-            self.id, self.version)
-        cur = self._table("versions").select(self.id, F.col(self.version).alias("_cur"))
-        changed = (fresh.join(cur, self.id, "left")
-                   .where(F.col("_cur").isNull() | (F.col(self.version) > F.col("_cur")))
-                   .drop("_cur").withColumn("bucket", self._bucket(self.id)))
-        changed.write.mode("overwrite").parquet(f"{path}/docs")
-        docs = self.spark.read.parquet(f"{path}/docs")
-        new_terms = tx.term_counts(tx.tokenized(docs, self.id, self.text, keep=("bucket",)),
-                                   self.id, keep=("n_tokens", "bucket"))
-        new_terms.write.mode("overwrite").parquet(f"{path}/terms")
-        old = self._table("terms").join(docs.select(self.id), self.id, "left_semi")
-        delta = (self.spark.read.parquet(f"{path}/terms").select("word", F.lit(1).alias("d"))
-                 .unionByName(old.select("word", F.lit(-1).alias("d")))
-                 .groupBy("word").agg(F.sum("d").cast("long").alias("d"))
-                 .where(F.col("d") != 0))
-        delta.write.mode("overwrite").parquet(f"{path}/df")
-        self.spark.createDataFrame([(1,)], "done int").coalesce(1) \
-            .write.mode("overwrite").parquet(f"{path}/complete")
+            return self.spark.createDataFrame([], self._schemas[name])
+        return self.spark.read.schema(self._schemas[name]).parquet(path)
+
+    def _write(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Make ``rows`` the batch's part of a table, and read them back."""
+        rows.write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
+        return self._table(name).where(F.col("batch_id") == batch_id)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the state up to date with one batch of rows (idempotent per batch id)."""
-        for old in [p for p in self._staged if not p.endswith(f"/batch={batch_id}")]:
-            remove(self.spark, old)  # its batch is complete
-            self._staged.remove(old)
-        path = f"{self.root}/deltas/batch_id={batch_id}"
-        if not path_exists(self.spark, f"{path}/complete"):
-            self._write_delta(batch, path)
-        docs = self.spark.read.parquet(f"{path}/docs")
-        new_terms = self.spark.read.parquet(f"{path}/terms")
-        delta = self.spark.read.schema(self._schema("delta_df")).parquet(f"{path}/df")
-
-        touched = docs.select("bucket").distinct()  # at most `buckets` rows
-        kept = (self._table("terms").join(F.broadcast(touched), "bucket", "left_semi")
-                .join(docs.select(self.id), self.id, "left_anti"))
-        self._replace_buckets("terms", kept.unionByName(new_terms.select(*kept.columns)),
-                              touched, batch_id)
-
-        delta = delta.withColumn("bucket", self._bucket("word"))
-        wtouched = delta.select("bucket").distinct()
-        current = self._table("dfreq").join(F.broadcast(wtouched), "bucket", "left_semi")
-        merged = (current.join(delta.select("word", "d"), "word", "full_outer")
-                  .withColumn("bucket", self._bucket("word")))
-        pending = F.col("last_batch").isNull() | (F.col("last_batch") < batch_id)
-        apply_d = F.col("d").isNotNull() & pending
-        updated = merged.select(
-            "word",
-            F.when(apply_d, F.coalesce(F.col("num_docs"), F.lit(0)) + F.col("d"))
-            .otherwise(F.col("num_docs")).alias("num_docs"),
-            F.when(apply_d, F.lit(batch_id).cast("long")).otherwise(F.col("last_batch"))
-            .alias("last_batch"),
-            "bucket").where(F.col("num_docs") > 0)
-        self._replace_buckets("dfreq", updated, wtouched, batch_id)
-
-        vtouched = docs.select("bucket").distinct()
-        vcur = self._table("versions").join(F.broadcast(vtouched), "bucket", "left_semi")
-        vnew = latest_per_key(vcur.unionByName(docs.select(self.id, self.version, "bucket")),
-                              self.id, self.version)
-        self._replace_buckets("versions", vnew, vtouched, batch_id)
-
-    # -- results -----------------------------------------------------------------------
+        earlier = self._table("texts").where(F.col("batch_id") < batch_id)
+        known = earlier.groupBy(self.id).agg(F.max(self.version).alias("replaces"))
+        rows = batch.where(F.col(self.id).isNotNull()).select(self.id, self.text, self.version)
+        fresh = latest_per_key(rows.repartition(self.buckets, self.id), self.id, self.version)
+        changed = fresh.join(known, self.id, "left").where(
+            F.col("replaces").isNull() | (F.col(self.version) > F.col("replaces")))
+        counted = tx.with_counted_terms(tx.tokenized(changed, self.id, self.text, keep=(self.version, "replaces")))
+        texts = self._write("texts", counted, batch_id)
+        gone = self._write("replaced", texts.where("replaces IS NOT NULL").select(
+            self.id, F.col("replaces").alias(self.version)), batch_id).drop("batch_id")
+
+        def words(docs: DataFrame, d: int) -> DataFrame:
+            return tx.explode_words(docs.select(F.col("terms.word").alias("words")), "words").withColumn("d", F.lit(d))
+
+        changes = words(texts, 1).unionByName(words(earlier.join(gone, [self.id, self.version], "left_semi"), -1))
+        self._write("changes", changes.groupBy("word").agg(F.sum("d").alias("d")).where("d != 0"), batch_id)
 
     def scores(self) -> DataFrame:
         """``(id, word, tf_idf)`` for every current document and vocabulary term in it."""
-        n_docs = self._table("versions").agg(F.count(F.lit(1))).scalar()
-        vocab = tx.top_terms(self._table("dfreq").select("word", "num_docs"), self.vocab_size)
-        terms = self._table("terms")
-        scored = terms.join(F.broadcast(vocab), "word")
+        current = self._table("texts").join(self._table("replaced").drop("batch_id"), [self.id, self.version], "left_anti")
+        frequencies = self._table("changes").groupBy("word").agg(F.sum("d").alias("num_docs"))
+        vocab = tx.top_terms(frequencies.where("num_docs > 0"), self.vocab_size)
+        terms = tx.explode_words(current.select(self.id, "n_tokens", "terms"), "terms", "term").select(
+            self.id, "n_tokens", "term.*")
+        scored = tx.restrict_vocabulary(terms, vocab)
         return scored.select(self.id, "word", tx.tfidf_weight(
-            tx.term_frequency(scored), F.col("num_docs"), n_docs).alias("tf_idf"))
+            tx.term_frequency(scored), F.col("num_docs"), tx.corpus_size(current)).alias("tf_idf"))

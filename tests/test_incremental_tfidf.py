@@ -1,6 +1,7 @@
 """Incremental TF-IDF equals the batch computation after any batches, replays included."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -50,3 +51,18 @@ def test_state_matches_batch_tfidf(spark, replay):
         assert got.keys() == want.keys()
         for k in want:
             assert got[k] == pytest.approx(want[k], abs=1e-12)
+
+
+def _files(root):
+    return {os.path.join(d, f) for d, _, names in os.walk(root) for f in names if f.startswith("part-")}
+
+
+def test_a_batch_rewrites_nothing_that_earlier_ones_wrote(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = IncrementalTfidf(spark, root, buckets=4)
+    schema = "review_id long, review string, ingested_at timestamp"
+    state.apply(spark.createDataFrame([(i, "good view", dt.datetime(2025, 1, 1)) for i in range(9)], schema), 0)
+    before = {f: os.stat(f).st_mtime_ns for f in _files(root)}
+    state.apply(spark.createDataFrame([(i, "bad view", dt.datetime(2025, 1, 2)) for i in range(9)], schema), 1)
+    assert before == {f: os.stat(f).st_mtime_ns for f in before if os.path.exists(f)}
+    assert {r.word for r in state.scores().collect()} == {"bad", "view"}
