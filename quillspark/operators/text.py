@@ -81,19 +81,23 @@ def with_counted_terms(tok: DataFrame) -> DataFrame:
             .select(*others, counted.alias("terms")))
 
 
-def term_counts(tok: DataFrame, id_col: str, keep: Sequence[str] | None = None) -> DataFrame:
+def term_counts(tok: DataFrame, id_col: str, keep: Sequence[str] | None = None,
+                repeated_ids: bool = False) -> DataFrame:
     """``(id, word, n, *keep)``: occurrences of each term per document.
 
     ``tok`` has one row per document, so its words are counted inside the row: a task holds one
     document's words at a time, however many documents it reads.  ``keep`` are per-document
-    columns to carry along (by default the length columns present).
+    columns to carry along (by default the length columns present).  With ``repeated_ids``, rows
+    equal in id and ``keep`` are one document; adding up their counts takes a shuffle.
     """
     if keep is None:
         keep = [c for c in ("n_tokens", "n_terms") if c in tok.columns]
     keep = list(keep)
     rows = with_counted_terms(tok.select(id_col, *keep, "tokens"))
-    return (explode_words(rows, "terms", "_term")
-            .select(id_col, "_term.word", "_term.n", *keep))
+    counts = explode_words(rows, "terms", "_term").select(id_col, "_term.word", "_term.n", *keep)
+    if repeated_ids:
+        counts = counts.groupBy(id_col, *keep, "word").agg(F.sum("n").alias("n"))
+    return counts.select(id_col, "word", "n", *keep)
 
 
 def doc_lengths(tok: DataFrame, id_col: str) -> DataFrame:
@@ -144,17 +148,18 @@ def tfidf_weight(tf: Column, num_docs: Column, n_docs: Column) -> Column:
 
 
 def tfidf(docs: DataFrame, id_col: str, text_col: str, vocab_size: int | None = 100,
-          coded: bool = False, norm: str = "tokens") -> DataFrame:
+          coded: bool = False, norm: str = "tokens", repeated_ids: bool = False) -> DataFrame:
     """TF-IDF in long form ``(id, word, tf_idf)``.
 
-    ``docs`` holds one row per document (N counts all of them, token-less ones too).
+    ``docs`` holds one row per document (N counts all of them, token-less ones too); where ids
+    may repeat, ``repeated_ids`` adds up the words of copies (:func:`term_counts`).
     The defaults are the specified job: normalised tokens, tf over the token count and
     the ``vocab_size`` terms in most documents.  ``coded=True, norm="distinct",
     vocab_size=None`` gives the strip-first variant.
     """
     tok = tokenized(docs, id_col, text_col, coded=coded, distinct_terms=(norm == "distinct"))
     # Both the vocabulary and the scores come from these counts: texts are tokenised once.
-    counts = stored(term_counts(tok, id_col), "term-counts")
+    counts = stored(term_counts(tok, id_col, repeated_ids=repeated_ids), "term-counts")
     df_ = document_frequency(counts)
     if vocab_size is not None:
         df_ = top_terms(df_, vocab_size)

@@ -260,7 +260,7 @@ def rising_review_terms(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 def document_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The specified TF-IDF over the multilingual ``documents`` table (one row per doc_id)."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return tx.tfidf(docs, "doc_id", "text", VOCAB_SIZE)
+    return tx.tfidf(docs, "doc_id", "text", VOCAB_SIZE, repeated_ids=True)
 
 
 def approx_distinct_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:

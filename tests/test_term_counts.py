@@ -20,3 +20,9 @@ def test_pivot_sends_rows_once(spark):
     assert _plan(wide).count("Exchange hashpartitioning") == 1
     assert [tuple(r) for r in wide.collect()] == [(1, 0.5, 1.0)]
     assert tx.pivot_terms(scores, "id", []).columns == ["id"]
+
+
+def test_copies_of_a_document_are_counted_together_on_request(spark):
+    docs = spark.createDataFrame([(1, "b a b"), (1, "b a b"), (2, "a")], "id long, text string")
+    counts = tx.term_counts(tx.tokenized(docs, "id", "text"), "id", repeated_ids=True)
+    assert sorted(map(tuple, counts.collect())) == [(1, "a", 2, 3), (1, "b", 4, 3), (2, "a", 1, 1)]
