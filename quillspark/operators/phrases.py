@@ -64,8 +64,9 @@ class PhraseIndex:
     def add(self, docs: DataFrame, key: str, version: str, text: str) -> None:
         rows = docs.select(F.col(key).cast("long").alias("key"), F.col(version).alias("version"), text)
         places = rows.select("key", "version", F.posexplode_outer(word_tokens(text)).alias("place", "word")).where("word IS NOT NULL")
-        # Ranges, so that a common word's places are spread over tasks and every task writes few partitions.
-        (places.withColumn("bucket", self._bucket()).repartitionByRange("bucket", "word", "key")
+        # Every task writes few partitions, and Spark splits one that a common word makes large.  Ranges would
+        # spread it too, but to find their bounds Spark splits all texts into words once more.
+        (places.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
          .sortWithinPartitions("bucket", "word", "key").write.mode("append").partitionBy("bucket").parquet(f"{self.folder}/postings"))
         # Last: texts count from here on.
         rows.select("key", "version").write.mode("append").parquet(f"{self.folder}/versions")
