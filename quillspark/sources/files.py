@@ -54,8 +54,12 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",", multi_line: bool =
 
 def write_csv(df: DataFrame, path: str, header: bool = True, mode: str = "errorifexists",
               **options) -> None:
-    """Write ``df`` as a folder of CSV part files that :func:`read_csv` reads back exactly."""
-    opts = dict(LOSSLESS_CSV)
+    """Write ``df`` as a folder of CSV part files that :func:`read_csv` reads back exactly.
+
+    A file with fields that span lines can't be split, so one task reads it whole: by default
+    no file gets more than 100,000 rows.
+    """
+    opts = dict(LOSSLESS_CSV, maxRecordsPerFile=100_000)
     opts.update(options)
     df.write.mode(mode).options(**opts).csv(path, header=header)
 
