@@ -118,18 +118,19 @@ def daily_hotel_counts(feed: DataFrame, sink: str, checkpoint: str,
     keep = F.when(F.col("review_id").isNull(), F.lit(False)) \
         .otherwise(F.col("ingested_at") <= F.col("close_at"))
     on_time = rows.where(keep)
-    deduped = on_time.dropDuplicates(["review_id", "ingested_at", "close_at"])
     # Two chained aggregations instead of a set of ids per (hotel, day): state is spread
     # over (hotel, day, review) keys, so a hotel holding a large share of rows never
     # becomes one huge state value.  Both emit when the watermark passes the day's close.
-    per_review = (deduped.groupBy("hotel_id", utc_date("posted_at").alias("day"), "close_at",
-                                  "review_id")
-                  .agg(F.count(F.lit(1)).alias("rows"), F.sum("rating").alias("rating_sum"),
-                       F.count("rating").alias("rating_cnt")))
+    # A review's few versions are a set, in which re-deliveries vanish without a state of their own.
+    versions = F.collect_set(F.struct("ingested_at", "rating"))
+    per_review = (on_time.groupBy("hotel_id", utc_date("posted_at").alias("day"), "close_at", "review_id")
+                  .agg(versions.alias("versions"))
+                  .withColumn("ratings", F.filter("versions.rating", lambda r: r.isNotNull())))
+    rating_sum = F.aggregate("ratings", F.lit(0).cast("long"), lambda total, r: total + r)
     counts = (per_review.groupBy("hotel_id", "day", "close_at")
-              .agg(F.sum("rows").cast("long").alias("n_rows"),
+              .agg(F.sum(F.size("versions")).cast("long").alias("n_rows"),
                    F.count(F.lit(1)).alias("n_reviews"),
-                   (F.sum("rating_sum") / F.sum("rating_cnt")).alias("avg_rating"))
+                   (F.sum(rating_sum) / F.nullif(F.sum(F.size("ratings")), F.lit(0))).alias("avg_rating"))
               .drop("close_at"))
     return _start(counts.writeStream.format("parquet").option("path", sink)
                   .outputMode("append"), checkpoint, processing_time)

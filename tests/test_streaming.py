@@ -1,6 +1,7 @@
 """Stream jobs on landing folders the tests fill themselves, with a restart in between."""
 
 import datetime as dt
+import os
 import tempfile
 
 from pyspark.sql import types as T
@@ -114,3 +115,10 @@ def test_a_first_delivery_that_comes_days_late_is_kept(spark):
         _land(spark, wave, landing, "w")
         feeds.run(feeds.dedup_reviews(feeds.read_feed(spark, landing, SCHEMA), sink, ckpt))
     assert sorted(r.review_id for r in spark.read.parquet(sink).collect()) == [7, 8, 9]
+
+
+def test_daily_counts_keep_two_states_only(spark):
+    landing, sink, ckpt, _ = _dirs()
+    _land(spark, WAVE1, landing, "w")
+    feeds.run(feeds.daily_hotel_counts(feeds.read_feed(spark, landing, SCHEMA), sink, ckpt))
+    assert sorted(f for f in os.listdir(ckpt + "/state") if f.isdigit()) == ["0", "1"]
