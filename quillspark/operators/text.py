@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quillspark.functions.text import (
     coded_tokens,
@@ -86,14 +87,16 @@ def term_counts(tok: DataFrame, id_col: str, keep: Sequence[str] | None = None,
     """``(id, word, n, *keep)``: occurrences of each term per document.
 
     ``tok`` has one row per document, so its words are counted inside the row: a task holds one
-    document's words at a time, however many documents it reads.  ``keep`` are per-document
+    document's words at a time, however many documents it reads.  Rows of
+    :func:`with_counted_terms` are taken as they are.  ``keep`` are per-document
     columns to carry along (by default the length columns present).  With ``repeated_ids``, rows
     equal in id and ``keep`` are one document; adding up their counts takes a shuffle.
     """
     if keep is None:
         keep = [c for c in ("n_tokens", "n_terms") if c in tok.columns]
     keep = list(keep)
-    rows = with_counted_terms(tok.select(id_col, *keep, "tokens"))
+    rows = (tok.select(id_col, *keep, "terms") if "terms" in tok.columns
+            else with_counted_terms(tok.select(id_col, *keep, "tokens")))
     counts = explode_words(rows, "terms", "_term").select(id_col, "_term.word", "_term.n", *keep)
     if repeated_ids:
         counts = counts.groupBy(id_col, *keep, "word").agg(F.sum("n").alias("n"))
@@ -184,14 +187,21 @@ def fetch_vocabulary(counts: DataFrame, k: int) -> list[tuple[str, int]]:
     return [(r.word, int(r.num_docs)) for r in top_terms(document_frequency(counts), k).collect()]
 
 
-def score_with_vocabulary(counts: DataFrame, id_col: str, vocab: list[tuple[str, int]],
-                          n_docs: Column, norm: str = "tokens") -> DataFrame:
-    """``(id, word, tf_idf)`` over a fetched vocabulary (a broadcast of at most k rows)."""
-    spark = counts.sparkSession
-    table = spark.createDataFrame(vocab, "word string, num_docs long")
-    scored = counts.join(F.broadcast(table), "word")
-    return scored.select(id_col, "word", tfidf_weight(
-        term_frequency(scored, norm), F.col("num_docs"), n_docs).alias("tf_idf"))
+def score_with_vocabulary(docs: DataFrame, vocab: list[tuple[str, int]], n_docs: Column,
+                          norm: str = "tokens") -> DataFrame:
+    """Replace ``terms`` by ``tf_idf``, a map from each fetched term in a document to its score.
+
+    ``docs`` has one row per document (:func:`with_counted_terms`), which is scored by itself.
+    """
+    table = docs.sparkSession.createDataFrame(vocab, "word string, num_docs long")
+    weights = table.select("word", tfidf_weight(F.lit(1.0), F.col("num_docs"), n_docs).alias("weight")).collect()
+    words = F.array(*[F.lit(r.word) for r in weights]).cast("array<string>")
+    values = F.array(*[F.lit(r.weight) for r in weights]).cast("array<double>")
+    length = F.col({"tokens": "n_tokens", "distinct": "n_terms"}[norm])
+    listed = F.filter("terms", lambda t: t.word.isin([r.word for r in weights]))
+    scores = F.transform(listed, lambda t: F.struct(t.word, (
+        t.n.cast("double") / length * F.get(values, (F.array_position(words, t.word) - 1).cast("int")))))
+    return docs.select(*[c for c in docs.columns if c != "terms"], F.map_from_entries(scores).alias("tf_idf"))
 
 
 def tfidf_as_coded(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -206,7 +216,13 @@ def pivot_terms(scores: DataFrame, id_col: str, terms: Sequence[str], prefix: st
     Columns are ``prefix + term`` so a term equal to the key's name, or ``""``, still gives
     a distinct, named column.  Passing the values avoids the extra job Spark would run to
     discover them.  Only documents with at least one listed term get a row.
+
+    Where ``value_col`` is a map from terms to values (:func:`score_with_vocabulary`), every row
+    is a document already: each gives one row, with its other columns, and nothing is grouped.
     """
+    if isinstance(scores.schema[value_col].dataType, T.MapType):
+        return scores.select(*[c for c in scores.columns if c != value_col], *[
+            F.coalesce(F.col(value_col)[t], F.lit(0.0)).alias(prefix + t) for t in terms])
     listed = scores.where(F.col(word_col).isin(list(terms)))
     if not terms:
         return listed.select(id_col).distinct()

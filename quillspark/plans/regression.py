@@ -399,17 +399,18 @@ def review_rating_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     from quillspark.plans.reviews import VOCAB_SIZE, current_reviews
 
     docs = current_reviews(spark, data_dir, cols=("review_id", "rating", "review"))
+    rated = stored(docs.where(F.col("rating").isNotNull()).select("review_id"), "rated")
+    split = ordered_split(rated, ["review_id"], VAL_SIZE).drop("cnt")
+    # A review's rating, side and words stay in one row from here on, so wide rows are never shuffled.
+    tok = tx.tokenized(docs.join(split, "review_id", "left"), "review_id", "review", keep=("rating", "n_val", "n_train"))
     # Both the vocabulary and the scores come from these counts: texts are tokenised once.
-    counts = stored(tx.term_counts(tx.tokenized(docs, "review_id", "review"), "review_id"), "term-counts")
-    vocab = tx.fetch_vocabulary(counts, VOCAB_SIZE)
+    counted = stored(tx.with_counted_terms(tok), "term-counts")
+    vocab = tx.fetch_vocabulary(tx.term_counts(counted, "review_id"), VOCAB_SIZE)
+    scores = tx.score_with_vocabulary(counted.where(F.col("n_val").isNotNull()), vocab, tx.corpus_size(counted))
     terms = [w for w, _ in vocab]
-    scores = tx.score_with_vocabulary(counts, "review_id", vocab, tx.corpus_size(docs))
-    wide = tx.pivot_terms(scores, "review_id", terms)
-    rated = stored(docs.where(F.col("rating").isNotNull()).select("review_id", "rating"), "rated")
-    split = ordered_split(rated.select("review_id"), ["review_id"], VAL_SIZE)
     cols = [f"t_{t}" for t in terms]
     # Fitting and scoring both read the feature table.
-    data = stored(rated.join(split, "review_id").join(wide, "review_id", "left").na.fill(0.0, subset=cols), "features")
+    data = stored(tx.pivot_terms(scores, "review_id", terms), "features")
     fit = lin.least_squares(lin.moments(data.where(F.col("n_train") > 0), cols, "rating",
                                         weight="n_train"))
     val = data.where(F.col("n_val") > 0)

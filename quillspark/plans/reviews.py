@@ -65,10 +65,12 @@ def review_tfidf_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = current_reviews(spark, data_dir)
     # Both the vocabulary and the scores come from these counts: texts are tokenised once.
-    counts = stored(tx.term_counts(tx.tokenized(docs, "review_id", "review"), "review_id"), "term-counts")
-    vocab = tx.fetch_vocabulary(counts, VOCAB_SIZE)
-    scores = tx.score_with_vocabulary(counts, "review_id", vocab, tx.corpus_size(docs))
-    return tx.pivot_terms(scores, "review_id", [w for w, _ in vocab])
+    counted = stored(tx.with_counted_terms(tx.tokenized(docs, "review_id", "review")), "term-counts")
+    vocab = tx.fetch_vocabulary(tx.term_counts(counted, "review_id"), VOCAB_SIZE)
+    terms = [w for w, _ in vocab]
+    listed = counted.where(F.exists("terms", lambda t: t.word.isin(terms)))
+    scores = tx.score_with_vocabulary(listed, vocab, tx.corpus_size(counted))
+    return tx.pivot_terms(scores.drop("n_tokens"), "review_id", terms)
 
 
 def review_term_pivot(spark: SparkSession, data_dir: str, terms=tuple(PIVOT_TERMS)

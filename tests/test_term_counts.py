@@ -1,5 +1,9 @@
 """Words are counted inside each document, and wide tables are formed with one shuffle."""
 
+import math
+
+import pytest
+
 from quillspark.operators import text as tx
 
 
@@ -22,6 +26,20 @@ def test_pivot_sends_rows_once(spark):
     assert tx.pivot_terms(scores, "id", []).columns == ["id"]
 
 
+def test_documents_are_scored_and_widened_row_by_row(spark):
+    docs = spark.createDataFrame([(1, 5, "b a b"), (2, 4, None), (3, 3, "c"), (4, 2, "a")], "id long, stars int, text string")
+    counted = tx.with_counted_terms(tx.tokenized(docs, "id", "text", keep=("stars",)))
+    vocab = tx.fetch_vocabulary(tx.term_counts(counted, "id"), 2)
+    assert vocab == [("a", 2), ("b", 1)]
+    scores = tx.score_with_vocabulary(counted, vocab, tx.corpus_size(docs))
+    wide = tx.pivot_terms(scores.drop("n_tokens"), "id", ["a", "b"])
+    assert "Aggregate" not in _plan(wide) and "Exchange" not in _plan(wide)
+    half, quarter = math.log(2), math.log(4)
+    assert sorted(map(tuple, wide.collect())) == [
+        (1, 5, pytest.approx(half / 3), pytest.approx(quarter * 2 / 3)), (2, 4, 0.0, 0.0), (3, 3, 0.0, 0.0), (4, 2, half, 0.0)]
+    assert tx.score_with_vocabulary(counted, [], tx.corpus_size(docs)).count() == 4
+
+
 def test_copies_of_a_document_are_counted_together_on_request(spark):
     docs = spark.createDataFrame([(1, "b a b"), (1, "b a b"), (2, "a")], "id long, text string")
     counts = tx.term_counts(tx.tokenized(docs, "id", "text"), "id", repeated_ids=True)
