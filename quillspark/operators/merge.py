@@ -13,6 +13,16 @@ from quillspark.session import remove
 from quillspark.sources.catalog import create_table
 
 
+#: Rows in one bucket of a table with buckets by size.
+BUCKET_ROWS = 250_000
+
+
+def buckets_for(rows: int, least: int = 64) -> int:
+    """Buckets for a table that will hold ``rows`` rows: a merge task reads and writes one whole
+    bucket, so a larger table needs more of them, not larger ones."""
+    return max(least, -(-rows // BUCKET_ROWS))
+
+
 class BucketedMergeTable:
     """A table keyed by ``key`` (one or more columns) holding the latest ``version`` per key.
 
@@ -51,8 +61,8 @@ class BucketedMergeTable:
                                ["bucket", *self.keys], self.version).persist()
         touched = sorted(r.bucket for r in fresh.select("bucket").distinct().collect())
         current = self.spark.table(self.name).where(F.col("bucket").isin(touched))
-        # Each bucket is written by one task, as one file.
-        routed = current.unionByName(fresh).repartition(self.buckets, "bucket")
+        # Each bucket is written by a task of its own, as one file.
+        routed = current.unionByName(fresh).repartitionById(self.buckets, F.col("bucket"))
         folder = f"{self.location.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
         latest_per_key(routed, ["bucket", *self.keys], self.version).write.partitionBy("bucket").parquet(folder)
         fresh.unpersist()

@@ -15,7 +15,7 @@ from quillspark.functions.dates import utc_date
 from quillspark.functions.text import word_tokens
 from quillspark.operators import text as tx
 from quillspark.operators.ids import with_file_row_ids
-from quillspark.operators.merge import BucketedMergeTable
+from quillspark.operators.merge import BucketedMergeTable, buckets_for
 from quillspark.operators.versions import drop_redeliveries, latest_per_key
 from quillspark.session import new_work_dir, read_table, table_path
 from quillspark.storage import stored
@@ -170,7 +170,8 @@ def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feed = read_table(spark, data_dir, "reviews").select(*REVIEW_COLUMNS)
     table = BucketedMergeTable.create(spark, new_name("reviews_current"), feed.schema,
-                                      new_work_dir(spark, "review-table"), key="review_id", version="ingested_at")
+                                      new_work_dir(spark, "review-table"), key="review_id", version="ingested_at",
+                                      buckets=buckets_for(feed.count()))
     first, last = feed.agg(F.min("ingested_at"), F.max("ingested_at")).first()
     if first is not None:
         middle = F.lit(first + (last - first) / 2)

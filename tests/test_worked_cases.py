@@ -5,7 +5,7 @@ from math import log
 
 import pytest
 
-from quillspark.operators.merge import BucketedMergeTable
+from quillspark.operators.merge import BucketedMergeTable, buckets_for
 from quillspark.operators.tags import approx_tag_item_counts
 from quillspark.plans import catalogue, regression, reviews
 from quillspark.sources.artist_lines import ARTIST_SCHEMA
@@ -133,5 +133,17 @@ def test_a_small_merge_reads_only_its_partitions(spark, tmp_path):
     assert sum(before[b] != after[b] for b in before) == 1 and table.read().count() == 200
 
 
+def test_every_bucket_is_merged_by_a_task_of_its_own(spark, tmp_path):
+    rows = spark.createDataFrame([(k, 1) for k in range(200)], "id long, version int")
+    table = BucketedMergeTable.create(spark, new_name("dealt"), rows.schema, f"{tmp_path}/t", "id", "version", 16)
+    table.merge(rows)
+    tasks = [r.f.rsplit("/", 1)[1].split("-")[1] for r in _files(spark, table)]
+    assert len(tasks) == len(set(tasks)) == 16
+
+
+def test_larger_tables_get_more_buckets():
+    assert [buckets_for(n) for n in (0, 16_000_000, 16_000_001, 160_000_000)] == [64, 64, 65, 640]
+
+
 def _files(spark, table):
     return spark.table(table.name).selectExpr("bucket", "_metadata.file_path AS f").distinct().collect()
